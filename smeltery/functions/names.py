@@ -11,9 +11,9 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def column(name: str) -> Column:
-    """The top-level column with exactly this name."""
-    return F.col(quote(name))
+def column(*path: str) -> Column:
+    """The column with exactly this name or, given several names, the field nested in it."""
+    return F.col(".".join(map(quote, path)))
 
 
 def sql_text(value: object) -> str:

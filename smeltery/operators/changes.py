@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.names import column
+from smeltery.functions.schemas import match_fields
 from smeltery.operators.reports import aggregate_to_rows
 from smeltery.storage import materialize
 
 
 def take_snapshot(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """Store the key and a checksum of every row as the table holds it now."""
-    checksum = F.xxhash64(*map(column, table.columns)).alias("checksum")
+    # A hash skips nulls, so on its own it would miss a value that moves to an empty neighbour.
+    nulls = [column(*path).isNull() for path, _, _ in match_fields(table.schema, table.schema)]
+    checksum = F.xxhash64(*map(column, table.columns), *nulls).alias("checksum")
     return materialize(table.select(*key, checksum), "snapshot")
 
 

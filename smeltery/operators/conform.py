@@ -1,11 +1,19 @@
 """Bring rows into a declared schema, and find the values that do not fit it."""
 
 import warnings
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    DoubleType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from smeltery.errors import LoadWarning, SchemaError
 from smeltery.functions.names import column, quote
@@ -26,8 +34,8 @@ def conform(rows: DataFrame, declared: str | StructType) -> DataFrame:
     schema = parse_schema(declared)
     filled = _missing_fields(rows, schema)
     for path, wanted, found in match_fields(schema, rows.schema):
-        if found and _is_day_of_instant(wanted, found):
-            rows = _replace(rows, path, utc_day(_at(path)))
+        if found and (prepare := _preparation(wanted, found)):
+            rows = _replace(rows, path, prepare(column(*path)).cast(wanted.dataType))
         if found and found.nullable and not wanted.nullable:
             rows = _replace(rows, path, _required(path))
     try:
@@ -110,16 +118,30 @@ def _try_conversions(rows: DataFrame, schema: StructType) -> tuple[list[Column],
         if len(path) > 1:
             continue
         given = column(found.name) if found else F.lit(None)
-        is_day = found and _is_day_of_instant(wanted, found)
-        value = utc_day(given) if is_day else given.try_cast(wanted.dataType)
+        prepare = found and _preparation(wanted, found)
+        value = (prepare(given) if prepare else given).try_cast(wanted.dataType)
         at_fault = value.isNull() & given.isNotNull() if wanted.nullable else value.isNull()
         converted.append(value.alias(wanted.name, metadata=wanted.metadata))
         faults.append(F.when(at_fault, wanted.name))
     return converted, F.nullif(F.concat_ws(",", *faults), F.lit(""))
 
 
-def _is_day_of_instant(wanted: StructField, found: StructField) -> bool:
-    return isinstance(wanted.dataType, DateType) and isinstance(found.dataType, TimestampType)
+def _preparation(wanted: StructField, found: StructField) -> Callable[[Column], Column] | None:
+    """What must come before a cast whose result would depend on the time zone or Java version."""
+    match found.dataType, wanted.dataType:
+        case TimestampType(), DateType():
+            return utc_day
+        case DoubleType(), DecimalType():
+            return _shortest_digits
+    return None
+
+
+def _shortest_digits(number: Column) -> Column:
+    """A finite double as text. Java 17 spells some large ones with digits that they do not need."""
+    spellings = [F.format_string(f"%.{places}e", number) for places in (14, 15, 16)]
+    faithful = [F.when(text.cast("double") == number, text) for text in spellings]
+    is_small, is_finite = F.abs(number) < 1e15, F.abs(number) < float("inf")
+    return F.when(is_small, number.cast("string")).when(is_finite, F.coalesce(*faithful))
 
 
 def _nullable(schema: StructType) -> StructType:
@@ -137,14 +159,10 @@ def _nullable(schema: StructType) -> StructType:
 
 
 def _required(path: tuple[str, ...]) -> Column:
-    absent = _at(path).isNull()
+    absent = column(*path).isNull()
     if len(path) > 1:
-        absent &= _at(path[:-1]).isNotNull()
-    return F.when(absent, F.raise_error(f"{'.'.join(path)} is required")).otherwise(_at(path))
-
-
-def _at(path: tuple[str, ...]) -> Column:
-    return F.col(".".join(map(quote, path)))
+        absent &= column(*path[:-1]).isNotNull()
+    return F.when(absent, F.raise_error(f"{'.'.join(path)} is required")).otherwise(column(*path))
 
 
 def _replace(rows: DataFrame, path: tuple[str, ...], value: Column) -> DataFrame:

@@ -1,8 +1,10 @@
 """Named quality rules that count violations but keep every row."""
 
 from collections.abc import Mapping
+from functools import cached_property
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -23,24 +25,37 @@ class Tally:
 
     def __init__(self, rows: DataFrame, conditions: Mapping[str, str | Column] | None = None):
         self._conditions = conditions or {}
-        self._observation = Observation()
+        self._observation, self._unobserved = Observation(), rows
         self.rows = rows.observe(self._observation, *_counters(self._conditions))
 
     @property
     def total(self) -> int:
-        return self._observation.get["total"]
+        return self._values["total"]
 
     @property
     def counts(self) -> list[ExpectationCount]:
         """A row fails a condition that is false or null for it."""
-        return _counts(self._conditions, self._observation.get)
+        return _counts(self._conditions, self._values)
+
+    @cached_property
+    def _values(self) -> Mapping[str, int]:
+        try:
+            observed = self._observation.get
+        except Py4JJavaError:
+            observed = None
+        # Nothing is observed if Spark finds that the action's result cannot depend on these rows.
+        return observed or _aggregate(self._unobserved, self._conditions)
 
 
 def count_expectations(
     rows: DataFrame, conditions: Mapping[str, str | Column]
 ) -> list[ExpectationCount]:
     """The counts of a `Tally`, taken in a pass of their own."""
-    return _counts(conditions, rows.agg(*_counters(conditions)).first().asDict())
+    return _counts(conditions, _aggregate(rows, conditions))
+
+
+def _aggregate(rows: DataFrame, conditions: Mapping[str, str | Column]) -> dict[str, int]:
+    return rows.agg(*_counters(conditions)).first().asDict()
 
 
 def _counters(conditions: Mapping[str, str | Column]) -> list[Column]:

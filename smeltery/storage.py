@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.errors import SmelteryError
 
+_RENAMING = threading.Lock()
+
 
 class StoragePath:
     """A path that Spark can read, with the operations needed for small bookkeeping files."""
@@ -72,8 +75,13 @@ class StoragePath:
         return draft.rename_to(self)
 
     def rename_to(self, target: StoragePath) -> bool:
-        """Give this path a name that is still free. False if the name is taken."""
-        return not target.exists() and self._fs.rename(self._path, target._path)
+        """Give this path a name that is still free. False if the name is taken.
+
+        HDFS decides this atomically. Local disks and object stores do not, so there it holds among
+        the threads of one process only.
+        """
+        with _RENAMING:
+            return not target.exists() and self._fs.rename(self._path, target._path)
 
     @contextmanager
     def temporary_child(self, label: str) -> Iterator[StoragePath]:

@@ -7,11 +7,13 @@ import pytest
 from smeltery.catalog import Namespace
 from smeltery.session import get_session
 
+pytest.register_assert_rewrite("tests.support")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = get_session(
+    return get_session(
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
@@ -23,7 +25,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Australia/Eucla",
         }
     )
-    return session
 
 
 @pytest.fixture

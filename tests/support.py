@@ -75,4 +75,5 @@ AS_IF_HUGE = {
     "spark.sql.shuffle.partitions": "64",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
