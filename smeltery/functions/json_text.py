@@ -21,6 +21,10 @@ _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?[0-9][0-9.eE+-]*+"
 _TAG = ":"
 
+_VALID_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_VALID_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:(\.)[0-9]++)?+(?![0-9.eE+-])"
+_UP_TO_A_VALUE = rf'(?:[^"0-9-]++|"{_STRING_CONTENT}"(?=\s*+:))*+'
+
 
 def is_one_object(text: Column) -> Column:
     """Whether the text is one complete JSON object, with nothing but white space around it.
@@ -34,6 +38,16 @@ def is_one_object(text: Column) -> Column:
     return F.get(elements, 1)["end"].eqNullSafe(checksum) & text.rlike(r"\A\s*\{")
 
 
+def outline(text: Column) -> Column:
+    """The text with its string and number values replaced by `"11"`, `11` or `1.1`.
+
+    Names, types and validity stay as they are, so bodies of one layout share an outline. From the
+    first token that is not plainly valid, the text is left untouched.
+    """
+    next_value = rf'\G({_UP_TO_A_VALUE})(?:("){_VALID_CONTENT}"|{_VALID_NUMBER})'
+    return F.regexp_replace(text, next_value, r"$1$2\1$3\1$2")
+
+
 def _tag_scalars(text: Column) -> Column:
     """Rewrite valid JSON so that types survive being read as text.
 

@@ -46,11 +46,13 @@ class Payload:
 
         A flat, well-typed body is read once. Only the others are read again to tell them apart.
         """
-        text, first, complete = _body_text(), F.col("_first"), F.col("_complete")
+        text, first, complete = F.col("_text"), F.col("_first"), F.col("_complete")
         lenient = StructType([*self.schema, StructField(_COMPLAINT, StringType())])
         options = {**json_text.STRICT_JSON, "columnNameOfCorruptRecord": _COMPLAINT}
         accepted = first[_COMPLAINT].isNull()
-        is_complete = F.is_valid_utf8(text) & (
+        # A parser's failure is costly, so text that cannot be an object is not shown to it.
+        is_candidate = text.endswith("}") & F.is_valid_utf8(text)
+        is_complete = first.isNotNull() & (
             (accepted & _ends_at_first_brace(text)) | json_text.is_one_object(text)
         )
         second_reading = json_text.tagged_fields(text, self.schema.names)
@@ -61,18 +63,19 @@ class Payload:
             return record({"parsed_records": parsed, "body_kind": F.lit(kind)})
 
         result = (
-            F.when(first.isNull(), outcome(F.lit(None), "blank"))
+            F.when(text.isNull() | (text == ""), outcome(F.lit(None), "blank"))
             .when(~complete, outcome(nulls, "broken"))
             .when(accepted, outcome(first.dropFields(_COMPLAINT), "sound"))
             .otherwise(outcome(rechecked, F.when(is_mistyped, "mistyped").otherwise("sound")))
         )
         return (
-            messages.withColumn("_first", F.from_json(text, lenient, options))
+            messages.withColumn("_text", _without_trailing_space(_body_text()))
+            .withColumn("_first", F.when(is_candidate, F.from_json(text, lenient, options)))
             .withColumn("_complete", is_complete)
             .withColumn("_tagged", F.when(complete & ~accepted, second_reading))
             # Spark copies a projection into each filter above it. A generator is never copied.
             .select("*", F.inline(F.array(result)))
-            .drop("_first", "_complete", "_tagged")
+            .drop("_text", "_first", "_complete", "_tagged")
         )
 
     def fields(self, messages: DataFrame, *names: str) -> DataFrame:
@@ -138,22 +141,36 @@ class Payload:
         )
 
     def census(self, messages: DataFrame) -> DataFrame:
-        """Which top-level fields occur with which JSON types, how often, and from when to when."""
-        text = _body_text()
-        members = json_text.last_of_each_name(F.col("_members"))
+        """Which top-level fields occur with which JSON types, how often, and from when to when.
+
+        Messages are first counted by the outline of their body, and only outlines are parsed.
+        """
+        text, outline = _body_text(), F.col("outline")
+        totals = [
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        ]
+        members = F.when(json_text.is_one_object(outline), json_text.tagged_members(outline))
+        name = json_text.string_value(F.col("key"))
         return (
-            messages.where(F.is_valid_utf8(text) & json_text.is_one_object(text))
-            .select("msg_timestamp", json_text.tagged_members(text).alias("_members"))
-            .select("msg_timestamp", F.inline(members))
-            .groupBy("key", json_text.json_type(F.col("value")).alias("json_type"))
-            .agg(
-                F.count("*").alias("messages"),
-                F.min("msg_timestamp").alias("first_seen"),
-                F.max("msg_timestamp").alias("last_seen"),
+            messages.where(F.is_valid_utf8(text))
+            .select(
+                json_text.outline(text).alias("outline"),
+                F.lit(1).alias("messages"),
+                F.col("msg_timestamp").alias("first_seen"),
+                F.col("msg_timestamp").alias("last_seen"),
             )
-            .withColumn("field_name", json_text.string_value(F.col("key")))
-            .withColumn("is_declared", F.col("field_name").isin(self.schema.names))
-            .select("field_name", "json_type", "is_declared", "messages", "first_seen", "last_seen")
+            .groupBy(outline)
+            .agg(*totals)
+            .withColumn("members", members)
+            .select("*", F.inline(json_text.last_of_each_name(F.col("members"))))
+            .groupBy(
+                name.alias("field_name"),
+                json_text.json_type(F.col("value")).alias("json_type"),
+                name.isin(self.schema.names).alias("is_declared"),
+            )
+            .agg(*totals)
         )
 
     def _recheck(self, first: Column, tagged: Column) -> tuple[Column, Column]:
@@ -182,7 +199,10 @@ def _body_text() -> Column:
     return F.col("msg_value").cast("string")
 
 
+def _without_trailing_space(text: Column) -> Column:
+    return F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(" \t\r\n")))
+
+
 def _ends_at_first_brace(text: Column) -> Column:
     """If a text's only `}` is its last character, nothing can follow the object it starts with."""
-    before_brace = F.octet_length(F.substring_index(text, "}", 1))
-    return before_brace + 1 == F.octet_length(F.rtrim(text, F.lit(" \t\r\n")))
+    return F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
