@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.errors import WriteRefused
+from smeltery.errors import SourceError, WriteRefused
 from smeltery.functions.names import column, quote, sql_text
 from smeltery.functions.schemas import declared_type
 from smeltery.operators.reports import aggregate_to_rows
@@ -19,6 +19,8 @@ from smeltery.storage import StoragePath, shared_folder
 
 # The save modes of Spark's DataFrameWriter.
 SAVE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
+# Where Spark keeps the files of a write until it commits them.
+_STAGING_FOLDERS = ("_temporary", ".spark-staging")
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class Namespace:
         """Give existing files a table name without copying them. Returns the qualified name."""
         name = self.qualify(table)
         self.spark.catalog.createTable(name, str(StoragePath(self.spark, path)), format)
-        if any(entry.isPartition for entry in self.spark.catalog.listColumns(name)):
+        if "# Partition Information" in self._details(table):
             self.spark.catalog.recoverPartitions(name)
         return name
 
@@ -72,27 +74,59 @@ class Namespace:
         """Save rows as a table. False means that mode `ignore` found the table and skipped.
 
         Raises `WriteRefused`, before any data is touched, if the mode is unknown, if it forbids
-        an existing table, or if appended rows do not have the table's columns.
+        an existing table, or if appended rows do not have the table's columns. A write that
+        failed or was killed can simply be tried again.
         """
-        if mode.lower() not in SAVE_MODES:
+        mode, exists = mode.lower(), self.has(table)
+        if mode not in SAVE_MODES:
             raise WriteRefused(f"unknown save mode {mode!r}; use one of {', '.join(SAVE_MODES)}")
-        skipped = mode.lower() == "ignore" and self.has(table)
+        writer = rows.write.mode(mode)
+        if (mode == "overwrite" or not exists) and (folder := self._left_folder(table, exists)):
+            writer = writer.mode("overwrite").option("path", str(folder))
         try:
-            rows.write.saveAsTable(self.qualify(table), format, mode, list(partition_by) or None)
+            writer.saveAsTable(self.qualify(table), format, partitionBy=list(partition_by) or None)
         except AnalysisException as error:
             raise WriteRefused(f"cannot write {table}: {error.getMessage()}") from error
-        return not skipped
+        return not (exists and mode == "ignore")
+
+    def _left_folder(self, table: str, exists: bool) -> StoragePath | None:
+        """The table's usual folder, if Spark would not create the table there unless told to.
+
+        That is so if it holds nothing but the staging files of a failed write, and from then on,
+        because naming its folder makes a table external. Other data there is never taken over.
+        """
+        folder = self.location / table.lower()
+        if exists:
+            details = self._details(table)
+            is_left = details.get("Type") == "EXTERNAL" and details.get("Location") == str(folder)
+            return folder if is_left else None
+        names = folder.names()
+        if not all(name.startswith(_STAGING_FOLDERS) for name in names):
+            raise WriteRefused(f"cannot create {table}: {folder} holds data unknown to the catalog")
+        return folder if names else None
+
+    def _details(self, table: str) -> dict[str, str]:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualify(table)}")
+        return {line.col_name: line.data_type for line in described.collect()}
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table or view by its qualified name. Raises `SourceError` if there is none."""
+    try:
+        return spark.read.table(name)
+    except AnalysisException as error:
+        raise SourceError(f"cannot read table {name}: {error.getMessage()}") from error
 
 
 def preview_table(spark: SparkSession, name: str, rows: int = 5) -> DataFrame:
     """Any `rows` rows of a table. Spark opens only as many files as it takes to find them."""
-    return spark.read.table(name).limit(rows)
+    return read_table(spark, name).limit(rows)
 
 
 def check_row_count(spark: SparkSession, name: str, more_than: int) -> DataFrame:
     """One row with a table's `row_count`, and whether it `passed` the threshold."""
     rows = F.count("*")
-    return spark.read.table(name).agg(rows.alias("row_count"), (rows > more_than).alias("passed"))
+    return read_table(spark, name).agg(rows.alias("row_count"), (rows > more_than).alias("passed"))
 
 
 def data_dictionary(namespace: Namespace, table: str) -> DataFrame:

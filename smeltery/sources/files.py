@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from smeltery.catalog import read_table
 from smeltery.errors import SourceError
 from smeltery.functions.schemas import parse_schema, without_metadata
 from smeltery.sources.excel import ExcelFormat
@@ -77,7 +78,4 @@ class TableSource:
     rereadable: ClassVar[bool] = True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.table(self.name)
-        except AnalysisException as error:
-            raise SourceError(f"cannot read table {self.name}: {error.getMessage()}") from error
+        return read_table(spark, self.name)

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from smeltery.errors import SmelteryError
+from smeltery.errors import SmelteryError, WriteRefused
 from smeltery.journal import Journal
 from smeltery.storage import materialize, shared_folder
 from tests.support import assert_rows
@@ -38,5 +38,19 @@ def test_writers_at_once_get_different_numbers(home):
 
 def test_partitioned_files_can_be_given_a_table_name(home, tmp_path):
     folder = str(tmp_path / "it's a folder")
-    home.spark.range(2).selectExpr("id", "int(id) AS part").write.parquet(folder, partitionBy="part")
+    rows = home.spark.range(2).selectExpr("id", "int(id) AS part")
+    rows.write.parquet(folder, partitionBy="part")
     assert_rows(home.spark.table(home.register_files("t", folder)), (0, 0), (1, 1))
+
+
+def test_what_a_failed_write_left_does_not_block_later_ones(home):
+    (home.location / "t/_temporary/0/attempt").write_text("half a file, made up for the test")
+    for mode, size in [("errorifexists", 1), ("append", 2), ("overwrite", 1), ("overwrite", 1)]:
+        assert home.save(home.spark.range(1), "T", mode) and home.read("t").count() == size
+
+
+def test_data_that_the_catalog_does_not_know_is_never_overwritten(home):
+    home.spark.range(3).write.parquet(str(home.location / "t"))
+    with pytest.raises(WriteRefused):
+        home.save(home.spark.range(1), "t", "overwrite")
+    assert home.spark.read.parquet(str(home.location / "t")).count() == 3
