@@ -6,17 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.names import column
-from smeltery.functions.schemas import match_fields
+from smeltery.functions.digests import row_digest
 from smeltery.operators.reports import aggregate_to_rows
 from smeltery.storage import materialize
 
 
 def take_snapshot(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """Store the key and a checksum of every row as the table holds it now."""
-    # A hash skips nulls, so on its own it would miss a value that moves to an empty neighbour.
-    nulls = [column(*path).isNull() for path, _, _ in match_fields(table.schema, table.schema)]
-    checksum = F.xxhash64(*map(column, table.columns), *nulls).alias("checksum")
+    # A row is compared only with its own earlier self, for which half a digest is plenty.
+    checksum = row_digest(table.schema)["low"].alias("checksum")
     return materialize(table.select(*key, checksum), "snapshot")
 
 
@@ -40,13 +38,14 @@ def compare_snapshots(snapshots: Sequence[DataFrame], key: Sequence[str]) -> Dat
         )
     )
     copies, checksums = F.col("copies"), F.col("checksums")
+    differs = {n: ~checksums[n].eqNullSafe(checksums[n - 1]) for n in numbers}
     lines = [
         {
             "snapshot_number": F.lit(n),
             "rows_added": F.sum(copies[n] - copies[n - 1]),
             "table_rows": F.sum(copies[n]),
             "distinct_keys": F.count_if(copies[n] > 0),
-            "changed_rows": F.sum(F.when(~checksums[n].eqNullSafe(checksums[n - 1]), copies[n - 1])),
+            "changed_rows": F.sum(F.when(differs[n], copies[n - 1])),
         }
         for n in numbers
     ]

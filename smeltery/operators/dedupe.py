@@ -6,18 +6,29 @@ order columns may name nested fields. No operator here gathers the rows of a key
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.functions.digests import row_digest
 from smeltery.functions.names import column, unused_name
 
 
 def keep_one(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep any one whole row per key. Each task reduces its own rows before the shuffle."""
+    """Keep any one whole row per key.
+
+    Spark applies the limit of one row in each task before the shuffle, so a hot key arrives as one
+    row per task. On wide rows this is several times faster than `dropDuplicates`, which runs an
+    aggregate for every column.
+    """
     if not keys:
         raise ValueError("keeping one row per key needs at least one key column")
-    helpers = _helpers("key", keys, rows)
-    return rows.withColumns(helpers).dropDuplicates(list(helpers)).drop(*helpers)
+    key, number = _helpers("key", keys, rows), unused_name("_number", rows.columns)
+    return (
+        rows.withColumns(key)
+        .withColumn(number, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
+        .where(F.col(number) == 1)
+        .drop(number, *key)
+    )
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -59,27 +70,19 @@ def latest_row_ties(rows: DataFrame, keys: Sequence[str], order: str) -> DataFra
     """The top-level keys for which `keep_latest` keeps several rows.
 
     Returns the keys, the winning `order` value, `group_rows`, `kept_rows` and
-    `distinct_kept_rows`. Only the rows of tied keys are compared in full.
+    `distinct_kept_rows`. The rows are read once, and only their digests are shuffled.
     """
-    helpers = _helpers("tied", [*keys, order], rows)
-    tied = (
-        rows.groupBy(*keys, order)
-        .agg(F.count("*").alias("kept_rows"))
+    counts = ["kept_rows", "distinct_kept_rows"]
+    return (
+        rows.groupBy(*keys, order, row_digest(rows.schema))
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(*keys, order)
+        .agg(F.sum("_copies").alias("kept_rows"), F.count("*").alias("distinct_kept_rows"))
         .groupBy(*keys)
-        .agg(
-            F.max(F.struct(order, "kept_rows")).alias("_top"),
-            F.sum("kept_rows").alias("group_rows"),
-        )
-        .select(*keys, "_top.*", "group_rows")
+        .agg(F.max(F.struct(order, *counts)).alias("_top"), F.sum("kept_rows").alias("group_rows"))
+        .select(*keys, "group_rows", "_top.*")
         .where(F.col("kept_rows") > 1)
-        .toDF(*helpers, "kept_rows", "group_rows")
-    )
-    return (
-        rows.join(tied, _same_values(helpers))
-        .drop(*helpers)
-        .distinct()
-        .groupBy(*keys, order, "group_rows", "kept_rows")
-        .agg(F.count("*").alias("distinct_kept_rows"))
+        .select(*keys, order, "group_rows", *counts)
     )
 
 

@@ -21,21 +21,25 @@ _COUNTERS_PER_INVERSE_ERROR = 8
 
 def distinct_sketch(value: Column) -> Column:
     """Aggregate to a mergeable sketch of the different non-null values, of any type."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_LOG_REGISTERS)
+    return F.hll_sketch_agg(_hashed(value), _DISTINCT_LOG_REGISTERS)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column with exact `row_count` and `null_rows`, and `approx_distinct` values."""
+    # Hashing in a projection of its own runs as generated code; inside a sketch it would not.
+    hashes = {f"hash{i}": _hashed(column(name)) for i, name in enumerate(rows.columns)}
     per_column = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(column(name)).alias("filled_rows"),
-            distinct_sketch(column(name)).alias("sketch"),
+            F.count(hashed).alias("filled_rows"),
+            F.hll_sketch_agg(hashed, _DISTINCT_LOG_REGISTERS).alias("sketch"),
         )
-        for name in rows.columns
+        for name, hashed in zip(rows.columns, hashes, strict=True)
     ]
     partial = (
-        rows.groupBy(_merge_group())
+        rows.select(_merge_group(), *hashes.values())
+        .toDF("merge_group", *hashes)
+        .groupBy("merge_group")
         .agg(F.count("*").alias("row_count"), F.array(*per_column).alias("columns"))
         .select("row_count", F.inline("columns"))
     )
@@ -89,3 +93,7 @@ def hot_keys(rows: DataFrame, key: str, share: float = 0.01) -> DataFrame:
 
 def _merge_group() -> Column:
     return F.spark_partition_id() % _MERGE_GROUPS
+
+
+def _hashed(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.xxhash64(value))

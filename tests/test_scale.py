@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.operators.dedupe import keep_latest
+from smeltery.operators.dedupe import keep_latest, keep_one
 from smeltery.operators.joins import join_dimension, unmatched_facts
 from smeltery.operators.limit import take_rows
 from smeltery.plans.runner import spec_rows
@@ -43,6 +43,12 @@ def test_tied_rows_of_a_hot_key_are_spread_over_tasks(skewed):
     assert kept.count() == ROWS and largest_task_share(kept) < 0.1
 
 
+def test_a_hot_key_is_cut_to_one_row_per_task_before_the_shuffle(skewed):
+    plan = executed_plan(keep_one(skewed, ["key"]).drop("text"))
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* 1, Partial", plan)
+    assert "text" not in plan
+
+
 def test_facts_of_a_hot_key_are_spread_over_tasks(spark, skewed):
     dimension = materialize(spark.range(-1, ROWS).toDF("item"), "items")
     assert largest_task_share(join_dimension(skewed, dimension, "key", "item")) < 0.1
