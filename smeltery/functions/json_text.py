@@ -57,7 +57,7 @@ def _tag_scalars(text: Column) -> Column:
 
 
 def tagged_fields(text: Column, names: Sequence[str]) -> Column:
-    """A record with the tagged value of each named member of a valid object; the last one counts."""
+    """A record of the tagged values of a valid object's named members; the last one counts."""
     tagged = StructType([StructField(_TAG + name, StringType()) for name in names])
     plain = StructType([StructField(name, StringType()) for name in names])
     return F.from_json(_tag_scalars(text), tagged, STRICT_JSON).cast(plain)

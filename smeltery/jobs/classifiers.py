@@ -1,4 +1,4 @@
-"""Classifiers: the species of a flower from its measurements, and a sensor's lamp from its readings."""
+"""Classifiers: a flower's species from its measurements, and a sensor's lamp from its readings."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -117,7 +117,8 @@ def classifier_penalty_search(
     return report(
         spark,
         [(candidate, *scores, candidate == best) for candidate, scores in results.items()],
-        "inverse_penalty double, scored_rows long, log_loss double, accuracy double, is_best boolean",
+        "inverse_penalty double, scored_rows bigint, log_loss double, accuracy double, "
+        "is_best boolean",
     )
 
 

@@ -11,6 +11,7 @@ from smeltery.jobs.inputs import read_raw, run_bundled_spec
 from smeltery.operators.conform import conform_leniently, split_rejects
 from smeltery.operators.dedupe import keep_newest, key_conflicts
 from smeltery.operators.merge import MergeTarget
+from smeltery.parallel import in_parallel
 from smeltery.plans.runner import run_spec
 from smeltery.plans.spec import Spec, TableTarget
 from smeltery.sources.files import FileSource
@@ -74,15 +75,16 @@ def customer_conform_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_exports(home: Namespace, folders_by_format: Mapping[str, str]) -> DataFrame:
     """Load each folder of exports into a table, and return all rows with their `source_format`."""
 
-    def load(file_format: str, folder: str) -> DataFrame:
+    def load(file_format: str) -> DataFrame:
+        folder, options = folders_by_format[file_format], EXPORT_OPTIONS.get(file_format, {})
         spec = Spec(
-            FileSource(folder, file_format, EXPORT_OPTIONS.get(file_format, {}), EXPORT_SCHEMA),
+            FileSource(folder, file_format, options, EXPORT_SCHEMA),
             TableTarget(f"customer_{file_format}", layer="bronze", mode="overwrite"),
         )
         loaded = run_spec(home.spark, spec, home.catalog, home.schema).read()
         return loaded.select(F.lit(file_format).alias("source_format"), "*")
 
-    return reduce(DataFrame.unionByName, (load(*entry) for entry in folders_by_format.items()))
+    return reduce(DataFrame.unionByName, in_parallel(home.spark, load, folders_by_format))
 
 
 def newest_customers(home: Namespace) -> MergeTarget:

@@ -42,7 +42,7 @@ def load_workbook_files(home: Namespace, path: str, table: str = "xls_employee")
 def ingest_uploads(home: Namespace, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Load the uploads that are new in a folder of Parquet files, and report on all so far.
 
-    Returns each `workbook_id` with its `status`, and its `rows_loaded` and `salary_sum` in the table.
+    Returns each `workbook_id` with its `status`, and the `rows_loaded` and `salary_sum` it gave.
     """
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     source = FileSource(folder, options=options, schema="workbook_id bigint, content binary")

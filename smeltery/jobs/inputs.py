@@ -9,7 +9,8 @@ from smeltery.plans.runner import run_named_spec
 from smeltery.plans.spec_files import SpecFolder
 from smeltery.sources.files import FileSource
 
-CONFIG_FOLDER = f"file:{Path(__file__).resolve().parent / 'config'}"
+CONFIG_PATH = Path(__file__).resolve().parent / "config"
+CONFIG_FOLDER = f"file:{CONFIG_PATH}"
 
 
 def raw_path(data_dir: str, table: str) -> str:
@@ -20,7 +21,9 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return FileSource(raw_path(data_dir, table)).read(spark)
 
 
-def bundled_specs(spark: SparkSession, layer: str | None = "bronze", **variables: str) -> SpecFolder:
+def bundled_specs(
+    spark: SparkSession, layer: str | None = "bronze", **variables: str
+) -> SpecFolder:
     """The specs that ship with the jobs. Most read their files from the variable `raw`."""
     return SpecFolder(spark, CONFIG_FOLDER, variables, layer)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.catalog import Namespace
+from smeltery.functions.digests import bytes_digest
 from smeltery.functions.times import event_time, is_valid_clock, utc_day, utc_hour
 from smeltery.jobs.inputs import raw_path
 from smeltery.jobs.sensors import SENSOR, sensor_files
@@ -15,9 +16,10 @@ from smeltery.jobs.weather import WEATHER
 from smeltery.operators.merge import MergeTarget
 from smeltery.operators.payloads import Payload
 from smeltery.operators.profile import distinct_sketch
+from smeltery.parallel import in_parallel
 from smeltery.sources.messages import MESSAGE_KEY, MessageFiles
 from smeltery.streaming.bronze import ENQUEUE_DAY
-from smeltery.streaming.dedupe import append_distinct, body_digest
+from smeltery.streaming.dedupe import append_distinct
 from smeltery.streaming.tables import StreamTable
 from smeltery.streaming.upsert import merge_stream
 
@@ -35,7 +37,7 @@ def track_distinct_readings(home: Namespace, messages: DataFrame) -> DataFrame:
             "device_id",
             F.col("timestamp").alias("event_ms"),
             *measures,
-            body_digest().alias("body_digest"),
+            bytes_digest(F.col("msg_value")).alias("body_digest"),
             # Retries share their clock, and so their partition. Wild clocks all share one.
             F.when(F.year(day).between(2000, 2099), day).alias("event_date"),
         )
@@ -159,20 +161,26 @@ def sensor_daily_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame
 def sensor_weather_daily_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The humidity that sensors measure beside that of the weather reports, by country and day.
 
-    Each stream keeps its own daily table, so neither waits for the other, and the join is one to one.
+    Each stream keeps its own daily table, so neither waits for the other and no row is multiplied.
     """
     home = Namespace.fresh(spark, "readings")
+    fields = {
+        "sensor": SENSOR.only("cn", "humidity"),
+        "weather": WEATHER.only("Country", "Humidity"),
+    }
 
-    def daily(topic: str, payload: Payload, count_name: str) -> DataFrame:
+    def daily(topic: str) -> DataFrame:
         messages = MessageFiles(raw_path(data_dir, f"{topic}_messages")).stream(spark)
-        days = track_daily_humidity(home, f"{topic}_humidity", messages, payload)
-        return days.withColumnsRenamed({"messages": count_name, "humidity": f"{topic}_humidity"})
-
-    sensors = daily("sensor", SENSOR.only("cn", "humidity"), "sensor_readings")
-    weather = daily("weather", WEATHER.only("Country", "Humidity"), "weather_reports")
-    keys = ["country", ENQUEUE_DAY]
-    return sensors.join(weather, keys).select(
-        *keys, "sensor_readings", "weather_reports", "sensor_humidity", "weather_humidity"
+        return track_daily_humidity(home, f"{topic}_humidity", messages, fields[topic]).alias(topic)
+
+    sensors, weather = in_parallel(spark, daily, fields)
+    return sensors.join(weather, ["country", ENQUEUE_DAY]).selectExpr(
+        "country",
+        ENQUEUE_DAY,
+        "sensor.messages AS sensor_readings",
+        "weather.messages AS weather_reports",
+        "sensor.humidity AS sensor_humidity",
+        "weather.humidity AS weather_humidity",
     )
 
 

@@ -1,4 +1,4 @@
-"""Order lines: extracting them, loading each item's last lines of the day, and checking the feed."""
+"""Order lines: extracting them, loading each item's last lines of a day, and checking the feed."""
 
 from dataclasses import replace
 
@@ -15,6 +15,7 @@ from smeltery.operators.limit import take_rows
 from smeltery.operators.merge import MergeTarget
 from smeltery.operators.profile import column_profile, hot_keys
 from smeltery.operators.reports import report
+from smeltery.parallel import in_parallel
 from smeltery.plans.runner import run_named_spec, run_spec, spec_rows
 from smeltery.plans.spec import FolderTarget, Spec, TableTarget
 from smeltery.plans.steps import Custom, Filter, KeepLatest, Select
@@ -129,7 +130,9 @@ def sales_extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_named_spec(specs, home.catalog, home.schema, "sales_r").read()
 
 
-def sales_limited_extract(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
+def sales_limited_extract(
+    spark: SparkSession, data_dir: str, limit: int | None = None
+) -> DataFrame:
     """Extract a set number of order lines, and tell for each whether it is `in_extract`.
 
     The limit applies before the join, so a line without a product counts but is not extracted. By
@@ -223,14 +226,16 @@ def sales_hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all customers and all sales in their declared schemas, and describe both tables."""
     home, specs = Namespace.fresh(spark, "dictionary"), bundled_specs(spark, raw=data_dir)
+    tables = {"customer": "customer_all", "sales_r": "sales_all"}
 
-    def describe(spec_name: str, table: str) -> DataFrame:
-        target = TableTarget(table, layer="bronze", mode="overwrite")
+    def describe(spec_name: str) -> DataFrame:
+        target = TableTarget(tables[spec_name], layer="bronze", mode="overwrite")
         spec = replace(specs.load(spec_name), steps=(), target=target)
         run_spec(spark, spec, home.catalog, home.schema)
         return data_dictionary(home, str(target))
 
-    return describe("customer", "customer_all").unionByName(describe("sales_r", "sales_all"))
+    customers, sales = in_parallel(spark, describe, tables)
+    return customers.unionByName(sales)
 
 
 def warehouse_totals(home: Namespace, path_pattern: str) -> DataFrame:

@@ -90,7 +90,8 @@ EXPECTATION_COUNTS = """
             count(*) FILTER (cs_ship_date_sk >= cs_sold_date_sk) AS ships_after_sale
         FROM sales_feed
     ) UNPIVOT (
-        passed_rows FOR expectation IN (has_item, has_sale_time, positive_quantity, ships_after_sale)
+        passed_rows
+        FOR expectation IN (has_item, has_sale_time, positive_quantity, ships_after_sale)
     )
 """
 

@@ -63,7 +63,7 @@ def sensor_stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each ingested message: when it was measured, enqueued and processed, and its record id."""
+    """When each ingested message was measured, enqueued and processed, and its record id."""
     return _ingested(spark, data_dir).select(
         *MESSAGE_KEY,
         "iot_event_timestamp",
@@ -89,7 +89,9 @@ def sensor_stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     home = Namespace.fresh(spark, "sensors")
     clean, quarantine = bronze_table(home, "sensor_clean"), bronze_table(home, "sensor_quarantine")
     ingest_with_quarantine(sensor_files(data_dir), SENSOR, clean, quarantine)
-    kept = clean.read().selectExpr(*MESSAGE_KEY, "'clean' AS destination", "parsed_records.device_id")
+    kept = clean.read().selectExpr(
+        *MESSAGE_KEY, "'clean' AS destination", "parsed_records.device_id"
+    )
     set_aside = quarantine.read().selectExpr(
         *MESSAGE_KEY,
         "'quarantine' AS destination",

@@ -2,38 +2,26 @@
 
 from datetime import date
 
+import yaml
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.catalog import Namespace
-from smeltery.jobs.inputs import bundled_specs, raw_path
+from smeltery.jobs.inputs import CONFIG_PATH, bundled_specs, raw_path
 from smeltery.operators.payloads import Payload
 from smeltery.plans.runner import run_named_spec
-from smeltery.sources.messages import MESSAGE_KEY, MessageSource, message_source
-from smeltery.streaming.bronze import ENQUEUE_DAY, Ingestion, bronze_table, read_days
-
-# The fields of a weather report. None of them is a clock, so reports have no event time.
-WEATHER = Payload(
-    """
-    Country string, City string, Date string, Temperature bigint, Humidity bigint,
-    `Wind Speed` bigint, `Wind Direction` string, Precipitation bigint, `Cloud Cover` bigint,
-    Visibility bigint, Pressure bigint, `Dew Point` bigint, `UV Index` bigint,
-    Sunrise string, Sunset string, Moonrise string, Moonset string, `Moon Phase` string,
-    Conditions string, Icon string
-    """
-)
-EXPECTATIONS = {
-    "valid_topic": "topic IS NOT NULL",
-    "valid records": "parsed_records IS NOT NULL",
-    # A broken body still gives a record, of nulls, so the rule above lets it pass.
-    "sound_body": "body_kind = 'sound'",
-}
-
-
-def weather_ingestion(home: Namespace, source: MessageSource) -> Ingestion:
-    """The ingestion of the weather topic into `iot_raw`, which refuses a full refresh."""
-    table = bronze_table(home, "iot_raw", comment="Raw IOT Events")
-    return Ingestion(source, WEATHER.to_bronze, table, EXPECTATIONS)
+from smeltery.sources.messages import MESSAGE_KEY
+from smeltery.streaming.bronze import ENQUEUE_DAY, Ingestion, read_days
+from smeltery.streaming.ingestion_files import load_ingestion
+
+_INGESTION_FILE = CONFIG_PATH / "weather.ingest.yaml"
+
+WEATHER = Payload(**yaml.safe_load(_INGESTION_FILE.read_text())["payload"])
+
+
+def weather_ingestion(home: Namespace, message_files: str) -> Ingestion:
+    """The configured ingestion of the weather topic into `iot_raw`, from files of its messages."""
+    return load_ingestion(home, f"file:{_INGESTION_FILE}", {"messages": message_files})
 
 
 def weather_stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +54,7 @@ def weather_bronze_date_read(
 
 
 def weather_latest_per_city_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refine the bronze table by a spec into a silver one: each city's last report for each date."""
+    """Refine the bronze table by a spec into a silver one: each city's last report of a date."""
     bronze = _ingested(spark, data_dir).table
     home = bronze.namespace
     specs = bundled_specs(spark, messages=home.qualify(bronze.name))
@@ -80,8 +68,8 @@ def expectation_report(ingestion: Ingestion) -> DataFrame:
 
 
 def _ingested(spark: SparkSession, data_dir: str) -> Ingestion:
-    source = message_source({"files": {"path": raw_path(data_dir, "weather_messages")}})
-    ingestion = weather_ingestion(Namespace.fresh(spark, "weather"), source)
+    home = Namespace.fresh(spark, "weather")
+    ingestion = weather_ingestion(home, raw_path(data_dir, "weather_messages"))
     ingestion.run()
     return ingestion
 

@@ -163,4 +163,5 @@ def _sized_for_iterating(instances: DataFrame, size: int) -> DataFrame:
 def _check_features(rows: DataFrame, features: Sequence[str]) -> None:
     types = {field.name.lower(): field.dataType for field in rows.schema}
     if unfit := [name for name in features if not isinstance(types.get(name.lower()), NumericType)]:
-        raise ModelError(f"the model needs numeric columns that the input lacks: {', '.join(unfit)}")
+        listed = ", ".join(unfit)
+        raise ModelError(f"the model needs numeric columns that the input lacks: {listed}")

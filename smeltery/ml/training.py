@@ -1,14 +1,12 @@
 """Training jobs: fit, measure, log and register; and the search for a penalty strength."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import reduce
 from itertools import product
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +17,7 @@ from smeltery.ml.experiments import Experiment
 from smeltery.ml.metrics import Scores, overall_scores
 from smeltery.ml.registry import RegisteredModel
 from smeltery.ml.samples import Split, Task
-
-_Item, _Result = TypeVar("_Item"), TypeVar("_Result")
+from smeltery.parallel import in_parallel
 
 
 class TrainingRun(NamedTuple):
@@ -65,7 +62,7 @@ class TrainingJob:
         """
         dates = sorted(run_dates)
         sides = [split.apply(samples.where(F.col(time_column) < utc_midnight(d))) for d in dates]
-        fits = self._in_parallel(lambda both: self._fit(*both), sides)
+        fits = in_parallel(self.spark, lambda both: self._fit(*both), sides, self.parallel_fits)
         return [
             self._record(train, *fit, {**self.tags, "run_date": run_date.isoformat()})
             for run_date, (train, _), fit in zip(dates, sides, fits)
@@ -92,8 +89,8 @@ class TrainingJob:
             return overall_scores(reduce(DataFrame.unionByName, parts))
 
         trials = list(product(candidates, range(folds)))
-        assessed = dict(zip(trials, self._in_parallel(held_out, trials)))
-        results = dict(zip(candidates, self._in_parallel(pooled, candidates)))
+        assessed = dict(zip(trials, in_parallel(self.spark, held_out, trials, self.parallel_fits)))
+        results = dict(zip(candidates, in_parallel(self.spark, pooled, candidates)))
         for candidate, scores in results.items():
             tried = {**self.settings.parameters(), "inverse_penalty": candidate, "folds": folds}
             self.log.log_run(tried, scores._asdict(), self.tags)
@@ -114,14 +111,6 @@ class TrainingJob:
         version = self.registry.register(classifier, train, run_id, {**metrics, **sizes}, tags)
         return TrainingRun(run_id, version, scores.accuracy)
 
-    def _in_parallel(
-        self, work: Callable[[_Item], _Result], items: Iterable[_Item]
-    ) -> Iterable[_Result]:
-        """Results in the order of `items`. A fit leaves the cluster idle between its iterations."""
-        with ThreadPoolExecutor(self.parallel_fits) as pool:
-            started = [pool.submit(inheritable_thread_target(self.spark)(work), i) for i in items]
-            yield from (future.result() for future in started)
-
 
 def best_penalty(results: Mapping[float, Scores]) -> float:
     """The inverse penalty with the least log loss; of equals, the one that penalises most."""

@@ -8,8 +8,9 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, NumericType, StringType, StructField, StructType
 
+from smeltery.errors import SchemaError
 from smeltery.functions import json_text
 from smeltery.functions.schemas import parse_schema
 from smeltery.functions.times import event_time, utc_day
@@ -32,6 +33,12 @@ class Payload:
     def schema(self) -> StructType:
         return parse_schema(self.declared)
 
+    def check(self) -> None:
+        """Raise `SchemaError` unless the declaration is valid and has the clock as a bigint."""
+        numbers = [field.name for field in self.schema if isinstance(field.dataType, LongType)]
+        if self.clock and self.clock not in numbers:
+            raise SchemaError(f"the clock {self.clock!r} is not a declared bigint field")
+
     def only(self, *names: str) -> Payload:
         """The same payload with fewer fields, which is cheaper to parse."""
         narrowed = StructType([self.schema[name] for name in names])
@@ -46,37 +53,11 @@ class Payload:
 
         A flat, well-typed body is read once. Only the others are read again to tell them apart.
         """
-        text, first, complete = F.col("_text"), F.col("_first"), F.col("_complete")
-        lenient = StructType([*self.schema, StructField(_COMPLAINT, StringType())])
-        options = {**json_text.STRICT_JSON, "columnNameOfCorruptRecord": _COMPLAINT}
-        accepted = first[_COMPLAINT].isNull()
-        # A parser's failure is costly, so text that cannot be an object is not shown to it.
-        is_candidate = text.endswith("}") & F.is_valid_utf8(text)
-        is_complete = first.isNotNull() & (
-            (accepted & _ends_at_first_brace(text)) | json_text.is_one_object(text)
-        )
-        second_reading = json_text.tagged_fields(text, self.schema.names)
-        rechecked, is_mistyped = self._recheck(first, F.col("_tagged"))
-        nulls = record({field.name: F.lit(None).cast(field.dataType) for field in self.schema})
-
-        def outcome(parsed: Column, kind: str | Column) -> Column:
-            return record({"parsed_records": parsed, "body_kind": F.lit(kind)})
-
-        result = (
-            F.when(text.isNull() | (text == ""), outcome(F.lit(None), "blank"))
-            .when(~complete, outcome(nulls, "broken"))
-            .when(accepted, outcome(first.dropFields(_COMPLAINT), "sound"))
-            .otherwise(outcome(rechecked, F.when(is_mistyped, "mistyped").otherwise("sound")))
-        )
-        return (
-            messages.withColumn("_text", _without_trailing_space(_body_text()))
-            .withColumn("_first", F.when(is_candidate, F.from_json(text, lenient, options)))
-            .withColumn("_complete", is_complete)
-            .withColumn("_tagged", F.when(complete & ~accepted, second_reading))
-            # Spark copies a projection into each filter above it. A generator is never copied.
-            .select("*", F.inline(F.array(result)))
-            .drop("_text", "_first", "_complete", "_tagged")
-        )
+        readings, result = self._parsing
+        for name, value in readings.items():
+            messages = messages.withColumn(name, value)
+        # Spark copies a projection into each filter above it. A generator is never copied.
+        return messages.select("*", F.inline(F.array(result))).drop(*readings)
 
     def fields(self, messages: DataFrame, *names: str) -> DataFrame:
         """Add just these fields to the messages, as columns of their own."""
@@ -173,6 +154,36 @@ class Payload:
             .agg(*totals)
         )
 
+    @cached_property
+    def _parsing(self) -> tuple[dict[str, Column], Column]:
+        """Helper columns, each built on those before it, and the outcome that they lead to."""
+        text, first, complete = F.col("_text"), F.col("_first"), F.col("_complete")
+        lenient = StructType([*self.schema, StructField(_COMPLAINT, StringType())])
+        options = {**json_text.STRICT_JSON, "columnNameOfCorruptRecord": _COMPLAINT}
+        accepted = first[_COMPLAINT].isNull()
+        # A parser's failure is costly, so text that cannot be an object is not shown to it.
+        is_candidate = text.endswith("}") & F.is_valid_utf8(text)
+        is_plain = accepted & _ends_at_first_brace(text)
+        second_reading = json_text.tagged_fields(text, self.schema.names)
+        readings = {
+            "_text": _without_trailing_space(_body_text()),
+            "_first": F.when(is_candidate, F.from_json(text, lenient, options)),
+            "_complete": first.isNotNull() & (is_plain | json_text.is_one_object(text)),
+            "_tagged": F.when(complete & ~accepted, second_reading),
+        }
+        rechecked, is_mistyped = self._recheck(first, F.col("_tagged"))
+        nulls = record({field.name: F.lit(None).cast(field.dataType) for field in self.schema})
+
+        def outcome(parsed: Column, kind: str | Column) -> Column:
+            return record({"parsed_records": parsed, "body_kind": F.lit(kind)})
+
+        return readings, (
+            F.when(text.isNull() | (text == ""), outcome(F.lit(None), "blank"))
+            .when(~complete, outcome(nulls, "broken"))
+            .when(accepted, outcome(first.dropFields(_COMPLAINT), "sound"))
+            .otherwise(outcome(rechecked, F.when(is_mistyped, "mistyped").otherwise("sound")))
+        )
+
     def _recheck(self, first: Column, tagged: Column) -> tuple[Column, Column]:
         """The record of a complete body that the first reading faulted, and if the fault counts."""
         values = {

@@ -86,8 +86,9 @@ def folder_totals(objects: DataFrame) -> DataFrame:
         .groupBy("object_id")
         .agg(*totals)
     )
+    described = ["folder_id AS object_id", "folder_path AS path", "size(lineage) AS depth"]
     return (
-        folders.selectExpr("folder_id AS object_id", "folder_path AS path", "size(lineage) AS depth")
+        folders.selectExpr(*described)
         .join(below, "object_id", "left")
         .fillna(0, ["object_count", "notebook_count", "content_bytes"])
     )

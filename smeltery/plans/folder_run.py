@@ -19,7 +19,7 @@ _OUTCOME_SCHEMA = """
     attempt int, spec_name string, status string, target_table string,
     rows_read bigint, rows_written bigint, error string
 """
-_FINISHED = ("loaded", "skipped")
+FINISHED = ("loaded", "skipped")
 
 
 def run_folder(specs: SpecFolder, catalog: str, schema: str, run_id: str) -> DataFrame:
@@ -35,7 +35,7 @@ def run_folder(specs: SpecFolder, catalog: str, schema: str, run_id: str) -> Dat
     location = Namespace(specs.spark, catalog, schema).location
     outcomes = Journal(location / "spec-runs" / run_id, _OUTCOME_SCHEMA)
     earlier = [outcome for entry in outcomes.names() for outcome in outcomes.get(entry)]
-    finished = {outcome["spec_name"] for outcome in earlier if outcome["status"] in _FINISHED}
+    finished = {outcome["spec_name"] for outcome in earlier if outcome["status"] in FINISHED}
     for name in names:
         if name not in finished:
             _record(outcomes, {"spec_name": name, **_attempt(specs, name, catalog, schema)})

@@ -32,7 +32,7 @@ class StepCount(NamedTuple):
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load did. If mode `ignore` skipped it, `rows_written` is None and nothing is counted."""
+    """What a load did. If mode `ignore` skipped it, nothing is counted: `rows_written` is None."""
 
     namespace: Namespace
     target: TableTarget | FolderTarget
@@ -65,7 +65,8 @@ def run_spec(
     last_shuffle = max((n for n, step in enumerate(steps, 1) if not step.row_wise), default=0)
     stages, tallies = _stages(spark, spec, tally_from=last_shuffle if count_steps else None)
 
-    lengths = Tally(stages[-1], overlong_conditions(parse_schema(spec.schema)) if spec.schema else {})
+    too_long = overlong_conditions(parse_schema(spec.schema)) if spec.schema else {}
+    lengths = Tally(stages[-1], too_long)
     try:
         quality = Tally(lengths.rows, spec.expectations) if spec.expectations else None
     except AnalysisException as error:

@@ -60,7 +60,8 @@ class FolderTarget(_Target):
         mode, existed = self.mode.lower(), StoragePath(namespace.spark, self.path).exists()
         if existed and mode.startswith("error"):
             raise WriteRefused(f"cannot write {self.path}: it already exists")
-        rows.write.save(self.path, self.format, mode, list(self.partition_by) or None, **self.options)
+        writer = rows.write.options(**self.options)
+        writer.save(self.path, self.format, mode, list(self.partition_by) or None)
         return not (existed and mode == "ignore")
 
     def read(self, namespace: Namespace) -> DataFrame:

@@ -3,18 +3,16 @@
 The keys of a source, step or target are the fields of its class. See the README for an example.
 """
 
-import dataclasses
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from string import Template
 from typing import Any
 
 import yaml
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from smeltery.errors import SmelteryError, SpecError
+from smeltery.documents import as_mapping, build, check_keys, fill, located
+from smeltery.errors import SpecError
 from smeltery.functions.schemas import parse_schema
 from smeltery.plans.spec import FolderTarget, Source, Spec, TableTarget
 from smeltery.plans.steps import Filter, KeepLatest, KeepOne, Select, Step
@@ -38,7 +36,7 @@ _STEPS = {
 class SpecFolder:
     """A configuration folder on any file system that Spark can read.
 
-    `variables` fill the `${name}` placeholders in paths and table names. `layer` is the suffix of
+    `variables` fill the `${name}` placeholders in sources and targets. `layer` is the suffix of
     target tables whose spec names none.
     """
 
@@ -56,14 +54,14 @@ class SpecFolder:
         file = StoragePath(self.spark, self.path) / f"{name}{_SPEC_SUFFIX}"
         if not file.exists():
             raise SpecError(f"there is no spec {file}")
-        with _located(file.name):
+        with located(file.name):
             document = yaml.safe_load(file.read_text())
             return parse_spec(document, self.schema(name), self.variables, self.layer)
 
     def schema(self, name: str) -> StructType | None:
         """The schema file of a spec, if it has one."""
         file = StoragePath(self.spark, self.path) / f"{name}{_SCHEMA_SUFFIX}"
-        with _located(file.name):
+        with located(file.name):
             return parse_schema(file.read_text()) if file.exists() else None
 
 
@@ -74,36 +72,39 @@ def parse_spec(
     layer: str | None = None,
 ) -> Spec:
     """Build a spec from the content of its file, which may be nested under a single key `spec`."""
-    settings = _mapping(document)
+    settings = as_mapping(document)
     if settings.keys() == {"spec"}:
-        settings = _mapping(settings["spec"])
-    _check_keys(settings, _SPEC_KEYS, required={"name", "source", "target"})
-    with _located("source"):
-        source = _source(settings["source"], variables or {})
-    with _located("transform"):
+        settings = as_mapping(settings["spec"])
+    check_keys(settings, _SPEC_KEYS, required={"name", "source", "target"})
+    with located("source"):
+        source = _source(fill(settings["source"], variables or {}))
+    with located("transform"):
         steps = _steps(settings.get("transform") or [])
-    with _located("expectations"):
-        expectations = _mapping(settings.get("expectations") or {})
-        expectations = {name: Filter(rule).condition for name, rule in expectations.items()}
-    with _located("target"):
-        target = _filled(settings["target"], variables or {})
+    with located("target"):
+        target = as_mapping(fill(settings["target"], variables or {}))
         if "path" in target:
-            target = _build(FolderTarget, target)
+            target = build(FolderTarget, target)
         else:
-            target = _build(TableTarget, {"name": str(settings["name"]), "layer": layer, **target})
-    return Spec(source, target, steps, schema, expectations)
+            target = build(TableTarget, {"name": str(settings["name"]), "layer": layer, **target})
+    return Spec(source, target, steps, schema, parse_expectations(settings.get("expectations")))
 
 
-def _source(document: object, variables: Mapping[str, str]) -> Source:
-    match list(_mapping(document).items()):
+def parse_expectations(document: object) -> dict[str, str]:
+    """Names with SQL conditions; none if the section is absent."""
+    with located("expectations"):
+        return {name: Filter(rule).condition for name, rule in as_mapping(document or {}).items()}
+
+
+def _source(document: object) -> Source:
+    match list(as_mapping(document).items()):
         case [("file", settings)]:
-            return _build(FileSource, _filled(settings, variables))
+            return build(FileSource, settings)
         case [("table", settings)]:
-            return _build(TableSource, _filled(settings, variables))
+            return build(TableSource, settings)
         case [("uploads", {"format": file_format, "stored_in": stored_in, **settings})]:
             if file_format != ExcelFormat.name():
                 raise SpecError(f"uploads can be read as excel only, not as {file_format!r}")
-            return _build(UploadSource, {**settings, "uploads": _source(stored_in, variables)})
+            return build(UploadSource, {**settings, "uploads": _source(stored_in)})
         case [("uploads", _)]:
             raise SpecError("uploads need the keys format and stored_in")
     raise SpecError(f"expected exactly one of file, table and uploads, found {list(document)}")
@@ -114,53 +115,12 @@ def _steps(documents: object) -> list[Step]:
         raise SpecError("expected a list of steps")
     steps = []
     for position, document in enumerate(documents, start=1):
-        with _located(f"step {position}"):
-            settings = _mapping(document)
+        with located(f"step {position}"):
+            settings = as_mapping(document)
             kind, method = settings.pop("type", None), settings.pop("method", None)
             if kind not in [known for known, _ in _STEPS]:
                 raise SpecError(f"unknown type {kind!r}")
             if (kind, method) not in list(_STEPS):
                 raise SpecError(f"unknown {kind} method {method!r}")
-            steps.append(_build(_STEPS[kind, method], settings))
+            steps.append(build(_STEPS[kind, method], settings))
     return steps
-
-
-def _build(kind: type, settings: dict[str, Any]) -> Any:
-    fields = dataclasses.fields(kind)
-    required = {f.name for f in fields if f.default is f.default_factory is dataclasses.MISSING}
-    _check_keys(settings, {f.name for f in fields}, required)
-    return kind(**settings)
-
-
-def _filled(document: object, variables: Mapping[str, str]) -> dict[str, Any]:
-    """Settings with the placeholders in their path or name replaced."""
-    settings = _mapping(document)
-    for key in settings.keys() & {"path", "name"}:
-        template = Template(str(settings[key]))
-        unset = [name for name in template.get_identifiers() if name not in variables]
-        if unset:
-            raise SpecError(f"no value is given for the variable {unset[0]!r}")
-        settings[key] = template.safe_substitute(variables)
-    return settings
-
-
-def _mapping(document: object) -> dict[str, Any]:
-    if not isinstance(document, Mapping):
-        raise SpecError(f"expected keys with values, found {document!r}")
-    return dict(document)
-
-
-def _check_keys(settings: Mapping[str, Any], allowed: set[str], required: set[str]) -> None:
-    if unknown := settings.keys() - allowed:
-        raise SpecError(f"unknown key {', '.join(sorted(map(str, unknown)))}")
-    if missing := required - settings.keys():
-        raise SpecError(f"missing key {', '.join(sorted(missing))}")
-
-
-@contextmanager
-def _located(place: str) -> Iterator[None]:
-    """Put the place of a fault in front of its message."""
-    try:
-        yield
-    except (SmelteryError, ValueError, yaml.YAMLError) as error:
-        raise SpecError(f"{place}: {error}") from error

@@ -1,5 +1,6 @@
 """Message topics: a broker that speaks the Kafka protocol, or files of its messages."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any, ClassVar
@@ -26,6 +27,7 @@ _BROKER_COLUMNS = {
     "timestamp": "msg_timestamp",
     "timestampType": "timestamp_type",
 }
+_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 
 def from_broker_columns(messages: DataFrame) -> DataFrame:
@@ -72,15 +74,23 @@ class MessageFiles(_Topic):
 class BrokerTopic(_Topic):
     """One topic of a broker. Needs Spark's Kafka connector. Offsets that expire unread are skipped.
 
-    `options` go to the connector as they are. They may hold credentials, and are never printed.
+    With a `username` and `password`, the connection uses TLS and a SASL PLAIN login. `options` go
+    to the connector as they are. Like the password, they are never printed.
     """
 
     servers: str
     topic: str
+    username: str | None = None
+    password: str | None = field(default=None, repr=False)
     options: Mapping[str, object] = field(default_factory=dict, repr=False)
     messages_per_batch: int = 100_000_000
     backlog_needs_skipping: ClassVar[bool] = False
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if (self.username is None) != (self.password is None):
+            raise SourceError("a login needs both a username and a password")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker still retains."""
         options = {**self.connector_options(), "startingOffsets": "earliest"}
@@ -99,9 +109,20 @@ class BrokerTopic(_Topic):
             "maxOffsetsPerTrigger": self.messages_per_batch,
             # Lets several tasks share a topic partition that holds much of the batch.
             "maxRecordsPerPartition": 1_000_000,
+            **(self._login_options() if self.username else {}),
             **self.options,
         }
 
+    def _login_options(self) -> dict[str, str]:
+        username, password = (
+            json.dumps(str(text), ensure_ascii=False) for text in (self.username, self.password)
+        )
+        return {
+            "kafka.security.protocol": "SASL_SSL",
+            "kafka.sasl.mechanism": "PLAIN",
+            "kafka.sasl.jaas.config": f"{_LOGIN} required username={username} password={password};",
+        }
+
 
 MessageSource = MessageFiles | BrokerTopic
 

@@ -35,7 +35,7 @@ _PAGE_SCHEMA = """
 
 @dataclass(frozen=True)
 class Workbooks:
-    """The decoded first sheets of many workbooks. Every result starts with the files' own columns."""
+    """The decoded first sheets of many workbooks. Results start with the files' own columns."""
 
     pages: DataFrame
 

@@ -42,6 +42,9 @@ class StoragePath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def has_entries(self) -> bool:
+        return self.exists() and len(self._fs.listStatus(self._path)) > 0
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

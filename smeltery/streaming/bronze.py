@@ -4,11 +4,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.catalog import Namespace
-from smeltery.errors import WriteRefused
+from smeltery.errors import SpecError, WriteRefused
 from smeltery.functions.times import utc_midnight
 from smeltery.journal import Journal
 from smeltery.operators.expectations import Tally, count_expectations
@@ -55,8 +56,7 @@ class Ingestion:
 
         `after_batch` is called with the id of each batch whose rows have been stored.
         """
-        stream = self.parse(self.source.stream(self.table.namespace.spark))
-        self.table.prepare(stream.schema)
+        stream = self._prepared_stream()
 
         def handle(batch: Batch) -> None:
             self._store(batch)
@@ -66,6 +66,12 @@ class Ingestion:
         consume(stream, self.table.progress, handle, every, self.source.backlog_needs_skipping)
         return self.table.read()
 
+    def full_refresh(self) -> None:
+        """Have the next run start anew. Raises `WriteRefused` if the table does not allow that."""
+        if not self.table.namespace.has(self.table.name):
+            self._prepared_stream()
+        self.table.full_refresh()
+
     def batch_counts(self) -> DataFrame:
         """`passed_rows` and `failed_rows` for each `batch_id` and `expectation`."""
         return self._counts.read()
@@ -83,12 +89,13 @@ class Ingestion:
     def backfill(self, first_day: date, last_day: date) -> None:
         """Parse the messages of these days again, in batch, and replace exactly those days.
 
-        Raises `WriteRefused` unless the source and the table hold the same messages for them: the
-        table would lose those that have expired, and get twice those that the stream has yet to read.
+        Raises `WriteRefused` unless the source and the table hold the same messages for them. The
+        table would otherwise lose those that have expired, and get twice those that the stream has
+        yet to read.
         """
-        enqueued = F.col("msg_timestamp")
+        enqueued, day_after = F.col("msg_timestamp"), last_day + timedelta(days=1)
         messages = self.source.read(self.table.namespace.spark).where(
-            (enqueued >= utc_midnight(first_day)) & (enqueued < utc_midnight(last_day + timedelta(1)))
+            (enqueued >= utc_midnight(first_day)) & (enqueued < utc_midnight(day_after))
         )
         if _fingerprint(messages) != _fingerprint(read_days(self.table, first_day, last_day)):
             raise WriteRefused(
@@ -97,6 +104,16 @@ class Ingestion:
             )
         self.table.replace_partitions(self.parse(messages))
 
+    def _prepared_stream(self) -> DataFrame:
+        """The parsed messages, once the table is ready to take them."""
+        stream = self.parse(self.source.stream(self.table.namespace.spark))
+        try:
+            stream.selectExpr(*self.expectations.values())
+        except AnalysisException as error:
+            raise SpecError(f"expectations: {error.getMessage()}") from error
+        self.table.prepare(stream.schema)
+        return stream
+
     @property
     def _counts(self) -> Journal:
         return Journal(self.table.folder / "expectations", _COUNTS_SCHEMA)

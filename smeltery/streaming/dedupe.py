@@ -1,19 +1,12 @@
 """Store each distinct row of a stream once, however far apart its copies arrive."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from smeltery.operators.dedupe import keep_one
-from smeltery.storage import cached
 from smeltery.streaming.runs import Batch, consume
 from smeltery.streaming.tables import StreamTable
 
 
-def body_digest() -> Column:
-    """32 bytes that stand for a message's body, byte for byte."""
-    return F.unhex(F.sha2("msg_value", 256))
-
-
 def append_distinct(stream: DataFrame, table: StreamTable, every: str | None = None) -> DataFrame:
     """Append one row for each key of `table` that the stream brings, and return the table.
 
@@ -24,8 +17,7 @@ def append_distinct(stream: DataFrame, table: StreamTable, every: str | None = N
     table.prepare(stream.schema)
 
     def handle(batch: Batch) -> None:
-        with cached(keep_one(batch.rows, table.key)) as rows:
-            table.append_missing(rows, batch.is_replay)
+        table.append_missing(keep_one(batch.rows, table.key), batch.is_replay)
 
     consume(stream, table.progress, handle, every)
     return table.read()

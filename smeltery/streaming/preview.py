@@ -5,6 +5,7 @@ import threading
 from pyspark.sql import DataFrame
 
 from smeltery.storage import shared_folder
+from smeltery.streaming.runs import start_batches
 
 _MAX_ROWS = 10_000
 
@@ -25,8 +26,7 @@ def preview_stream(stream: DataFrame, count: int = 10) -> DataFrame:
             enough.set()
 
     with shared_folder(spark).temporary_child("preview") as progress:
-        writer = stream.writeStream.option("checkpointLocation", str(progress))
-        query = writer.trigger(availableNow=True).foreachBatch(take).start()
+        query = start_batches(stream, progress, take)
         try:
             while query.isActive and not enough.wait(0.05):
                 pass

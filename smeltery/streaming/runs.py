@@ -4,15 +4,20 @@ Without `every`, a run ends by itself once it has caught up. With an interval su
 it keeps looking for new input until it is stopped.
 """
 
+import secrets
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from smeltery.catalog import Namespace
 from smeltery.storage import StoragePath
 
+# PySpark sets up its channel for callbacks on first use, which two threads must not do at once.
+_FIRST_CALLBACK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -37,16 +42,29 @@ def consume(
     checkpoint, marker = progress / "checkpoint", progress / "last-batch-started"
     if not marker.exists():
         if skip_backlog:
-            _wait(_writer(stream, checkpoint, None).foreachBatch(lambda rows, id: None).start())
+            _wait(start_batches(stream, checkpoint, lambda rows, batch_id: None))
         marker.write_text("-1")
-    # The marker is empty only if a run was stopped while writing it; then any batch may be a replay.
+    # A run that is stopped while writing the marker leaves it empty: any batch may be a replay.
     last_started = float(marker.read_text() or "inf")
 
-    def start_batch(rows: DataFrame, batch_id: int) -> None:
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
         marker.write_text(str(batch_id))
+        _configure_batch(rows.sparkSession)
         handle(Batch(rows, batch_id, batch_id <= last_started))
 
-    _wait(_writer(stream, checkpoint, every).foreachBatch(start_batch).start())
+    _wait(start_batches(stream, checkpoint, on_batch, every))
+
+
+def start_batches(
+    stream: DataFrame,
+    checkpoint: StoragePath,
+    on_batch: Callable[[DataFrame, int], None],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start calling `on_batch` with the rows and id of each batch, without waiting."""
+    with _FIRST_CALLBACK:
+        writer = _writer(stream, checkpoint, every).foreachBatch(on_batch)
+    return writer.start()
 
 
 def append_stream(
@@ -61,6 +79,14 @@ def append_stream(
     namespace.spark.catalog.refreshTable(name)
 
 
+def _configure_batch(session: SparkSession) -> None:
+    """A batch comes with its stream's own copy of the session, so nothing else is affected."""
+    # Appends otherwise share one staging folder, and would publish what a killed run left in it.
+    session.conf.set("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    # A small cached batch otherwise keeps every shuffle partition, and writes a file for each.
+    session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+
+
 def _writer(stream: DataFrame, checkpoint: StoragePath, every: str | None) -> DataStreamWriter:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", str(checkpoint)).trigger(**trigger)

@@ -1,10 +1,9 @@
 """A Parquet table that a stream appends to exactly once, and that batch jobs can still repair."""
 
-import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +11,7 @@ from smeltery.catalog import Namespace
 from smeltery.errors import WriteRefused
 from smeltery.functions.names import quote, sql_text
 from smeltery.functions.schemas import widen
-from smeltery.storage import StoragePath
+from smeltery.storage import StoragePath, cached
 
 RESET_ALLOWED = "pipelines.reset.allowed"
 
@@ -73,15 +72,17 @@ class StreamTable:
 
     def append_missing(self, rows: DataFrame, is_replay: bool) -> None:
         """Append the rows whose key is not stored yet, reading only the partitions they fall in."""
+        if not self._rows_folder.has_entries():
+            self._insert(rows)
+            return
         if is_replay:
             self._recover_partitions()
         rows.sparkSession.catalog.refreshTable(self._qualified)
         stored = rows.sparkSession.table(self._qualified)
-        if self.partition_by:
-            partition = F.col(self.partition_by)
-            touched, has_null = rows.agg(F.collect_set(partition), F.some(partition.isNull())).first()
-            stored = stored.where(partition.isin(touched) | (partition.isNull() & bool(has_null)))
-        self._insert(rows.join(stored, list(self.key), "left_anti"))
+        with cached(rows):
+            if self.partition_by:
+                stored = stored.where(_has_value_of(rows, self.partition_by))
+            self._insert(rows.join(stored, list(self.key), "left_anti"))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` fall, and no others."""
@@ -133,7 +134,7 @@ class StreamTable:
             clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
         columns = schema.toNullable().toDDL()
         self.namespace.spark.sql(f"CREATE TABLE {self._qualified} ({columns}) {' '.join(clauses)}")
-        if folder.names():
+        if folder.has_entries():
             self._recover_partitions()
 
     def _unregister(self) -> dict[str, str]:
@@ -147,7 +148,11 @@ class StreamTable:
             self.namespace.spark.catalog.recoverPartitions(self._qualified)
 
     def _insert(self, rows: DataFrame) -> None:
-        session = rows.sparkSession
-        # Appends otherwise share one staging folder, and would publish what a killed run left there.
-        session.conf.set("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        rows.to(session.table(self._qualified).schema).write.insertInto(self._qualified)
+        rows.to(rows.sparkSession.table(self._qualified).schema).write.insertInto(self._qualified)
+
+
+def _has_value_of(rows: DataFrame, partition_column: str) -> Column:
+    """A condition with literal values, by which Spark skips all other partitions."""
+    partition = F.col(partition_column)
+    values, has_null = rows.agg(F.collect_set(partition), F.some(partition.isNull())).first()
+    return partition.isin(values) | (partition.isNull() & bool(has_null))

@@ -1,6 +1,7 @@
 """Keep a table of per-key results up to date from a stream."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +25,9 @@ def merge_stream(
     """
 
     def handle(batch: Batch) -> None:
-        with cached(summarize(batch.rows)) as summary:
+        summary = summarize(batch.rows)
+        # A sliced target looks at a delivery twice: first for the slices that it touches.
+        with nullcontext() if target.slice_by is None else cached(summary):
             target.merge(summary, "stream", batch.id)
 
     consume(stream, target.folder / "progress", handle, every)

@@ -134,7 +134,7 @@ def test_a_table_lost_from_the_catalog_is_found_again(home, topic, ingestion):
 
 
 def test_an_empty_topic_gives_an_empty_described_table(home, topic):
-    ingestion = weather_ingestion(home, topic.source)
+    ingestion = weather_ingestion(home, str(topic.folder))
     assert ingestion.run().count() == 0
     assert home.spark.catalog.getTable(home.qualify("iot_raw")).description == "Raw IOT Events"
     assert ingestion.table.stored_properties()["quality"] == "bronze"
