@@ -4,6 +4,7 @@
 tell `5` from `"5"` and respells numbers. The expressions here close those gaps inside the JVM.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -48,6 +49,12 @@ def outline(text: Column) -> Column:
     return F.regexp_replace(text, next_value, r"$1$2\1$3\1$2")
 
 
+def unquote_numbers(text: Column, names: Sequence[str]) -> Column:
+    """The text with `"5"` turned into `5` wherever it is the value of one of the named members."""
+    member = "|".join(map(re.escape, names))
+    return F.regexp_replace(text, rf'("(?:{member})"\s*+:\s*+)"({_VALID_NUMBER})"', "$1$2")
+
+
 def _tag_scalars(text: Column) -> Column:
     """Rewrite valid JSON so that types survive being read as text.
 

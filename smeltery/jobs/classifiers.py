@@ -107,6 +107,18 @@ def classifier_daily_retrain(
     )
 
 
+def classifier_version_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: Sequence[date] = (date(2025, 3, 4), date(2025, 3, 13)),
+) -> DataFrame:
+    """Whether retraining paid off: each day's version against the first, on samples none saw."""
+    job, samples = _fresh_species_job(spark), _flowers(spark, data_dir)
+    runs = job.run_daily(samples, "measured_at", run_dates, SAMPLE_SPLIT)
+    unseen = samples.where(F.col("measured_at") >= utc_midnight(max(run_dates)))
+    return job.registry.compare(unseen, [run.model_version for run in runs])
+
+
 def classifier_penalty_search(
     spark: SparkSession, data_dir: str, candidates: Sequence[float] = (0.01, 1.0, 100.0)
 ) -> DataFrame:

@@ -5,8 +5,9 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.catalog import Namespace
+from smeltery.catalog import Namespace, data_dictionary
 from smeltery.errors import LoadWarning
+from smeltery.functions.digests import bytes_digest
 from smeltery.jobs.inputs import read_raw, run_bundled_spec
 from smeltery.sources.excel import ERROR, FILE_PATH
 from smeltery.sources.files import FileSource
@@ -39,6 +40,15 @@ def load_workbook_files(home: Namespace, path: str, table: str = "xls_employee")
     return home.read(table)
 
 
+def describe_workbook_files(home: Namespace, path: str, table: str = "xls_untyped") -> DataFrame:
+    """Create a table of text columns from workbooks without a declared schema, and describe it.
+
+    The columns are the cleaned headers of the first readable workbook.
+    """
+    home.save(FileSource(path, "excel").read(home.spark), table, "errorifexists")
+    return data_dictionary(home, table)
+
+
 def ingest_uploads(home: Namespace, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Load the uploads that are new in a folder of Parquet files, and report on all so far.
 
@@ -83,6 +93,24 @@ def workbook_rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("workbook_id", "sheet_row", "column_name", "file_name", "cell_text")
 
 
+def workbook_repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were uploaded more than once, byte for byte, and so would be loaded twice."""
+    earliest = F.min(F.struct("modified_at", "workbook_id"))
+    return (
+        read_raw(spark, data_dir, "employee_workbooks")
+        .withColumn("size_bytes", F.octet_length("content").cast("bigint"))
+        .groupBy(bytes_digest(F.col("content")).alias("digest"), "size_bytes")
+        .agg(
+            earliest["workbook_id"].alias("first_workbook_id"),
+            F.count("*").alias("uploads"),
+            F.min("modified_at").alias("first_uploaded"),
+            F.max("modified_at").alias("last_uploaded"),
+        )
+        .where(F.col("uploads") > 1)
+        .select("first_workbook_id", "uploads", "size_bytes", "first_uploaded", "last_uploaded")
+    )
+
+
 def _uploads(spark: SparkSession, data_dir: str, *also_keep: str) -> Workbooks:
     uploads = read_raw(spark, data_dir, "employee_workbooks")
     return Workbooks.decode(uploads.select("workbook_id", *also_keep, "content"))

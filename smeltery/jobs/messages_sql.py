@@ -80,6 +80,22 @@ MESSAGE_DESTINATIONS = f"""
     )
 """
 
+_NUMBER_FIELDS = "|".join(n for n, kind in _declared(SENSOR.declared).items() if kind in _FITTING)
+_QUOTED_NUMBER = rf'("(?:{_NUMBER_FIELDS})"\s*:\s*)"(-?(?:0|[1-9]\d*)(?:\.\d+)?)"'
+_REPAIRED_MESSAGES = rf"""(
+    SELECT * REPLACE (
+        encode(regexp_replace(try(decode(msg_value)), '{_QUOTED_NUMBER}', '\1\2', 'g')) AS msg_value
+    ) FROM sensor_messages
+)"""
+RELEASED_MESSAGES = f"""
+    SELECT msg_partition, msg_offset, reason, body_kind IS NOT NULL AS released,
+        repaired.device_id, humidity, latitude
+    FROM ({MESSAGE_DESTINATIONS}) LEFT JOIN (
+        FROM ({_fields(_REPAIRED_MESSAGES, SENSOR.declared, {})}) WHERE body_kind = 'sound'
+    ) repaired USING (msg_partition, msg_offset)
+    WHERE reason IS NOT NULL
+"""
+
 OFFSET_GAPS = """
     SELECT msg_partition, previous + 1 AS first_missing, msg_offset - 1 AS last_missing,
         msg_offset - previous - 1 AS missing_count, msg_timestamp AS resumed_at

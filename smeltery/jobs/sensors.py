@@ -14,8 +14,9 @@ from smeltery.operators.payloads import Payload
 from smeltery.sources.messages import MESSAGE_KEY, MessageFiles, MessageSource
 from smeltery.streaming.bronze import ENQUEUE_DAY, Ingestion, bronze_table
 from smeltery.streaming.preview import preview_stream
-from smeltery.streaming.quarantine import ingest_with_quarantine
+from smeltery.streaming.quarantine import Screening
 
+TOPIC = "sensor-readings"
 # The fields of a sensor reading; `timestamp` is the device's clock.
 SENSOR = Payload(
     """
@@ -86,13 +87,11 @@ def sensor_rescued_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stream into a clean table and a quarantine, and tell where each message went."""
-    home = Namespace.fresh(spark, "sensors")
-    clean, quarantine = bronze_table(home, "sensor_clean"), bronze_table(home, "sensor_quarantine")
-    ingest_with_quarantine(sensor_files(data_dir), SENSOR, clean, quarantine)
-    kept = clean.read().selectExpr(
+    screening = _screened(spark, data_dir)
+    kept = screening.clean.read().selectExpr(
         *MESSAGE_KEY, "'clean' AS destination", "parsed_records.device_id"
     )
-    set_aside = quarantine.read().selectExpr(
+    set_aside = screening.quarantine.read().selectExpr(
         *MESSAGE_KEY,
         "'quarantine' AS destination",
         "reason",
@@ -102,6 +101,20 @@ def sensor_stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(*MESSAGE_KEY, "destination", "reason", "device_id", "kept_bytes")
 
 
+def sensor_quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair missing topics and quoted numbers in the quarantine, and release what then passes.
+
+    Returns each quarantined message with its `reason`, whether it was `released`, and if so a few
+    of its fields from the clean table.
+    """
+    screening = _screened(spark, data_dir)
+    screening.release(lambda messages: SENSOR.unquote_numbers(messages).fillna(TOPIC, "topic"))
+    fields = [f"parsed_records.{name}" for name in ("device_id", "humidity", "latitude")]
+    clean = screening.clean.read().select(*MESSAGE_KEY, F.lit(True).alias("released"), *fields)
+    held = screening.quarantine.read().select(*MESSAGE_KEY, "reason")
+    return held.join(clean, list(MESSAGE_KEY), "left").fillna(False, "released")
+
+
 def sensor_stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten parsed messages of the stream, leaving nothing behind."""
     fields = SENSOR.only("device_id", "c02_level", "lcd")
@@ -138,3 +151,11 @@ def _ingested(
     spark: SparkSession, data_dir: str, parse: Callable[[DataFrame], DataFrame] = SENSOR.to_bronze
 ) -> DataFrame:
     return sensor_ingestion(Namespace.fresh(spark, "sensors"), sensor_files(data_dir), parse).run()
+
+
+def _screened(spark: SparkSession, data_dir: str) -> Screening:
+    home = Namespace.fresh(spark, "sensors")
+    clean, quarantine = bronze_table(home, "sensor_clean"), bronze_table(home, "sensor_quarantine")
+    screening = Screening(sensor_files(data_dir), SENSOR, clean, quarantine)
+    screening.run()
+    return screening

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import utf8_text
 from smeltery.jobs.inputs import read_raw
-from smeltery.operators.tree import folder_totals, list_objects, matching_lines
+from smeltery.operators.tree import folder_totals, list_objects, matching_lines, unreachable_objects
+
+# A whole word with the suffix of the bronze layer. Table names are ASCII and ignore case.
+_BRONZE_TABLE = r"(?i)(?<!\w)\w+_bronze(?!\w)"
 
 
 def notebook_listing(
@@ -27,8 +30,32 @@ def workspace_folder_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder_totals(read_raw(spark, data_dir, "workspace_objects"))
 
 
+def workspace_unreachable_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every listing silently leaves out, because no chain of folders leads to it, and why."""
+    lost = unreachable_objects(read_raw(spark, data_dir, "workspace_objects"))
+    return lost.select("object_id", "parent_id", "object_name", "object_type", "reason")
+
+
 def notebook_text_search(spark: SparkSession, data_dir: str, text: str = "_bronze") -> DataFrame:
     """The lines of all notebooks that contain a text; by default, those that use bronze tables."""
-    objects = read_raw(spark, data_dir, "workspace_objects")
-    lines = matching_lines(objects.where(F.col("object_type") == "NOTEBOOK"), text)
+    lines = matching_lines(_notebooks(spark, data_dir), text)
     return lines.select("object_id", "line_number", "object_name", "line_text")
+
+
+def notebook_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom a change to a bronze table would affect: the notebooks that name each, and how often."""
+    lines = matching_lines(_notebooks(spark, data_dir), "_bronze")
+    names = F.regexp_extract_all("line_text", F.lit(_BRONZE_TABLE), 0)
+    return (
+        lines.withColumn("table_name", F.explode(names))
+        .groupBy(F.lower("table_name").alias("table_name"))
+        .agg(
+            F.count_distinct("object_id").alias("notebooks"),
+            F.count("*").alias("mentions"),
+            F.max("modified_at").alias("last_modified"),
+        )
+    )
+
+
+def _notebooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "workspace_objects").where(F.col("object_type") == "NOTEBOOK")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.catalog import Namespace
@@ -15,6 +15,7 @@ from smeltery.errors import ModelError
 from smeltery.functions.names import column
 from smeltery.journal import Journal
 from smeltery.ml.classifier import Classifier
+from smeltery.operators.reports import aggregate_to_rows
 
 _EXAMPLE_ROWS = 5
 _VERSION_SCHEMA = """
@@ -92,6 +93,32 @@ class RegisteredModel:
         latest = self._versions.last_number()
         return self._versions.read().withColumn("is_latest", F.col("model_version") == latest)
 
+    def compare(self, samples: DataFrame, versions: Sequence[int]) -> DataFrame:
+        """Measure versions side by side, in one pass over the samples that the first can use.
+
+        One row per `model_version`: `scored_rows`, `accuracy`, and against the first version the
+        `changed_rows`, of which it gets `fixed_rows` newly right and `broken_rows` newly wrong.
+        """
+        models = {number: self.load(number).classifier for number in versions}
+        task = models[versions[0]].task
+        rows, label = task.usable(samples), column(task.label)
+        for number, model in models.items():
+            rows = model.score(rows).withColumnRenamed("prediction", f"_version{number}")
+        baseline = F.col(f"_version{versions[0]}")
+
+        def measures(number: int) -> dict[str, Column]:
+            prediction = F.col(f"_version{number}")
+            return {
+                "model_version": F.lit(number),
+                "scored_rows": F.count(prediction),
+                "accuracy": F.avg((prediction == label).cast("int")),
+                "changed_rows": F.count_if(prediction != baseline),
+                "fixed_rows": F.count_if((prediction == label) & (baseline != label)),
+                "broken_rows": F.count_if((prediction != label) & (baseline == label)),
+            }
+
+        return aggregate_to_rows(rows, [measures(number) for number in models])
+
     @property
     def _versions(self) -> Journal:
         folder = self.namespace.location / "model-versions" / f"of-{quote(self.name, safe='')}"

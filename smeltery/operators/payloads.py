@@ -121,6 +121,13 @@ class Payload:
             .drop("_rescued_data", "_member")
         )
 
+    def unquote_numbers(self, messages: DataFrame) -> DataFrame:
+        """Repair bodies in which a sender has put the value of a number field in quotes."""
+        numbers = [field.name for field in self.schema if isinstance(field.dataType, NumericType)]
+        text = _body_text()
+        repaired = F.when(F.is_valid_utf8(text), json_text.unquote_numbers(text, numbers))
+        return messages.withColumn("msg_value", repaired.otherwise(text).cast("binary"))
+
     def census(self, messages: DataFrame) -> DataFrame:
         """Which top-level fields occur with which JSON types, how often, and from when to when.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import contains_ignoring_case, utf8_text
 from smeltery.operators.expectations import Tally
+from smeltery.operators.joins import join_dimension, unmatched_facts
 from smeltery.storage import materialize
 
 FOLDER_TYPES = ("DIRECTORY", "REPO")
@@ -59,6 +60,23 @@ def list_objects(objects: DataFrame, start: str, object_type: str) -> DataFrame:
     return listed.withColumn("path", path).drop("folder_path")
 
 
+def unreachable_objects(objects: DataFrame) -> DataFrame:
+    """The objects that no listing meets, each with the `reason`.
+
+    That is `missing_parent`, `parent_not_a_folder`, or `unreachable_parent`, as in a cycle.
+    """
+    children = objects.where(F.col("parent_id").isNotNull())
+    lost = unmatched_facts(children, reachable_folders(objects), "parent_id", "folder_id")
+    parents = objects.selectExpr("object_id AS _parent", "object_type AS _parent_type")
+    reason = (
+        F.when(F.col("_parent").isNull(), "missing_parent")
+        .when(F.col("_parent_type").isin(*FOLDER_TYPES), "unreachable_parent")
+        .otherwise("parent_not_a_folder")
+    )
+    explained = join_dimension(lost, parents, "parent_id", "_parent", "left")
+    return explained.withColumn("reason", reason).drop(*parents.columns)
+
+
 def folder_totals(objects: DataFrame) -> DataFrame:
     """For every reachable folder, the objects, notebooks, bytes and last change below it.
 

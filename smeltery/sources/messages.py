@@ -27,12 +27,14 @@ _BROKER_COLUMNS = {
     "timestamp": "msg_timestamp",
     "timestampType": "timestamp_type",
 }
+MESSAGE_COLUMNS = tuple(_BROKER_COLUMNS.values())
+
 _LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 
 def from_broker_columns(messages: DataFrame) -> DataFrame:
     """Messages with a broker's column names under the names of `MESSAGE_SCHEMA`."""
-    return messages.select(*_BROKER_COLUMNS).toDF(*_BROKER_COLUMNS.values())
+    return messages.select(*_BROKER_COLUMNS).toDF(*MESSAGE_COLUMNS)
 
 
 @dataclass(frozen=True, kw_only=True)

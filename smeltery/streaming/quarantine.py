@@ -1,16 +1,17 @@
 """Split a message stream into a clean table and a quarantine that keeps bad messages whole."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.payloads import Payload, without_raw_bytes
-from smeltery.sources.messages import MessageSource
+from smeltery.sources.messages import MESSAGE_COLUMNS, MessageSource
 from smeltery.storage import cached
 from smeltery.streaming.runs import Batch, consume
 from smeltery.streaming.tables import StreamTable
 
-# Reasons for quarantine with their SQL conditions. The first that applies is recorded.
 DEFAULT_REASONS = {
     "blank": "body_kind = 'blank'",
     "broken": "body_kind = 'broken'",
@@ -19,34 +20,55 @@ DEFAULT_REASONS = {
 }
 
 
-def ingest_with_quarantine(
-    source: MessageSource,
-    payload: Payload,
-    clean: StreamTable,
-    quarantine: StreamTable,
-    reasons: Mapping[str, str] = DEFAULT_REASONS,
-    every: str | None = None,
-) -> None:
-    """Store each message once: parsed in `clean`, or with its bytes and `reason` in `quarantine`.
+@dataclass(frozen=True)
+class Screening:
+    """Each message stored once: parsed in `clean`, or with its bytes and `reason` in `quarantine`.
 
-    One stream feeds both tables, so each message is read and parsed once.
+    `reasons` maps names to SQL conditions on a parsed message. The first that applies is recorded.
     """
-    parsed = payload.with_audit_columns(payload.parse(source.stream(clean.namespace.spark)))
-    reason = F.coalesce(*[F.when(F.expr(rule), name) for name, rule in reasons.items()])
-    is_bad = F.col("reason").isNotNull()
-    stream = parsed.withColumn("reason", reason).withColumns(
-        {name: F.when(is_bad, F.col(name)) for name in ("msg_key", "msg_value")}
-    )
-    routes = [
-        (clean, lambda rows: without_raw_bytes(rows.where(~is_bad)).drop("reason")),
-        (quarantine, lambda rows: rows.where(is_bad).drop("parsed_records")),
-    ]
-    for table, route in routes:
-        table.prepare(route(stream).schema)
-
-    def handle(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            for table, route in routes:
-                table.append(route(rows), batch.is_replay)
-
-    consume(stream, clean.progress, handle, every, source.backlog_needs_skipping)
+
+    source: MessageSource
+    payload: Payload
+    clean: StreamTable
+    quarantine: StreamTable
+    reasons: Mapping[str, str] = field(default_factory=DEFAULT_REASONS.copy)
+
+    def run(self, every: str | None = None) -> None:
+        """Go on from where the last run stopped. One stream feeds both tables."""
+        stream = self._judged(self.source.stream(self.clean.namespace.spark))
+        routes = [(self.clean, _passed), (self.quarantine, _held_back)]
+        for table, route in routes:
+            table.prepare(route(stream).schema)
+
+        def handle(batch: Batch) -> None:
+            with cached(batch.rows) as rows:
+                for table, route in routes:
+                    table.append(route(rows), batch.is_replay)
+
+        consume(stream, self.clean.progress, handle, every, self.source.backlog_needs_skipping)
+
+    def release(self, repair: Callable[[DataFrame], DataFrame]) -> None:
+        """Add the quarantined messages that pass after `repair` to the clean table, once each.
+
+        The quarantine keeps the originals. Call this between runs of the stream.
+        """
+        repaired = repair(self.quarantine.read().select(*MESSAGE_COLUMNS))
+        self.clean.append_missing(_passed(self._judged(repaired)), is_replay=True)
+
+    def _judged(self, messages: DataFrame) -> DataFrame:
+        """Parsed messages with their `reason`. Only those that have one keep their bytes."""
+        reason = F.coalesce(*[F.when(F.expr(rule), name) for name, rule in self.reasons.items()])
+        is_bad = F.col("reason").isNotNull()
+        return (
+            self.payload.with_audit_columns(self.payload.parse(messages))
+            .withColumn("reason", reason)
+            .withColumns({name: F.when(is_bad, F.col(name)) for name in ("msg_key", "msg_value")})
+        )
+
+
+def _passed(judged: DataFrame) -> DataFrame:
+    return without_raw_bytes(judged.where(F.col("reason").isNull())).drop("reason")
+
+
+def _held_back(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNotNull()).drop("parsed_records")

@@ -165,3 +165,12 @@ def test_lamp_colours_are_predicted_for_the_later_messages(spark, data_dir, duck
     assert [row[:3] for row in rows] == [row[:3] for row in later.itertuples(index=False)]
     expected = ExactFit(train[features], train.lcd).predict(later[features])
     assert (expected != [row.predicted_lcd for row in rows]).sum() <= 1 + 0.02 * len(rows)
+
+
+def test_versions_are_compared_on_samples_that_none_was_trained_on(spark, data_dir, usable):
+    first, second = sorted(classifiers.classifier_version_comparison(spark, data_dir).collect())
+    unseen = usable[usable.measured_at >= pd.Timestamp("2025-03-13", tz="UTC")]
+    assert first.scored_rows == second.scored_rows == len(unseen) and first.changed_rows == 0
+    gain = (second.fixed_rows - second.broken_rows) / len(unseen)
+    assert second.accuracy == pytest.approx(first.accuracy + gain)
+    assert_plausible_accuracy(second.accuracy, usable)

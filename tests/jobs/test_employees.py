@@ -5,8 +5,8 @@ from datetime import date
 import numpy as np
 import pytest
 
-from smeltery.jobs import employees
-from tests.support import rows_of
+from smeltery.jobs import employees, employees_sql
+from tests.support import assert_matches_sql, rows_of
 from tests.workbook_files import sample_sheet
 
 TYPES = dict(field.split() for field in employees.EMPLOYEE_SCHEMA.split(","))
@@ -107,3 +107,8 @@ def test_current_staff_comes_from_the_newest_file_of_each_employee(spark, data_d
         for file, row in by_time[max(by_time)]
         if employee and not file.text(row, "ExitDate")
     )
+
+
+def test_repeated_uploads_match_their_sql(spark, data_dir, duck):
+    repeated = employees.workbook_repeated_uploads(spark, data_dir)
+    assert_matches_sql(repeated, duck, employees_sql.REPEATED_UPLOADS)

@@ -16,6 +16,7 @@ from tests.support import assert_matches_sql, bag, sql_bag
         (sensors.sensor_stream_lost_offsets, messages_sql.OFFSET_GAPS),
         (sensors.sensor_rescued_data, messages_sql.RESCUED_VALUES),
         (sensors.sensor_stream_quarantine, messages_sql.MESSAGE_DESTINATIONS),
+        (sensors.sensor_quarantine_release, messages_sql.RELEASED_MESSAGES),
         (sensors.sensor_conform_nested, messages_sql.SITE_RECORDS),
         (sensors.payload_field_census, messages_sql.FIELD_CENSUS),
         (readings.sensor_stream_dedupe, messages_sql.DISTINCT_READINGS),
@@ -36,8 +37,8 @@ def test_audit_columns_are_stored_and_unique(spark, data_dir, duck):
     started = datetime.now() - timedelta(milliseconds=1)
     audit = sensors.sensor_audit_columns(spark, data_dir)
     ended, rows = datetime.now(), audit.collect()
-    fixed = audit.columns[:4]
-    assert_matches_sql(audit.select(fixed), duck, f"SELECT {', '.join(fixed)} FROM ({SENSOR_FIELDS})")
+    fixed = audit.select(audit.columns[:4])
+    assert_matches_sql(fixed, duck, f"SELECT {', '.join(fixed.columns)} FROM ({SENSOR_FIELDS})")
     assert all(started <= row.etl_processed_timestamp <= ended for row in rows)
     assert all(str(uuid.UUID(row.etl_rec_uuid)) == row.etl_rec_uuid for row in rows)
     assert len({row.etl_rec_uuid for row in rows}) == len(rows)
@@ -75,5 +76,6 @@ def test_lag_percentiles_stand_near_their_true_positions(spark, data_dir, duck):
         late, ahead = sum(lag > 3_600_000 for lag in lags), sum(lag < 0 for lag in lags)
         assert row[:4] == (day, len(lags), late, ahead)
         for share, lag in zip((0.5, 0.95, 0.99), row[4:], strict=True):
-            first, last, slack = bisect_left(lags, lag) + 1, bisect_right(lags, lag), len(lags) / 200 + 1
+            first, last = bisect_left(lags, lag) + 1, bisect_right(lags, lag)
+            slack = len(lags) / 200 + 1
             assert first <= last and first - slack <= share * len(lags) <= last + slack

@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -6,6 +7,10 @@ from smeltery.jobs import workspace, workspace_sql
 from tests.support import assert_matches_sql, rows_of
 
 
+def text_of(content):
+    return content.decode(errors="replace")
+
+
 @pytest.fixture(scope="module")
 def objects(duck):
     return duck.table("workspace_objects").to_arrow_table().to_pylist()
@@ -16,6 +21,11 @@ def test_folder_totals_match_their_sql(spark, data_dir, duck):
     assert_matches_sql(totals, duck, workspace_sql.FOLDER_TOTALS)
 
 
+def test_unreachable_objects_match_their_sql(spark, data_dir, duck):
+    lost = workspace.workspace_unreachable_objects(spark, data_dir)
+    assert_matches_sql(lost, duck, workspace_sql.UNREACHABLE_OBJECTS)
+
+
 def test_listing_equals_a_recursive_walk(spark, data_dir, objects):
     children = defaultdict(list)
     for entry in objects:
@@ -29,7 +39,7 @@ def test_listing_equals_a_recursive_walk(spark, data_dir, objects):
             yield from walk(entry, path)
             if entry["object_type"] == "NOTEBOOK":
                 content, own_path = entry["content"], f"{path}/{entry['object_name']}"
-                read = (None, None) if content is None else (len(content), content.decode(errors="replace"))
+                read = (None, None) if content is None else (len(content), text_of(content))
                 yield entry["object_id"], own_path, entry["source_language"], *read
 
     tops = [entry for entry in children[None] if entry["object_name"] == "Users"]
@@ -39,10 +49,22 @@ def test_listing_equals_a_recursive_walk(spark, data_dir, objects):
 
 def test_search_equals_a_scan_of_every_line(spark, data_dir, objects):
     expected = Counter(
-        (entry["object_id"], number, entry["object_name"], line.removesuffix(b"\r").decode(errors="replace"))
+        (entry["object_id"], number, entry["object_name"], text_of(line.removesuffix(b"\r")))
         for entry in objects
         if entry["object_type"] == "NOTEBOOK" and entry["content"]
         for number, line in enumerate(entry["content"].split(b"\n"), start=1)
         if b"_bronze" in line.lower()
     )
     assert expected and rows_of(workspace.notebook_text_search(spark, data_dir)) == expected
+
+
+def test_table_usage_equals_a_count_of_every_word(spark, data_dir, objects):
+    users = defaultdict(list)
+    for entry in objects:
+        if entry["object_type"] == "NOTEBOOK":
+            for word in re.findall(rb"\w+", (entry["content"] or b"").lower()):
+                if word[1:].endswith(b"_bronze"):
+                    users[word.decode()].append(entry["object_id"])
+    expected = Counter((table, len(set(ids)), len(ids)) for table, ids in users.items())
+    usage = workspace.notebook_table_usage(spark, data_dir).drop("last_modified")
+    assert expected and rows_of(usage) == expected

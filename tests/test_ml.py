@@ -111,6 +111,16 @@ def test_each_run_is_logged_and_registered_as_the_next_version(home, job, sample
         registered.load(3)
 
 
+def test_a_comparison_counts_what_a_version_fixes_and_breaks(job, samples):
+    for kind in "ab":
+        job.run(samples.where(F.col("kind") == kind))
+    assert_rows(
+        job.registry.compare(samples.where("id < 4"), [1, 2]),
+        (1, 4, 0.5, 0, 0, 0),
+        (2, 4, 0.25, 4, 1, 2),
+    )
+
+
 def test_a_day_without_samples_registers_nothing_from_then_on(job, samples):
     dated = samples.withColumn("at", F.timestamp_seconds(F.lit(86_400)))
     with pytest.raises(ModelError):

@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 from shutil import copyfile
 
@@ -20,6 +21,7 @@ from smeltery.plans.steps import Filter, KeepLatest, Select
 from smeltery.sources.files import FileSource
 from smeltery.sources.messages import (
     MESSAGE_SCHEMA,
+    BrokerTopic,
     MessageFiles,
     from_broker_columns,
     message_source,
@@ -27,7 +29,7 @@ from smeltery.sources.messages import (
 from smeltery.storage import shared_folder
 from smeltery.streaming.bronze import Ingestion, bronze_table, read_days
 from smeltery.streaming.preview import preview_stream
-from smeltery.streaming.quarantine import ingest_with_quarantine
+from smeltery.streaming.quarantine import Screening
 from smeltery.streaming.specs import stream_spec
 from smeltery.streaming.tables import StreamTable
 from tests.support import assert_rows, bag, frame, rows_of
@@ -61,7 +63,8 @@ def topic(spark, tmp_path):
 
 @pytest.fixture
 def ingestion(home, topic):
-    return Ingestion(topic.source, PAYLOAD.to_bronze, bronze_table(home, "t"), {"big": "parsed_records.n > 1"})
+    expectations = {"big": "parsed_records.n > 1"}
+    return Ingestion(topic.source, PAYLOAD.to_bronze, bronze_table(home, "t"), expectations)
 
 
 @pytest.fixture
@@ -172,7 +175,8 @@ def test_the_stored_property_decides_on_a_full_refresh(home, topic, ingestion):
         bronze_table(home, "t", reset_allowed=True).full_refresh()
     assert rows_of(ingestion.run()) == before
 
-    home.spark.sql(f"ALTER TABLE {home.qualify('t')} SET TBLPROPERTIES (pipelines.reset.allowed = true)")
+    allowed = "pipelines.reset.allowed = true"
+    home.spark.sql(f"ALTER TABLE {home.qualify('t')} SET TBLPROPERTIES ({allowed})")
     ingestion.table.full_refresh()
     assert offsets(ingestion.table.read()) == [] and offsets(ingestion.run()) == [1]
     assert_rows(ingestion.expectation_totals(), ("big", 1, 0))
@@ -215,12 +219,9 @@ def test_a_stop_between_the_clean_table_and_the_quarantine_loses_nothing(home, t
     clean, quarantine = bronze_table(home, "clean"), bronze_table(home, "bad")
     topic.send({"n": 1, "more": 2}, b" ", b"\xff", {"n": "1"})
     topic.send({"n": 1}, None, topic=None)
-
-    def run():
-        ingest_with_quarantine(topic.source, PAYLOAD, clean, quarantine)
-
-    break_off(run, StreamTable, "append")
-    run()
+    screening = Screening(topic.source, PAYLOAD, clean, quarantine)
+    break_off(screening.run, StreamTable, "append")
+    screening.run()
     assert offsets(clean.read()) == [0]
     assert_rows(
         quarantine.read().select("msg_key", "msg_value", "reason"),
@@ -232,10 +233,22 @@ def test_a_stop_between_the_clean_table_and_the_quarantine_loses_nothing(home, t
     )
 
 
+def test_repaired_messages_are_released_once_and_the_others_stay(home, topic):
+    clean, quarantine = bronze_table(home, "clean"), bronze_table(home, "bad")
+    topic.send({"n": 1}, {"n": "2"}, {"n": "03"}, {"n": "4.5"}, b'{"n":"5","s":"\xff"}', None)
+    screening = Screening(topic.source, PAYLOAD, clean, quarantine)
+    screening.run()
+    for _ in range(2):
+        screening.release(PAYLOAD.unquote_numbers)
+    assert_rows(clean.read().select("parsed_records.n"), (1,), (2,))
+    assert offsets(quarantine.read()) == [1, 2, 3, 4, 5]
+
+
 def test_retries_are_recognised_across_batches_and_restarts(home, topic, break_off):
     bodies = [{"device_id": 1, "timestamp": clock} for clock in (1_741_000_000_000, -1, 2**62)]
     topic.send(*bodies, bodies[0], {"device_id": 1})
-    break_off(lambda: readings.track_distinct_readings(home, topic.stream()), StreamTable, "append_missing")
+    first_run = partial(readings.track_distinct_readings, home, topic.stream())
+    break_off(first_run, StreamTable, "append_missing")
     topic.send(*bodies, {**bodies[0], "undeclared": 1}, day=28)
     stored = readings.track_distinct_readings(home, topic.stream())
     assert_rows(stored.select("event_ms"), *[(1_741_000_000_000,)] * 2, (-1,), (2**62,))
@@ -251,7 +264,8 @@ def test_a_late_reading_never_replaces_a_newer_one(home, topic, break_off):
 
 def test_a_late_reading_corrects_its_hour(home, topic, break_off):
     assert readings.track_hours(home, topic.stream()).count() == 0
-    topic.send({"timestamp": 1, "c02_level": 2**62}, {"timestamp": 1_741_000_000_000, "cca3": "XAK"})
+    recent = {"timestamp": 1_741_000_000_000, "cca3": "XAK"}
+    topic.send({"timestamp": 1, "c02_level": 2**62}, recent)
     break_off(lambda: readings.track_hours(home, topic.stream()), MergeTarget, "merge")
     topic.send({"timestamp": 3_599_999, "c02_level": 2**62, "battery_level": 4}, {"timestamp": -1})
     assert_rows(
@@ -312,7 +326,25 @@ def test_a_broker_topic_comes_from_configuration(spark):
     assert_rows(renamed, tuple(reversed(names)))
 
 
-@pytest.mark.parametrize("config", [{}, {"queue": {}}, {"files": {}}, {"files": {"path": "p", "start": "now"}}])
+def test_a_broker_login_uses_tls_and_is_never_printed():
+    # The server and the login are made up for the test.
+    source = BrokerTopic("broker.invalid:9093", "t", username="$me", password='not"real')
+    options = source.connector_options()
+    assert options["kafka.security.protocol"] == "SASL_SSL"
+    assert options["kafka.sasl.jaas.config"].endswith(r'username="$me" password="not\"real";')
+    assert "real" not in repr(source)
+
+
+@pytest.mark.parametrize(
+    "config",
+    [
+        {},
+        {"queue": {}},
+        {"files": {}},
+        {"files": {"path": "p", "start": "now"}},
+        {"broker": {"servers": "s", "topic": "t", "username": "me"}},
+    ],
+)
 def test_a_faulty_message_source_is_rejected(config):
     with pytest.raises(SourceError):
         message_source(config)

@@ -3,7 +3,13 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.operators.tree import folder_totals, list_objects, matching_lines, reachable_folders
+from smeltery.operators.tree import (
+    folder_totals,
+    list_objects,
+    matching_lines,
+    reachable_folders,
+    unreachable_objects,
+)
 from smeltery.sources.folders import read_folder_tree
 from tests.support import assert_rows, frame
 
@@ -49,6 +55,15 @@ def test_listing_descends_through_folders_only(objects, start, object_type, path
     assert_rows(list_objects(objects, start, object_type).select("path"), *[(p,) for p in paths])
 
 
+def test_unreachable_objects_are_listed_with_the_reason(objects):
+    assert_rows(
+        unreachable_objects(objects).select("object_id", "reason"),
+        (10, "parent_not_a_folder"),
+        (11, "missing_parent"),
+        *[(object_id, "unreachable_parent") for object_id in [12, 13, 14, *range(20, 25)]],
+    )
+
+
 def test_totals_cover_everything_reachable_below_a_folder(objects):
     assert_rows(
         folder_totals(objects).withColumn("last_modified", F.unix_seconds("last_modified")),
@@ -70,7 +85,8 @@ def test_search_is_literal_and_folds_ascii_case_only(spark):
     # The invalid byte is there on purpose.
     content = "a.K\r\n\naxk\na.\u212a\nA.k a.k\r\r\n".encode() + b"\xffa.k"
     files = frame(spark, "id int, content binary", (1, content), (2, None), (3, b""))
-    assert_rows(matching_lines(files, "a.k"), (1, 1, "a.K"), (1, 5, "A.k a.k\r"), (1, 6, "\ufffda.k"))
+    found = matching_lines(files, "a.k")
+    assert_rows(found, (1, 1, "a.K"), (1, 5, "A.k a.k\r"), (1, 6, "\ufffda.k"))
 
 
 def test_a_folder_tree_is_read_whole_at_any_depth(spark, tmp_path):
