@@ -7,6 +7,9 @@ from smeltery.functions.text import utf8_text
 from smeltery.sources.files import FileSource
 from smeltery.storage import StoragePath
 
+# Spark reckons 4 MB for opening a file, and so would start a task for every 32 tiny ones.
+_PARTITIONS_PER_TASK = 16
+
 
 def read_folder_tree(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
     """`relative_path`, `size_bytes` and `source_text` of the matching files at any depth.
@@ -17,7 +20,9 @@ def read_folder_tree(spark: SparkSession, root: str, name_pattern: str = "*") ->
     folder = str(StoragePath(spark, root)).rstrip("/")
     options = {"recursiveFileLookup": True, "pathGlobFilter": name_pattern}
     files = FileSource(folder, "binaryFile", options).read(spark)
-    return files.select(
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(4 * cores, files.rdd.getNumPartitions() // _PARTITIONS_PER_TASK)
+    return files.coalesce(tasks).select(
         F.substr("path", F.lit(len(folder) + 2)).alias("relative_path"),
         F.col("length").alias("size_bytes"),
         utf8_text(F.col("content")).alias("source_text"),

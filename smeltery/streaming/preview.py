@@ -2,8 +2,10 @@
 
 import threading
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from smeltery.operators.reports import no_rows
 from smeltery.storage import shared_folder
 from smeltery.streaming.runs import start_batches
 
@@ -17,12 +19,16 @@ def preview_stream(stream: DataFrame, count: int = 10) -> DataFrame:
     """
     if not 0 < count <= _MAX_ROWS:
         raise ValueError(f"a preview shows between 1 and {_MAX_ROWS} rows")
-    spark, found, enough = stream.sparkSession, [], threading.Event()
+    spark, enough = stream.sparkSession, threading.Event()
+    found: list[pa.Table] = []
+
+    def missing_rows() -> int:
+        return count - sum(map(len, found))
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        if not enough.is_set():
-            found.extend(batch.take(count - len(found)))
-        if len(found) == count:
+        if missing_rows():
+            found.append(batch.limit(missing_rows()).toArrow())
+        if not missing_rows():
             enough.set()
 
     with shared_folder(spark).temporary_child("preview") as progress:
@@ -34,4 +40,6 @@ def preview_stream(stream: DataFrame, count: int = 10) -> DataFrame:
                 raise failure
         finally:
             query.stop()
-    return spark.createDataFrame(found, stream.schema)
+    if not found:
+        return no_rows(spark, stream.schema)
+    return spark.createDataFrame(pa.concat_tables(found), stream.schema)

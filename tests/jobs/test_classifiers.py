@@ -115,7 +115,7 @@ def test_daily_retraining_registers_one_version_a_day(spark, data_dir, usable):
         assert_plausible_accuracy(row.accuracy, so_far)
 
 
-def test_penalty_search_scores_each_sample_by_the_model_that_did_not_see_it(spark, data_dir, usable):
+def test_penalty_search_scores_each_sample_by_a_model_that_did_not_see_it(spark, data_dir, usable):
     rows = classifiers.classifier_penalty_search(spark, data_dir).collect()
     assert [row.inverse_penalty for row in rows] == [0.01, 1, 100]
     assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.log_loss)]
@@ -135,7 +135,8 @@ def test_batch_scoring_covers_every_sample(spark, data_dir, samples, usable):
     result = by_sample(classifiers.registered_model_batch_scoring(spark, data_dir))
     assert (result.scored == samples.finite).all()
     assert result[~result.scored][["prediction", "confidence"]].isna().all(axis=None)
-    model, scored, features = exact(usable), result[result.scored], samples[samples.finite][FEATURES]
+    model, scored = exact(usable), result[result.scored]
+    features = samples[samples.finite][FEATURES]
     is_close = abs(scored.confidence - model.probabilities(features).max(axis=1)) <= 0.02
     assert (is_close & (scored.prediction == model.predict(features))).mean() >= 0.98
 

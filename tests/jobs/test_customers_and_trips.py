@@ -32,7 +32,8 @@ def test_bronze_customers_are_one_conformed_input_row_per_key(spark, data_dir, d
         FROM customer_feed
     """
     assert bag(loaded) <= sql_bag(duck, conformed)
-    assert bag(loaded.select("c_custkey")) == sql_bag(duck, "SELECT DISTINCT c_custkey FROM customer_feed")
+    keys = sql_bag(duck, "SELECT DISTINCT c_custkey FROM customer_feed")
+    assert bag(loaded.select("c_custkey")) == keys
     assert ["comment" in field.metadata for field in loaded.schema] == [True] * 9 + [False] * 2
 
 
@@ -42,7 +43,8 @@ def test_preview_shows_five_rows_of_the_table(spark, data_dir, duck):
 
 
 def test_awkward_values_survive_every_export_format(home):
-    texts = ["a,b", 'say "x"', "back\\", "\\\"", "a\nb", "a\r\nb", "\r", " padded ", "NULL", "#1", "é🙂"]
+    texts = ["a,b", 'say "x"', "back\\", "\\\"", "a\nb", "a\r\nb", "\r"]
+    texts += [" padded ", "NULL", "#1", "é🙂"]
     instant = datetime(2025, 3, 30, 1, 2, 3, 456789, UTC)
     rows = [(1, text, text, 2, text, Decimal("-0.0001"), text, text, 3, instant) for text in texts]
     exports = frame(home.spark, customers.EXPORT_SCHEMA, *rows, (None,) * 10)

@@ -45,7 +45,8 @@ def test_each_kept_line_carries_one_row_of_its_customer(spark, data_dir, duck):
     assert_matches_sql(joined.drop("c_name", "c_mktsegment"), duck, lines)
     customers = set(bag(joined.select("c_custkey", "c_name", "c_mktsegment")))
     assert len(customers) == len({key for key, *_ in customers})
-    assert customers <= set(sql_bag(duck, "SELECT c_custkey, c_name, c_mktsegment FROM customer_feed"))
+    exported = sql_bag(duck, "SELECT c_custkey, c_name, c_mktsegment FROM customer_feed")
+    assert customers <= set(exported)
 
 
 def test_limited_extract_takes_half_the_lines_before_joining(spark, data_dir, duck):
@@ -63,7 +64,8 @@ def test_limited_extract_takes_half_the_lines_before_joining(spark, data_dir, du
 
 
 def test_column_profile_is_exact_on_nulls_and_close_on_distinct_values(spark, data_dir, duck):
-    profile = {name: rest for name, *rest in sales.sales_column_profile_approx(spark, data_dir).collect()}
+    lines = sales.sales_column_profile_approx(spark, data_dir).collect()
+    profile = {name: rest for name, *rest in lines}
     assert sorted(profile) == sorted(duck.table("sales_feed").columns)
     for name, (rows, nulls, estimate) in profile.items():
         counts = f"SELECT count(*), count({name}), count(DISTINCT {name}) FROM sales_feed"
@@ -73,7 +75,7 @@ def test_column_profile_is_exact_on_nulls_and_close_on_distinct_values(spark, da
 
 
 def test_hot_keys_are_those_with_a_hundredth_of_the_rows(spark, data_dir, duck):
-    sizes = Counter(dict(duck.sql("SELECT i_item_id, count(*) FROM sales_feed GROUP BY 1").fetchall()))
+    sizes = Counter(key for (key,) in duck.sql("SELECT i_item_id FROM sales_feed").fetchall())
     total, reported = sizes.total(), sales.sales_hot_keys_approx(spark, data_dir).collect()
     hot = {key for key, rows in sizes.items() if key is not None and rows >= total / 100}
     assert hot and hot <= {row.i_item_id for row in reported}
@@ -86,12 +88,8 @@ def test_data_dictionary_describes_both_tables_as_declared(spark, data_dir, duck
     lines = sales.bronze_data_dictionary(spark, data_dir).collect()
     by_name = {line.column_name: line for line in lines}
     assert len(lines) == 67
-    assert [by_name[name].data_type for name in ("i_item_id", "i_item_desc", "c_acctbal", "age")] == [
-        "char(16)",
-        "varchar(200)",
-        "decimal(15,2)",
-        "int",
-    ]
+    types = [by_name[name].data_type for name in ("i_item_id", "i_item_desc", "c_acctbal", "age")]
+    assert types == ["char(16)", "varchar(200)", "decimal(15,2)", "int"]
     for line in lines:
         is_customer = line.table_name == "customer_all_bronze"
         feed = duck.table("customer_feed" if is_customer else "sales_feed")

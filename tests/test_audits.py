@@ -14,8 +14,10 @@ from tests.support import assert_rows, frame
 
 def test_gaps_are_found_within_and_between_blocks(spark):
     rng = random.Random(3)
-    near_edges = sorted({edge + step for edge in [0, *(2**n for n in range(62))] for step in range(-3, 4)})
-    topic = {0: near_edges, 1: sorted(rng.sample(near_edges, 200)), 2: [7], 3: range(65_400, 65_700)}
+    edges = [0, *(2**n for n in range(62))]
+    near_edges = sorted({edge + step for edge in edges for step in range(-3, 4)})
+    some_of_them = sorted(rng.sample(near_edges, 200))
+    topic = {0: near_edges, 1: some_of_them, 2: [7], 3: range(65_400, 65_700)}
     rows = [
         (partition, offset, datetime.fromtimestamp(offset % 1009, UTC))
         for partition, offsets in topic.items()

@@ -35,7 +35,8 @@ def test_instants_become_their_utc_day_at_any_depth(spark):
 
 
 def test_doubles_become_decimals_by_their_shortest_form(spark):
-    cases = {0.15: "0.2", -0.25: "-0.3", 1.45: "1.5", 2e23: "2e23", 2.82879384806159e17: "2.82879384806159e17"}
+    cases = {0.15: "0.2", -0.25: "-0.3", 1.45: "1.5"}
+    cases |= {2e23: "2e23", 2.82879384806159e17: "2.82879384806159e17"}
     table = frame(spark, "x double", *[(x,) for x in [*cases, float("nan"), float("-inf")]])
     expected = [(Decimal(text),) for text in cases.values()]
     assert_rows(conform(table, "x decimal(38,1)"), *expected, (None,), (None,))
@@ -43,7 +44,9 @@ def test_doubles_become_decimals_by_their_shortest_form(spark):
         conform(frame(spark, "x double", (1e38,)), "x decimal(38,1)").collect()
 
 
-@pytest.mark.parametrize("declared", ["text int", "text date", "other int NOT NULL", "text nonsense"])
+@pytest.mark.parametrize(
+    "declared", ["text int", "text date", "other int NOT NULL", "text nonsense"]
+)
 def test_unsafe_schemas_are_rejected_before_running(spark, declared):
     with pytest.raises(SchemaError):
         conform(frame(spark, "text string", ("1",)), declared)

@@ -39,14 +39,16 @@ def test_keep_latest_keeps_all_rows_with_the_greatest_order(spark, rows):
 @given(tables)
 def test_one_whole_row_stays_per_key(spark, rows):
     table, keys = frame(spark, SCHEMA, *rows), Counter({row[0] for row in rows})
-    any_rows, newest = rows_of(keep_one(table, ["key"])), rows_of(keep_newest(table, ["key"], ["day"]))
+    any_rows = rows_of(keep_one(table, ["key"]))
+    newest = rows_of(keep_newest(table, ["key"], ["day"]))
     assert any_rows <= Counter(rows) and newest <= brute_force_latest(rows, [1])
     for kept in (any_rows, newest):
         assert Counter(row[0] for row in kept.elements()) == keys
 
 
 def test_nulls_are_a_key_and_lose_as_an_order(spark):
-    winners = [(None, 1, -5, 1), ("", 1, None, 2), ("", 1, None, 3), ("a", None, 0, 4), ("a", 0, -1, 5)]
+    winners = [(None, 1, -5, 1), ("", 1, None, 2), ("", 1, None, 3)]
+    winners += [("a", None, 0, 4), ("a", 0, -1, 5)]
     table = frame(spark, SCHEMA, *winners, (None, 1, None, 6), ("a", None, -1, 7))
     assert_rows(keep_latest(table, ["key", "day"], ["time"]), *winners)
 
@@ -58,9 +60,8 @@ def test_nan_is_the_greatest_number_and_zeros_tie(spark):
 
 
 def test_nested_keys_work_and_user_columns_are_never_shadowed(spark):
-    table = frame(
-        spark, "r struct<`a b`: int>, _key0 int, _ORDER0 int", ((1,), 1, 9), ((1,), 2, 8), (None, 3, 7)
-    )
+    schema = "r struct<`a b`: int>, _key0 int, _ORDER0 int"
+    table = frame(spark, schema, ((1,), 1, 9), ((1,), 2, 8), (None, 3, 7))
     assert_rows(keep_latest(table, ["r.a b"], ["_key0"]), ((1,), 2, 8), (None, 3, 7))
     kept = keep_one(table, ["r.`a b`"])
     assert kept.columns == table.columns and kept.count() == 2
@@ -90,7 +91,8 @@ def test_ties_count_kept_and_distinct_rows(spark):
         *[("lone", 1, 1, 0)] * 3,
         ("lone", 1, 2, 0),
     )
-    assert_rows(latest_row_ties(table, ["key"], "time"), ("tied", 5, 4, 3, 2), (None, None, 2, 2, 1))
+    ties = latest_row_ties(table, ["key"], "time")
+    assert_rows(ties, ("tied", 5, 4, 3, 2), (None, None, 2, 2, 1))
 
 
 def test_conflicts_tell_null_from_empty_text(spark):

@@ -18,7 +18,12 @@ from tests.support import assert_rows, frame, rows_of
 
 TASK = Task(["x", "y z"], "kind")
 SCHEMA = "id long, x double, `y z` double, kind string"
-UNUSABLE = [(-1, None, 1.0, "a"), (-2, np.nan, 1.0, "a"), (-3, 1.0, -np.inf, "a"), (-4, 1.0, 1.0, None)]
+UNUSABLE = [
+    (-1, None, 1.0, "a"),
+    (-2, np.nan, 1.0, "a"),
+    (-3, 1.0, -np.inf, "a"),
+    (-4, 1.0, 1.0, None),
+]
 
 
 def clusters(kinds, count=300):
@@ -44,7 +49,9 @@ def job(home):
     return TrainingJob(home.spark, TASK, "/team/trial one", home.catalog, "m", home.schema)
 
 
-@pytest.mark.parametrize(("kinds", "inverse_penalty"), [(["-7", "900"], 1.0), (["1", "2", "3"], 0.01)])
+@pytest.mark.parametrize(
+    ("kinds", "inverse_penalty"), [(["-7", "900"], 1.0), (["1", "2", "3"], 0.01)]
+)
 def test_the_fit_reaches_the_exact_minimum(spark, kinds, inverse_penalty):
     rows = clusters(kinds)
     table = frame(spark, SCHEMA, *rows).withColumn("kind", F.col("kind").cast("smallint"))
@@ -57,7 +64,8 @@ def test_the_fit_reaches_the_exact_minimum(spark, kinds, inverse_penalty):
 def test_only_rows_with_finite_features_are_scored(spark, model):
     scored = model.score(frame(spark, SCHEMA, *UNUSABLE[:3], (1, 1e6, 500.0, None)))
     assert model.train_rows == 300
-    assert_rows(scored.select("scored", "prediction", "confidence"), *[(False, None, None)] * 3, (True, "c", 1.0))
+    outputs = scored.select("scored", "prediction", "confidence")
+    assert_rows(outputs, *[(False, None, None)] * 3, (True, "c", 1.0))
 
 
 def test_input_that_does_not_match_the_signature_is_rejected(samples, model):

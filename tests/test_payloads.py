@@ -1,4 +1,4 @@
-"""The JSON operators against Python's own parser. All bodies are made up, many broken on purpose."""
+"""The JSON operators against Python's own parser. Bodies are made up, many broken on purpose."""
 
 import json
 import random
@@ -15,17 +15,20 @@ from smeltery.storage import materialize
 from tests.support import assert_rows, executed_plan, frame, rows_of
 
 PAYLOAD = Payload("n bigint, `x y` double, s string")
+ODD_TEXTS = [
+    *["", " \t\r\n", "\f", "\x00", "\u00a0", "\ufeff{}", "null", "42", '"{}"', "[]"],
+    *['[{"n":1}]', "{}", ' {"n":1}\n', '{"n":1} x', '{"n":1}}', '{"n":1}{"n":2}'],
+    *['{"n":1},{"n":2}', '{"n":1}]', '{"n":1,}', "{'n':1}", "{n:1}", '{"n":01}'],
+    *['{"n":+1}', '{"n":1.}', '{"x y":NaN}', '{"x y":"NaN"}', '{"x y":"1.5"}'],
+    *['{"n":1,"s":"a\nb"}', '{"n":1,"z":"\\q"}', '{"n":tru,"s":"a"}', '{"n":1,"s"'],
+    *['{"n":5,"n":"5"}', '{"n":"x","n":5}', '{"n":5,"n":null}', '{"z":1,"z":[2]}'],
+    *['{"n":1e3}', '{"n":1.0}', '{"n":""}', '{"n":[1]}', '{"n":{"n":1},"s":"}"}'],
+    *[f'{{"n":{n}}}' for n in (2**63 - 1, 2**63, -(2**63), "9" * 2000)],
+    *['{"N":1,"z":null}', '{"\\u006e":1}', '{"":0,":":":","a.b":"1:"}', '{"end":"1"}'],
+]
 ODD_BODIES = [
     None,
-    *map(str.encode, ["", " \t\r\n", "\f", "\x00", "\u00a0", "\ufeff{}", "null", "42", '"{}"', "[]"]),
-    *map(str.encode, ['[{"n":1}]', "{}", ' {"n":1}\n', '{"n":1} x', '{"n":1}}', '{"n":1}{"n":2}']),
-    *map(str.encode, ['{"n":1},{"n":2}', '{"n":1}]', '{"n":1,}', "{'n':1}", "{n:1}", '{"n":01}']),
-    *map(str.encode, ['{"n":+1}', '{"n":1.}', '{"x y":NaN}', '{"x y":"NaN"}', '{"x y":"1.5"}']),
-    *map(str.encode, ['{"n":1,"s":"a\nb"}', '{"n":1,"z":"\\q"}', '{"n":tru,"s":"a"}', '{"n":1,"s"']),
-    *map(str.encode, ['{"n":5,"n":"5"}', '{"n":"x","n":5}', '{"n":5,"n":null}', '{"z":1,"z":[2]}']),
-    *map(str.encode, ['{"n":1e3}', '{"n":1.0}', '{"n":""}', '{"n":[1]}', '{"n":{"n":1},"s":"}"}']),
-    *map(str.encode, [f'{{"n":{n}}}' for n in (2**63 - 1, 2**63, -(2**63), "9" * 2000)]),
-    *map(str.encode, ['{"N":1,"z":null}', '{"\\u006e":1}', '{"":0,":":":","a.b":"1:"}', '{"end":"1"}']),
+    *map(str.encode, ODD_TEXTS),
     b'{"s":true,"_corrupt_record":"x"}',
     b'{"s":{"a": [1, "b"]},"x y":12345678901234567890}',
     b'{"z": { "k" : [1.50, -0, 1E+2, "\\u00e9\\ud83d\\ude42\\/\\"\\\\\\n", "[1]", {}] } }',
@@ -43,7 +46,8 @@ def members(body):
         raise ValueError(constant)
 
     try:
-        parsed = json.loads(body.decode(), parse_int=Number, parse_float=Number, parse_constant=reject)
+        text = body.decode()
+        parsed = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=reject)
     except (AttributeError, ValueError):
         return None
     return parsed if isinstance(parsed, dict) else None
@@ -80,7 +84,8 @@ def wrong_types(found):
 def random_bodies(count):
     rng = random.Random(7)
     names = ["n", "x y", "s", "z", "N"]
-    values = ["1", "-7", "2.5", "null", "true", '"5"', '""', '"a:\\"}"', "[]", '{"n":[1,{"s":"}"}]}']
+    values = ["1", "-7", "2.5", "null", "true"]
+    values += ['"5"', '""', '"a:\\"}"', "[]", '{"n":[1,{"s":"}"}]}']
     for _ in range(count):
         pairs = [f'"{rng.choice(names)}" : {rng.choice(values)}' for _ in range(rng.randint(0, 4))]
         text = "{" + ",".join(pairs) + "}"
@@ -143,7 +148,8 @@ def test_filters_on_fields_do_not_repeat_the_parsing(messages):
 
 def test_bronze_rows_have_an_event_time_only_with_a_clock(messages):
     assert "iot_event_timestamp" in Payload("n bigint", clock="n").to_bronze(messages).columns
-    assert not {"iot_event_timestamp", "msg_key", "msg_value"} & set(PAYLOAD.to_bronze(messages).columns)
+    columns = set(PAYLOAD.to_bronze(messages).columns)
+    assert not {"iot_event_timestamp", "msg_key", "msg_value"} & columns
 
 
 def test_event_time_cuts_toward_zero_within_the_years_1_to_9999(spark):
@@ -153,10 +159,12 @@ def test_event_time_cuts_toward_zero_within_the_years_1_to_9999(spark):
     clocks, clock = frame(spark, "clock bigint", *[(ms,) for ms in cases]), F.col("clock")
     assert dict(clocks.select(clock, F.unix_millis(event_time(clock))).collect()) == cases
     exact = event_time(F.lit(-1), keep_milliseconds=True)
-    assert_rows(spark.range(1).select(F.unix_millis(exact), F.unix_seconds(utc_hour(exact))), (-1, -3600))
+    instants = spark.range(1).select(F.unix_millis(exact), F.unix_seconds(utc_hour(exact)))
+    assert_rows(instants, (-1, -3600))
 
 
 def test_julian_days_far_out_of_range_give_null(spark):
-    days = frame(spark, "day int, second int", (2460677, 61), (2**31 - 1, 0), (0, 0), (2460677, None))
+    rows = [(2460677, 61), (2**31 - 1, 0), (0, 0), (2460677, None)]
+    days = frame(spark, "day int, second int", *rows)
     instants = days.select(F.unix_seconds(julian_instant(F.col("day"), F.col("second"))))
     assert_rows(instants, (1_735_689_661,), *[(None,)] * 3)

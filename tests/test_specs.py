@@ -68,8 +68,8 @@ def test_a_spec_may_be_flat_or_nested():
         ({"transform": "select"}, "a list of steps"),
         ({"transform": [{"type": "select"}, {"type": "polish"}]}, "step 2: unknown type 'polish'"),
         ({"transform": [{"type": "dedupe", "method": "luck"}]}, "unknown dedupe method"),
-        ({"transform": [{"type": "dedupe", "method": "rank", "columns": ["a"]}]}, "order must name"),
-        ({"transform": [{"type": "dedupe", "method": "dropDuplicates", "columns": []}]}, "at least"),
+        ({"transform": [dict(type="dedupe", method="rank", columns=["a"])]}, "order must name"),
+        ({"transform": [dict(type="dedupe", method="dropDuplicates", columns=[])]}, "at least"),
         ({"transform": [{"type": "select", "columns": "a"}]}, "a list of column names"),
         ({"transform": [{"type": "filter", "condition": " "}]}, "SQL text"),
     ],

@@ -198,7 +198,8 @@ def test_a_backfill_replaces_only_its_days(topic, ingestion):
         ingestion.backfill(date(2025, 3, 2), date(2025, 3, 2))
         rows = ingestion.table.read().orderBy("msg_offset").collect()
         assert [row.parsed_records.n for row in rows] == [None, 2, None]
-        assert [row.etl_rec_uuid == record_ids[row.msg_offset] for row in rows] == [True, False, True]
+        same_id = [row.etl_rec_uuid == record_ids[row.msg_offset] for row in rows]
+        assert same_id == [True, False, True]
     files[0].unlink()
     topic.send({"n": 4}, day=3)
     for day in (date(2025, 3, 1), date(2025, 3, 3)):
@@ -268,8 +269,9 @@ def test_a_late_reading_corrects_its_hour(home, topic, break_off):
     topic.send({"timestamp": 1, "c02_level": 2**62}, recent)
     break_off(lambda: readings.track_hours(home, topic.stream()), MergeTarget, "merge")
     topic.send({"timestamp": 3_599_999, "c02_level": 2**62, "battery_level": 4}, {"timestamp": -1})
+    hours = readings.track_hours(home, topic.stream())
     assert_rows(
-        readings.track_hours(home, topic.stream()).withColumn("hour_start", F.unix_seconds("hour_start")),
+        hours.withColumn("hour_start", F.unix_seconds("hour_start")),
         (0, None, 3, 2.0**62, 2**62, 4),
         (1_740_999_600, "XAK", 1, None, None, None),
     )

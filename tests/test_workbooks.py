@@ -89,7 +89,8 @@ def test_binding_auditing_and_rejecting(spark):
     books = decoded(spark, MESSY, b"damaged", workbook(["fullname", None, "Age", "City"]))
     declared = "FullName string, Age int, City string"
     assert_rows(books.rows(declared), (0, 2, " Ann ", 30, None), (0, 4, None, None, None))
-    assert_rows(books.rows(declared, "position"), (0, 2, "30", None, " Ann "), (0, 4, "n/a", None, None))
+    by_position = books.rows(declared, "position")
+    assert_rows(by_position, (0, 2, "30", None, " Ann "), (0, 4, "n/a", None, None))
     assert_rows(books.rejected_cells(declared), (0, 4, "Age", "n/a"))
     assert_rows(books.rejected_cells("Age string"))
     assert_rows(
@@ -126,7 +127,8 @@ def test_files_and_binary_columns_type_cells_alike(spark, tmp_path):
         "TRUE": (None, None, None, True, None),
         "2024-02-29": (None, None, None, None, date(2024, 2, 29)),
     }
-    unfit = [" 1", "1\n", "85,000", "15%", "1f", "NaN", "١", "1_0", "2025-02-29", "2025-1-1", "0000-01-01"]
+    unfit = [" 1", "1\n", "85,000", "15%", "1f", "NaN", "١", "1_0"]
+    unfit += ["2025-02-29", "2025-1-1", "0000-01-01"]
     content = workbook([], *[[text] * 5 for text in [*cases, *unfit]])
     (tmp_path / "one.xlsx").write_bytes(content)
     from_file = FileSource(str(tmp_path / "one.xlsx"), "excel", {"bind": "position"}, declared)
