@@ -1,11 +1,14 @@
 import os
 from pathlib import Path
+from shutil import copyfile
 
 import duckdb
 import pytest
+from pyarrow import parquet
 
 from smeltery.catalog import Namespace
 from smeltery.session import get_session
+from tests.odd_rows import RAW_TABLES, odd_rows
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -33,16 +36,25 @@ def home(spark):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    """The data set that the jobs run on. TEST_DATASET picks another one."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATASET", "sf0.01"))
+def data_dir(tmp_path_factory):
+    """The tables that the jobs run on: each is a folder of the sample file and one of odd rows.
+
+    TEST_DATASET picks other samples.
+    """
+    samples = Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATASET", "sf0.01")
+    tables = tmp_path_factory.mktemp("tables")
+    for table in RAW_TABLES:
+        folder = tables / f"{table}.parquet"
+        folder.mkdir()
+        sample = copyfile(samples / folder.name, folder / "sample.parquet")
+        parquet.write_table(odd_rows(table, parquet.read_schema(sample)), folder / "odd.parquet")
+    return str(tables)
 
 
 @pytest.fixture(scope="session")
 def duck(data_dir):
     """DuckDB with a view of each raw table."""
     with duckdb.connect() as connection:
-        for table in Path(data_dir).glob("*.parquet"):
-            files = table / "*.parquet" if table.is_dir() else table
-            connection.read_parquet(str(files)).create_view(table.stem)
+        for table in RAW_TABLES:
+            connection.read_parquet(f"{data_dir}/{table}.parquet/*").create_view(table)
         yield connection

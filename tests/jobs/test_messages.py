@@ -67,7 +67,8 @@ def test_daily_devices_are_estimated_within_five_percent(spark, data_dir, duck):
 def test_lag_percentiles_stand_near_their_true_positions(spark, data_dir, duck):
     exact = duck.sql(
         f"""
-        SELECT eh_enqueued_date, list_sort(list(epoch_ms(msg_timestamp) - event_ms))
+        SELECT eh_enqueued_date,
+            list_sort(list(floor(epoch_us(msg_timestamp) / 1000)::BIGINT - event_ms))
         FROM ({SENSOR_FIELDS}) WHERE iot_event_timestamp IS NOT NULL GROUP BY 1 ORDER BY 1
         """
     ).fetchall()
