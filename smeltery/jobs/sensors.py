@@ -12,7 +12,7 @@ from smeltery.operators.conform import conform
 from smeltery.operators.gaps import offset_gaps
 from smeltery.operators.payloads import Payload
 from smeltery.sources.messages import MESSAGE_KEY, MessageFiles, MessageSource
-from smeltery.streaming.bronze import ENQUEUE_DAY, Ingestion, bronze_table
+from smeltery.streaming.bronze import ENQUEUE_DAY, Ingestion, bronze_table, unparsed
 from smeltery.streaming.preview import preview_stream
 from smeltery.streaming.quarantine import Screening
 
@@ -42,7 +42,7 @@ def sensor_ingestion(
     parse: Callable[[DataFrame], DataFrame] = SENSOR.to_bronze,
 ) -> Ingestion:
     """The ingestion of the sensor topic into `sensor_bronze`."""
-    return Ingestion(source, parse, bronze_table(home, "sensor_bronze", "Parsed sensor messages"))
+    return Ingestion(source, parse, bronze_table(home, "sensor_bronze", "Sensor messages"))
 
 
 def sensor_stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +75,8 @@ def sensor_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_stream_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest every message that is there, and report the ranges of offsets that are not."""
-    return offset_gaps(_ingested(spark, data_dir))
+    """Archive every message that is there, and report the ranges of offsets that are not."""
+    return offset_gaps(_ingested(spark, data_dir, unparsed))
 
 
 def sensor_rescued_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.catalog import Namespace, check_row_count, preview_table
 from smeltery.jobs.inputs import raw_path, read_raw, run_bundled_spec
 from smeltery.operators.conform import conform
+from smeltery.plans.spec_files import read_schema_file
 
 REPORTING_SCHEMA = """
     Pickup_Zip string, dropoff_zip bigint, PICKUP_AT date, fare_amount decimal(38,1),
@@ -22,9 +23,12 @@ def spec_filter_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_bundled_spec(spark, "plausible_trips", raw=data_dir)
 
 
-def trips_conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips in the names, order and types of `REPORTING_SCHEMA`."""
-    return conform(read_raw(spark, data_dir, "taxi_trips"), REPORTING_SCHEMA)
+def trips_conform_schema(
+    spark: SparkSession, data_dir: str, schema_file: str | None = None
+) -> DataFrame:
+    """The trips in the names, order and types of a schema file, or else of `REPORTING_SCHEMA`."""
+    declared = read_schema_file(spark, schema_file) if schema_file else REPORTING_SCHEMA
+    return conform(read_raw(spark, data_dir, "taxi_trips"), declared)
 
 
 def trips_table_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from smeltery.functions.names import column
 from smeltery.ml.samples import Task, all_finite
 
 _MAX_CLASSES = 1_000
-_LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 50_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -53,23 +52,21 @@ class Classifier:
 
     @classmethod
     def fit(cls, samples: DataFrame, task: Task, settings: FitSettings | None = None) -> Classifier:
-        """Fit on all usable samples. Each iteration is one distributed pass over them."""
+        """Fit on all usable samples. Each iteration is one pass over the distinct ones."""
         settings, label = settings or FitSettings(), column(task.label)
         _check_features(samples, task.features)
-        usable = task.usable(samples)
-        class_sizes = dict(usable.groupBy(label).count().limit(_MAX_CLASSES + 1).collect())
-        if not class_sizes:
-            raise ModelError("no sample has a label and finite features")
-        if len(class_sizes) > _MAX_CLASSES:
-            raise ModelError(f"{task.label} has more than {_MAX_CLASSES} classes")
+        class_sizes = _class_sizes(samples, task)
         classes, size = sorted(class_sizes), sum(class_sizes.values())
 
         intercepts, weights = [0.0], [[0.0] * len(task.features)]
         if len(classes) > 1:
+            if not task.copies:
+                task, samples = task.condense(samples)
             values = F.array(*[column(name).cast("double") for name in task.features])
-            instances = usable.select(
+            instances = task.usable(samples).select(
                 array_to_vector(values).alias("features"),
                 (F.array_position(F.lit(classes), label) - 1.0).alias("label"),
+                task.weight.alias("weight"),
             )
             # Spark ML minimises the mean loss, so the penalty is divided by the number of rows.
             model = LogisticRegression(
@@ -77,10 +74,11 @@ class Classifier:
                 standardization=False,
                 regParam=1 / (settings.inverse_penalty * size),
                 maxIter=settings.max_iter,
-            ).fit(_sized_for_iterating(instances, size))
+                weightCol="weight",
+            ).fit(instances)
             intercepts = model.interceptVector.toArray().tolist()
             weights = model.coefficientMatrix.toArray().tolist()
-        label_type = usable.select(label).dtypes[0][1]
+        label_type = samples.select(label).dtypes[0][1]
         return cls(list(task.features), task.label, label_type, classes, intercepts, weights, size)
 
     @property
@@ -106,8 +104,8 @@ class Classifier:
             .drop("_logits")
         )
 
-    def assess(self, samples: DataFrame) -> DataFrame:
-        """`label`, `prediction` and `log_loss` of each usable sample.
+    def assess(self, samples: DataFrame, copies: str | None = None) -> DataFrame:
+        """`label`, `prediction`, `log_loss` and the number of `copies` of each usable sample.
 
         The loss is infinite for a class that the model has never seen.
         """
@@ -115,10 +113,12 @@ class Classifier:
         best = F.array_max(logits)
         own = F.get(logits, F.array_position(F.lit(list(self.classes)), label).cast("int") - 1)
         loss = F.coalesce(best - own - F.log(self._probability(best, logits)), F.lit(float("inf")))
-        return self._with_logits(self.task.usable(samples)).select(
+        task = Task(self.features, self.label, copies)
+        return self._with_logits(task.usable(samples)).select(
             label.alias("label"),
             self._prediction(logits).alias("prediction"),
             loss.alias("log_loss"),
+            task.weight.alias("copies"),
         )
 
     def terms(self) -> list[tuple[int | str, str, float]]:
@@ -152,12 +152,14 @@ class Classifier:
         return 1 / sum(F.exp(logits[i] - logit) for i in range(len(self.classes)))
 
 
-def _sized_for_iterating(instances: DataFrame, size: int) -> DataFrame:
-    """Every iteration is a Spark job, so rows that fit in one wave of tasks are spread over one."""
-    cores = instances.sparkSession.sparkContext.defaultParallelism
-    if size > cores * _MOST_ROWS_PER_TASK:
-        return instances
-    return instances.repartition(min(cores, size // _LEAST_ROWS_PER_TASK + 1))
+def _class_sizes(samples: DataFrame, task: Task) -> dict[int | str, int]:
+    per_class = task.usable(samples).groupBy(column(task.label)).agg(F.sum(task.weight))
+    sizes = dict(per_class.take(_MAX_CLASSES + 1))
+    if not sizes:
+        raise ModelError("no sample has a label and finite features")
+    if len(sizes) > _MAX_CLASSES:
+        raise ModelError(f"{task.label} has more than {_MAX_CLASSES} classes")
+    return sizes
 
 
 def _check_features(rows: DataFrame, features: Sequence[str]) -> None:

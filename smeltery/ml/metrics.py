@@ -1,4 +1,4 @@
-"""Measures of a classifier, from rows with `label`, `prediction` and `log_loss`."""
+"""Measures of a classifier, from the rows that `Classifier.assess` gives."""
 
 import math
 from collections.abc import Sequence
@@ -24,7 +24,9 @@ class Scores(NamedTuple):
 def overall_scores(assessed: DataFrame) -> Scores:
     capped_loss = F.least("log_loss", F.lit(_GREATEST_LOSS))
     is_correct = (F.col("label") == F.col("prediction")).cast("int")
-    return Scores(*assessed.agg(F.count("*"), F.avg(capped_loss), F.avg(is_correct)).first())
+    copies = F.col("copies")
+    means = [F.sum(value * copies) / F.sum(copies) for value in (capped_loss, is_correct)]
+    return Scores(*assessed.agg(F.coalesce(F.sum(copies), F.lit(0)), *means).first())
 
 
 def class_metrics(assessed: DataFrame, classes: Sequence[int | str]) -> DataFrame:
@@ -44,7 +46,7 @@ def class_metrics(assessed: DataFrame, classes: Sequence[int | str]) -> DataFram
     seen = [share(label, rows, zero, correct), share(prediction, zero, rows, zero)]
     per_class = (
         assessed.groupBy(label, prediction)
-        .count()
+        .agg(F.sum("copies").alias("count"))
         .select(F.inline(F.array(*seen)))
         .unionByName(assessed.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*unseen))))
         .groupBy(label)

@@ -1,14 +1,15 @@
 """Labelled samples: which rows can be learned from, and how they are split."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.names import column
+from smeltery.functions.names import column, unused_name
 
 _SPLIT_RESOLUTION = 1_000_000
 
@@ -21,15 +22,34 @@ def all_finite(features: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Task:
-    """Predict the column `label`, of whole numbers or text, from numeric `features`."""
+    """Predict the column `label`, of whole numbers or text, from numeric `features`.
+
+    `copies` names a column that says how many equal samples a row stands for, if not just one.
+    """
 
     features: Sequence[str]
     label: str
+    copies: str | None = None
+
+    @property
+    def weight(self) -> Column:
+        return column(self.copies) if self.copies else F.lit(1)
 
     def usable(self, samples: DataFrame) -> DataFrame:
         """The samples that have a label and finite features."""
         return samples.where(column(self.label).isNotNull() & all_finite(self.features))
 
+    def condense(self, samples: DataFrame, *apart: Column) -> tuple[Self, DataFrame]:
+        """The usable samples with equal ones merged into one row, and the task for such rows.
+
+        Measurements have few digits, so the larger a table, the more it shrinks. Any model and
+        measure is the same for both forms. Samples that differ in `apart` are not merged.
+        """
+        names = [*self.features, self.label]
+        copies = unused_name("copies", names)
+        groups = self.usable(samples).groupBy(*map(column, names), *apart)
+        return replace(self, copies=copies), groups.agg(F.sum(self.weight).alias(copies))
+
 
 @dataclass(frozen=True)
 class Split:

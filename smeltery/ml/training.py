@@ -18,6 +18,7 @@ from smeltery.ml.metrics import Scores, overall_scores
 from smeltery.ml.registry import RegisteredModel
 from smeltery.ml.samples import Split, Task
 from smeltery.parallel import in_parallel
+from smeltery.storage import materialize
 
 
 class TrainingRun(NamedTuple):
@@ -74,15 +75,16 @@ class TrainingJob:
         """Cross-validate each inverse penalty and log it as a run. Nothing is registered.
 
         A sample's fold is `fold_key` modulo `folds`, and it is scored by the one model that was
-        fitted without that fold.
+        fitted without that fold. The samples are read once; all trials use their condensed form.
         """
-        fold = F.pmod(fold_key, F.lit(folds))
+        task, distinct = self.task.condense(samples, F.pmod(fold_key, F.lit(folds)).alias("_fold"))
+        distinct, fold = materialize(distinct, "folds"), F.col("_fold")
 
         def held_out(trial: tuple[float, int]) -> DataFrame:
             candidate, number = trial
             settings = replace(self.settings, inverse_penalty=candidate)
-            model = Classifier.fit(samples.where(fold != number), self.task, settings)
-            return model.assess(samples.where(fold == number))
+            model = Classifier.fit(distinct.where(fold != number), task, settings)
+            return model.assess(distinct.where(fold == number), task.copies)
 
         def pooled(candidate: float) -> Scores:
             parts = [assessed[candidate, number] for number in range(folds)]

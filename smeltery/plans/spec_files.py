@@ -61,8 +61,14 @@ class SpecFolder:
     def schema(self, name: str) -> StructType | None:
         """The schema file of a spec, if it has one."""
         file = StoragePath(self.spark, self.path) / f"{name}{_SCHEMA_SUFFIX}"
-        with located(file.name):
-            return parse_schema(file.read_text()) if file.exists() else None
+        return read_schema_file(self.spark, str(file)) if file.exists() else None
+
+
+def read_schema_file(spark: SparkSession, path: str) -> StructType:
+    """The schema in a file that holds it as JSON or as DDL text."""
+    file = StoragePath(spark, path)
+    with located(file.name):
+        return parse_schema(file.read_text())
 
 
 def parse_spec(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery.catalog import Namespace
 from smeltery.errors import SpecError, WriteRefused
-from smeltery.functions.times import utc_midnight
+from smeltery.functions.times import utc_day, utc_midnight
 from smeltery.journal import Journal
 from smeltery.operators.expectations import Tally, count_expectations
 from smeltery.operators.reports import report
@@ -31,6 +31,11 @@ def bronze_table(
     return StreamTable(namespace, name, MESSAGE_KEY, ENQUEUE_DAY, comment, properties)
 
 
+def unparsed(messages: DataFrame) -> DataFrame:
+    """The rows of an archive: messages as they came, byte for byte, with their enqueue day."""
+    return messages.withColumn(ENQUEUE_DAY, utc_day(F.col("msg_timestamp")))
+
+
 def read_days(table: StreamTable, first_day: date, last_day: date) -> DataFrame:
     """The messages enqueued on these days, inclusive. Files of other days are not opened."""
     return table.read().where(F.col(ENQUEUE_DAY).between(first_day, last_day))

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     return get_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -37,6 +37,13 @@ def test_bronze_customers_are_one_conformed_input_row_per_key(spark, data_dir, d
     assert ["comment" in field.metadata for field in loaded.schema] == [True] * 9 + [False] * 2
 
 
+def test_trips_can_follow_a_schema_file(spark, data_dir, tmp_path):
+    file = tmp_path / "zones.json"
+    file.write_text('{"fields": [{"name": "PICKUP_ZIP", "type": "long"}]}')
+    conformed = trips.trips_conform_schema(spark, data_dir, str(file))
+    assert conformed.dtypes == [("PICKUP_ZIP", "bigint")]
+
+
 def test_preview_shows_five_rows_of_the_table(spark, data_dir, duck):
     shown = bag(trips.trips_table_preview(spark, data_dir))
     assert shown.total() == 5 and shown <= sql_bag(duck, "FROM taxi_trips")

@@ -61,6 +61,18 @@ def test_the_fit_reaches_the_exact_minimum(spark, kinds, inverse_penalty):
     assert dict(fitted.score(table).dtypes)["prediction"] == "smallint"
 
 
+def test_equal_samples_count_each_time(spark):
+    rows = clusters("abc") + clusters("cab", count=6) * 40
+    table = frame(spark, SCHEMA, *rows)
+    best = ExactFit([row[1:3] for row in rows], [row[3] for row in rows])
+    task, condensed = TASK.condense(table)
+    fitted = Classifier.fit(condensed, task)
+    assert (condensed.count(), fitted.train_rows) == (306, 540)
+    assert fitted.objective(table) == pytest.approx(best.minimum, rel=1e-4)
+    expected = overall_scores(fitted.assess(table))
+    assert overall_scores(fitted.assess(condensed, task.copies)) == pytest.approx(expected)
+
+
 def test_only_rows_with_finite_features_are_scored(spark, model):
     scored = model.score(frame(spark, SCHEMA, *UNUSABLE[:3], (1, 1e6, 500.0, None)))
     assert model.train_rows == 300
@@ -81,7 +93,8 @@ def test_one_class_is_always_predicted_and_an_unseen_one_has_a_bounded_loss(samp
 
 
 def test_class_metrics_on_a_known_confusion(spark):
-    assessed = frame(spark, "label int, prediction int", (0, 0), (0, 0), (0, 1), (3, 0))
+    schema = "label int, prediction int, copies int"
+    assessed = frame(spark, schema, (0, 0, 2), (0, 1, 1), (3, 0, 1))
     assert_rows(
         class_metrics(assessed, [0, 1, 2]),
         (0, 3, 3, 2, 2 / 3, 2 / 3, 2 / 3, 0.5, 0.75),
