@@ -3,8 +3,8 @@
 from pyspark import cloudpickle
 
 from smeltery.functions import cells
-from smeltery.sources import excel, xlsx
+from smeltery.sources import excel, file_access, sheet_pages, xlsx
 
 # The only modules that run inside tasks travel with them, so executors need not have this package.
-for _module in (cells, excel, xlsx):
+for _module in (cells, excel, file_access, sheet_pages, xlsx):
     cloudpickle.register_pickle_by_value(_module)

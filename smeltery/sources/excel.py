@@ -16,9 +16,7 @@ An unreadable file is logged and skipped. A schema may add the columns `_file_pa
 """
 
 import logging
-import posixpath
 from collections.abc import Iterator, Mapping
-from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -28,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from smeltery.functions.cells import cell_reader
+from smeltery.sources.file_access import open_storage, read_bytes
 from smeltery.sources.xlsx import Sheet, read_first_sheet
 
 FILE_PATH, SHEET_ROW, ERROR = "_file_path", "_sheet_row", "_error"
@@ -49,7 +48,7 @@ class ExcelFormat(DataSource):
     def schema(self) -> StructType:
         storage, files = _list_workbooks(self.options)
         for file in files:
-            if headers := _read_sheet(storage, file.path).headers:
+            if headers := read_first_sheet(read_bytes(storage, file.path)).headers:
                 leftmost = sorted(_leftmost_columns(headers).values())
                 return StructType([StructField(headers[at], StringType()) for at in leftmost])
         raise ValueError(f"no readable workbook with headers at {self.options['path']}")
@@ -83,7 +82,7 @@ class _WorkbookReader(DataSourceReader):
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         storage, _ = open_storage(self._options["path"])
         for path in partition.value:
-            sheet = _read_sheet(storage, path)
+            sheet = read_first_sheet(read_bytes(storage, path))
             if sheet.error:
                 logging.getLogger(__name__).warning("unreadable workbook %s: %s", path, sheet.error)
             if sheet.rows:
@@ -108,13 +107,6 @@ def binds_by_position(bind: str) -> bool:
     return bind == "position"
 
 
-def open_storage(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of a path as Spark spells it, and the path within that system."""
-    if urlsplit(path).scheme:
-        return fs.FileSystem.from_uri(quote(path, safe=":/@"))
-    return fs.LocalFileSystem(), posixpath.abspath(path)
-
-
 def _list_workbooks(options: Mapping[str, str]) -> tuple[fs.FileSystem, list[fs.FileInfo]]:
     if not options.get("path"):
         raise ValueError("the format excel needs the option path")
@@ -134,12 +126,5 @@ def _list_workbooks(options: Mapping[str, str]) -> tuple[fs.FileSystem, list[fs.
     return storage, sorted(files, key=lambda file: file.path)
 
 
-def _read_sheet(storage: fs.FileSystem, path: str) -> Sheet:
-    """A storage failure is not caught here: it fails the task, which Spark then tries again."""
-    with storage.open_input_file(path) as file:
-        content = file.read()
-    return read_first_sheet(content)
-
-
 def _leftmost_columns(headers: Mapping[int, str]) -> dict[str, int]:
     return {name.lower(): at for at, name in sorted(headers.items(), reverse=True)}

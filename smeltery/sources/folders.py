@@ -1,29 +1,65 @@
-"""Whole files from a folder tree."""
+"""Whole files from a folder tree of very many small ones.
+
+Spark's own file sources keep the entire listing in one process, and do not see empty files or
+names that start with `_` or `.`. Here the listing is a DataFrame that tasks build and then read.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.errors import SourceError
 from smeltery.functions.text import utf8_text
-from smeltery.sources.files import FileSource
-from smeltery.storage import StoragePath
+from smeltery.operators.expectations import Tally
+from smeltery.operators.reports import report
+from smeltery.sources.file_access import read_contents, walk_folders
+from smeltery.storage import StoragePath, materialize
 
-# Spark reckons 4 MB for opening a file, and so would start a task for every 32 tiny ones.
-_PARTITIONS_PER_TASK = 16
+_BYTES_PER_TASK = 128 * 2**20
+# Opening a file takes about as long as reading this much of it.
+_OPEN_COST_BYTES = 32 * 2**10
 
 
-def read_folder_tree(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
-    """`relative_path`, `size_bytes` and `source_text` of the matching files at any depth.
+def list_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
+    """`relative_path` and `size_bytes` of the files at any depth whose name matches the pattern.
+
+    In each pass, tasks walk a little way down from the folders that are still open. What they do
+    not reach is spread over the cluster for the next pass.
+    """
+    folder = StoragePath(spark, root)
+    if not folder.exists():
+        raise SourceError(f"there is no folder {root}")
+    walk = partial(walk_folders, str(folder), name_pattern)
+    is_folder, cores = F.col("size_bytes").isNull(), spark.sparkContext.defaultParallelism
+    open_folders, files = report(spark, [("",)], "relative_path string"), []
+    while True:
+        walked = open_folders.mapInArrow(walk, "relative_path string, size_bytes bigint")
+        tally = Tally(walked, {"open": is_folder})
+        entries = materialize(tally.rows, "listing")
+        files.append(entries.where(~is_folder))
+        if not (still_open := tally.counts[0].passed_rows):
+            return reduce(DataFrame.unionByName, files)
+        open_folders = entries.where(is_folder).repartition(min(still_open, cores), "relative_path")
 
-    Folders are listed in parallel, other files are never opened, and small files are packed into
-    tasks. As in all of Spark, empty files and names that start with `_` or `.` are not seen.
+
+def read_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
+    """`relative_path` and binary `content` of the matching files. Others are never opened.
+
+    Files are spread over tasks by their path, however unevenly the folders are filled.
     """
-    folder = str(StoragePath(spark, root)).rstrip("/")
-    options = {"recursiveFileLookup": True, "pathGlobFilter": name_pattern}
-    files = FileSource(folder, "binaryFile", options).read(spark)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(4 * cores, files.rdd.getNumPartitions() // _PARTITIONS_PER_TASK)
-    return files.coalesce(tasks).select(
-        F.substr("path", F.lit(len(folder) + 2)).alias("relative_path"),
-        F.col("length").alias("size_bytes"),
+    files = list_files(spark, root, name_pattern)
+    work = files.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
+    read = partial(read_contents, str(StoragePath(spark, root)))
+    paths = files.select("relative_path").repartition(tasks, "relative_path")
+    return paths.mapInArrow(read, "relative_path string, content binary")
+
+
+def read_folder_tree(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
+    """`relative_path`, `size_bytes` and the whole `source_text` of the matching files."""
+    return read_files(spark, root, name_pattern).select(
+        "relative_path",
+        F.octet_length("content").cast("bigint").alias("size_bytes"),
         utf8_text(F.col("content")).alias("source_text"),
     )

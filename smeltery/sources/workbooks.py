@@ -6,11 +6,11 @@ expressions over those texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -22,15 +22,7 @@ from smeltery.functions.schemas import parse_schema
 from smeltery.operators.reports import record
 from smeltery.sources.excel import binds_by_position
 from smeltery.sources.files import FileSource, TableSource
-from smeltery.sources.xlsx import read_first_sheet
-
-# A sheet travels in pages of at most this many rows, so that no Spark row grows with its file.
-_PAGE_ROWS = 2_000
-_PAGE_SCHEMA = """
-    is_first boolean, error string, data_rows bigint,
-    headers array<struct<sheet_column: int, name: string>>,
-    rows array<struct<sheet_row: int, cells: map<int, string>>>
-"""
+from smeltery.sources.sheet_pages import PAGE_SCHEMA, decode_files
 
 
 @dataclass(frozen=True)
@@ -42,33 +34,13 @@ class Workbooks:
     @classmethod
     def decode(cls, files: DataFrame, content: str = "content") -> Workbooks:
         """Decode the `content` of each row; its other columns identify the file."""
-        page_schema = StructType.fromDDL(_PAGE_SCHEMA)
-        page_type = to_arrow_type(page_schema)
-
-        def to_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                owners, pages, held_rows = [], [], 0
-                for index, file in enumerate(batch[content]):
-                    headers, rows, error = read_first_sheet(file.as_py())
-                    for start in range(0, len(rows) or 1, _PAGE_ROWS):
-                        part = rows[start : start + _PAGE_ROWS]
-                        pages.append((start == 0, error, len(rows), list(headers.items()), part))
-                        owners.append(index)
-                    held_rows += len(rows)
-                    if held_rows >= _PAGE_ROWS or index == len(batch) - 1:
-                        identities = batch.drop_columns(content).take(owners)
-                        yield pa.record_batch(
-                            [*identities.columns, pa.array(pages, page_type)],
-                            [*identities.column_names, "_page"],
-                        )
-                        owners, pages, held_rows = [], [], 0
-
         # Decoding costs far more than moving the bytes, so a few input files are spread out first.
         cores = files.sparkSession.sparkContext.defaultParallelism
         if len(files.inputFiles()) < cores:
             files = files.repartition(max(cores, files.rdd.getNumPartitions()))
-        schema = StructType(list(files.drop(content).schema)).add("_page", page_schema)
-        return cls(files.mapInArrow(to_pages, schema))
+        page = StructType.fromDDL(PAGE_SCHEMA)
+        schema = StructType(list(files.drop(content).schema)).add("_page", page)
+        return cls(files.mapInArrow(partial(decode_files, content, to_arrow_type(page)), schema))
 
     def rows(self, declared: str | StructType, bind: str = "name") -> DataFrame:
         """`sheet_row` and the declared columns of every data row; empty and unfit cells are null.

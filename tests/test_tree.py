@@ -3,6 +3,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.errors import SourceError
 from smeltery.operators.tree import (
     folder_totals,
     list_objects,
@@ -97,3 +98,16 @@ def test_a_folder_tree_is_read_whole_at_any_depth(spark, tmp_path):
         (root / name).write_bytes(content)
     found = read_folder_tree(spark, f"{root}/", "*.nb")
     assert_rows(found, ("a.nb", 5, "x\r\ny\n"), ("k=v/b c/%20+é.nb", 1, "\ufffd"))
+
+
+def test_a_tree_too_large_for_one_walk_is_listed_whole(spark, tmp_path):
+    sizes = {f"{n % 40}/_in={n % 3}/.{n} %é.nb": n % 2 for n in range(3_000)}
+    for path, size in sizes.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(b"x" * size)
+    (tmp_path / "empty.nb").mkdir()
+    expected = [(path, size, "x" * size) for path, size in sizes.items()]
+    assert_rows(read_folder_tree(spark, str(tmp_path), "*.nb"), *expected)
+    assert_rows(read_folder_tree(spark, str(tmp_path / "empty.nb")))
+    with pytest.raises(SourceError):
+        read_folder_tree(spark, str(tmp_path / "absent"))
