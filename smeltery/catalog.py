@@ -44,7 +44,9 @@ class Namespace:
 
     @cached_property
     def location(self) -> StoragePath:
-        return StoragePath(self.spark, self.spark.catalog.getDatabase(str(self)).locationUri)
+        if not (uri := self.spark.catalog.getDatabase(str(self)).locationUri):
+            raise WriteRefused(f"{self} has no folder in which to keep progress and logs")
+        return StoragePath(self.spark, uri)
 
     def qualify(self, table: str) -> str:
         return f"{self}.{quote(table)}"
@@ -80,10 +82,12 @@ class Namespace:
         mode, exists = mode.lower(), self.has(table)
         if mode not in SAVE_MODES:
             raise WriteRefused(f"unknown save mode {mode!r}; use one of {', '.join(SAVE_MODES)}")
-        writer = rows.write.mode(mode)
-        if (mode == "overwrite" or not exists) and (folder := self._left_folder(table, exists)):
-            writer = writer.mode("overwrite").option("path", str(folder))
+        # Only Spark's own catalog ties a new table to one fixed folder.
+        needs_folder = self.catalog == "spark_catalog" and (mode == "overwrite" or not exists)
         try:
+            writer = rows.write.mode(mode)
+            if needs_folder and (folder := self._left_folder(table, exists)):
+                writer = writer.mode("overwrite").option("path", str(folder))
             writer.saveAsTable(self.qualify(table), format, partitionBy=list(partition_by) or None)
         except AnalysisException as error:
             raise WriteRefused(f"cannot write {table}: {error.getMessage()}") from error
@@ -102,7 +106,10 @@ class Namespace:
             return folder if is_left else None
         names = folder.names()
         if not all(name.startswith(_STAGING_FOLDERS) for name in names):
-            raise WriteRefused(f"cannot create {table}: {folder} holds data unknown to the catalog")
+            raise WriteRefused(
+                f"cannot create {table}: {folder} holds data unknown to the catalog, as happens "
+                "when the catalog does not outlive its session"
+            )
         return folder if names else None
 
     def _details(self, table: str) -> dict[str, str]:

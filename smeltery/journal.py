@@ -1,6 +1,7 @@
 """Append-only bookkeeping: run logs, model versions, load outcomes and per-batch counts."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -33,8 +34,15 @@ class Journal:
         ]
 
     def last_number(self) -> int:
-        """The greatest name in a journal of numbered entries; 0 if there is none."""
-        return max(map(int, self.names()), default=0)
+        """The last number that `add_next` gave out; 0 if there is none.
+
+        Numbers have no gaps, so a few probes find it without listing a stream's whole history.
+        """
+        beyond = 1
+        while self._file(beyond).exists():
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(numbers, True, beyond // 2, key=lambda n: not self._file(n).exists())
 
     def get(self, name: str | int) -> list[Record]:
         """The records of one entry; none if there is no such entry."""

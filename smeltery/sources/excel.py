@@ -9,7 +9,8 @@ Options:
     path               A workbook, or a folder that is searched to any depth for .xlsx files.
     bind               `name` (default) fills each column from the leftmost sheet column whose
                        cleaned header matches in any case; `position` from columns A, B, C, ...
-    maxPartitionBytes  How much one task reads; a workbook is never split.
+    maxPartitionBytes  How much one task reads at most; a workbook is never split.
+    minPartitions      Over about how many tasks even a small folder is spread.
 
 An unreadable file is logged and skipped. A schema may add the columns `_file_path string`,
 `_sheet_row int` and `_error string`; with the last, an unreadable file gives one row that says why.
@@ -32,8 +33,9 @@ from smeltery.sources.xlsx import Sheet, read_first_sheet
 FILE_PATH, SHEET_ROW, ERROR = "_file_path", "_sheet_row", "_error"
 
 # Workbooks are compressed and decoded in Python, so a task takes far less than for Parquet.
-_PARTITION_BYTES = 4 * 2**20
-_OPEN_COST_BYTES = 64 * 2**10
+_PARTITION_BYTES = 32 * 2**20
+_OPEN_COST_BYTES = 4 * 2**10
+_PARTITIONS = 8
 
 
 class ExcelFormat(DataSource):
@@ -69,9 +71,14 @@ class _WorkbookReader(DataSourceReader):
         }
 
     def partitions(self) -> list[InputPartition]:
-        limit = int(self._options.get("maxPartitionBytes", _PARTITION_BYTES))
+        _, files = _list_workbooks(self._options)
+        total = sum(file.size + _OPEN_COST_BYTES for file in files)
+        limit = min(
+            int(self._options.get("maxPartitionBytes", _PARTITION_BYTES)),
+            total / int(self._options.get("minPartitions", _PARTITIONS)),
+        )
         groups, size = [], limit
-        for file in _list_workbooks(self._options)[1]:
+        for file in files:
             if size >= limit:
                 groups.append([])
                 size = 0

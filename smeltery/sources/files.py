@@ -36,9 +36,11 @@ class FileSource:
         return self.format.lower() in ("parquet", "orc")
 
     def read(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.format(self.format)
         if self.format == ExcelFormat.name():
             ExcelFormat.register(spark)
-        reader = spark.read.format(self.format).options(**self.options)
+            reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+        reader = reader.options(**self.options)
         if self.schema:
             reader = reader.schema(self._column_types())
         try:

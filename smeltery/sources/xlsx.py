@@ -8,6 +8,7 @@ import math
 import posixpath
 import re
 import zlib
+from collections.abc import Iterator
 from datetime import date, timedelta
 from functools import cache, reduce
 from typing import NamedTuple
@@ -15,6 +16,7 @@ from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import BadZipFile, ZipFile
 
+_CHUNK_BYTES = 2**15
 # The built-in number formats of Office Open XML that show a date, East Asian ones included.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
 # Parts of a format code that are not placeholders: quoted, escaped and bracketed text.
@@ -49,7 +51,7 @@ def read_first_sheet(content: bytes | None) -> Sheet:
     """The cleaned headers of row 1 and the numbered data rows, or only why there are none."""
     try:
         with ZipFile(io.BytesIO(content)) as archive:
-            rows = _read_rows(archive)
+            rows = _Book(archive).rows()
     except _DAMAGE as error:
         return Sheet({}, [], f"{type(error).__name__}: {error}")
     header_row = sorted(rows.pop(1, {}).items())
@@ -57,52 +59,71 @@ def read_first_sheet(content: bytes | None) -> Sheet:
     return Sheet(headers, list(rows.items()))
 
 
-def _read_rows(archive: ZipFile) -> dict[int, dict[int, str]]:
-    book_part = _links(archive, "")["officeDocument"]
-    book, parts = ElementTree.fromstring(archive.read(book_part)), _links(archive, book_part)
-    space = book.tag.removesuffix("workbook")
-    first_tab = book.findall(f"{space}sheets/*")[0]
-    link = {name.rpartition("}")[2]: value for name, value in first_tab.items()}["id"]
-    from_1904 = any(entry.get("date1904") in ("1", "true") for entry in book)
-
-    shared, date_styles = [], set()
-    if "sharedStrings" in parts:
-        strings = ElementTree.fromstring(archive.read(parts["sharedStrings"]))
-        shared = [_joined_runs(entry, space) for entry in strings.findall(f"{space}si")]
-    if "styles" in parts:
-        date_styles = _date_styles(ElementTree.fromstring(archive.read(parts["styles"])), space)
-    row_tag, cell_tag, value_tag = f"{space}row", f"{space}c", f"{space}v"
-
-    def cell_text(cell: Element) -> str | None:
-        kind, value = cell.get("t", "n"), cell.findtext(value_tag)
+class _Book:
+    """An open workbook, with the shared parts that give its cells their meaning."""
+
+    def __init__(self, archive: ZipFile):
+        book_part = _links(archive, "")["officeDocument"]
+        book, parts = ElementTree.fromstring(archive.read(book_part)), _links(archive, book_part)
+        self._archive = archive
+        self._space = space = book.tag.removesuffix("workbook")
+        self._value_tag = f"{space}v"
+        first_tab = book.findall(f"{space}sheets/*")[0]
+        link = {name.rpartition("}")[2]: value for name, value in first_tab.items()}["id"]
+        self._sheet_part = parts[link]
+        self._from_1904 = any(entry.get("date1904") in ("1", "true") for entry in book)
+        self._shared, self._date_styles = [], set()
+        if "sharedStrings" in parts:
+            strings = ElementTree.fromstring(archive.read(parts["sharedStrings"]))
+            self._shared = [_joined_runs(entry, space) for entry in strings.findall(f"{space}si")]
+        if "styles" in parts:
+            styles = ElementTree.fromstring(archive.read(parts["styles"]))
+            self._date_styles = _date_styles(styles, space)
+
+    def rows(self) -> dict[int, dict[int, str]]:
+        """The texts of the first sheet by row and column number."""
+        rows, number, column_number = {}, 0, cache(_column_number)
+        for row in self._row_elements():
+            number, at, cells = int(row.get("r", number + 1)), 0, {}
+            if not 0 < number < 2**31:
+                raise ValueError(f"no sheet has a row {number}")
+            for cell in row.findall(f"{self._space}c"):
+                place = cell.get("r")
+                at = column_number(place.rstrip("0123456789")) if place else at + 1
+                if text := self._cell_text(cell):
+                    cells[at] = text
+            if cells:
+                rows[number] = cells
+        return rows
+
+    def _row_elements(self) -> Iterator[Element]:
+        """Rows are let go as they are completed, so a large sheet's XML is never held whole."""
+        builder = ElementTree.TreeBuilder()
+        so_far, parser = builder.start("part", {}), ElementTree.XMLParser(target=builder)
+        with self._archive.open(self._sheet_part) as part:
+            while chunk := part.read(_CHUNK_BYTES):
+                for rows in so_far.findall(f"*/{self._space}sheetData"):
+                    yield from rows[:-1]
+                    del rows[:-1]
+                parser.feed(chunk)
+        parser.close()
+        yield from so_far.findall(f"*/{self._space}sheetData/*")
+
+    def _cell_text(self, cell: Element) -> str | None:
+        kind, value = cell.get("t", "n"), cell.findtext(self._value_tag)
         if kind == "inlineStr":
-            return "".join([_joined_runs(entry, space) for entry in cell.findall(f"{space}is")])
+            inline = cell.find(f"{self._space}is")
+            return None if inline is None else _joined_runs(inline, self._space)
         if not value or kind == "e":
             return None
         if kind == "s":
-            return shared[int(value)]
+            return self._shared[int(value)]
         if kind == "b":
             return "TRUE" if value in ("1", "true") else "FALSE"
-        if kind == "n" and cell.get("s", "0") in date_styles:
-            return _serial_date(value, from_1904)
+        if kind == "n" and cell.get("s", "0") in self._date_styles:
+            return _serial_date(value, self._from_1904)
         return value.partition("T")[0] if kind == "d" else value
 
-    rows, number, column_number = {}, 0, cache(_column_number)
-    for _, row in ElementTree.iterparse(archive.open(parts[link])):
-        if row.tag == row_tag:
-            number, at, cells = int(row.get("r", number + 1)), 0, {}
-            for cell in row.findall(cell_tag):
-                place = cell.get("r")
-                at = column_number(place.rstrip("0123456789")) if place else at + 1
-                if text := cell_text(cell):
-                    cells[at] = text
-            if not 0 < number < 2**31:
-                raise ValueError(f"no sheet has a row {number}")
-            if cells:
-                rows[number] = cells
-            row.clear()
-    return rows
-
 
 def _links(archive: ZipFile, part: str) -> dict[str, str]:
     """The parts that one part links to, both by link id and by kind."""
@@ -116,7 +137,10 @@ def _links(archive: ZipFile, part: str) -> dict[str, str]:
 
 
 def _joined_runs(text: Element, space: str) -> str:
-    return "".join([run.findtext(f"{space}t", "") for run in (text, *text.findall(f"{space}r"))])
+    joined = text.findtext(f"{space}t", "")
+    for run in text.findall(f"{space}r"):
+        joined += run.findtext(f"{space}t", "")
+    return joined
 
 
 def _date_styles(styles: Element, space: str) -> set[str]:

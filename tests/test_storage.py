@@ -32,7 +32,7 @@ def test_writers_at_once_get_different_numbers(home):
     journal = Journal(home.location / "journal", "number int")
     with ThreadPoolExecutor(8) as pool:
         numbers = pool.map(journal.add_next, [lambda number: [{"number": number}]] * 24)
-    assert sorted(numbers) == list(range(1, 25))
+    assert sorted(numbers) == list(range(1, 25)) and journal.last_number() == 24
     assert_rows(journal.read(), *[(number,) for number in range(1, 25)])
 
 

@@ -63,6 +63,12 @@ def test_dates_are_told_by_their_format(number_format, serial, date1904, text):
     assert texts(cell, formats=[number_format], date1904=date1904) == {1: text}
 
 
+def test_a_long_sheet_loses_no_row_between_the_pieces_it_is_read_in():
+    sheet = read_first_sheet(workbook(["n", "text"], *[[n, "é" * (n % 90)] for n in range(3_000)]))
+    found = [(number, cells[1], cells.get(2, "")) for number, cells in sheet.rows]
+    assert found == [(n + 2, str(n), "é" * (n % 90)) for n in range(3_000)]
+
+
 def test_a_damaged_file_gives_a_reason_and_no_rows():
     good_row = '<row r="2"><c><v>1</v></c></row>'
     for content in [
