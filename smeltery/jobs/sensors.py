@@ -1,6 +1,7 @@
 """Sensor messages: ingesting their topic, and checking what arrives on it."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from smeltery.catalog import Namespace
 from smeltery.jobs.inputs import raw_path
 from smeltery.jobs.weather import WEATHER
 from smeltery.operators.conform import conform
-from smeltery.operators.gaps import offset_gaps
+from smeltery.operators.gaps import offset_gaps, offset_ranges
 from smeltery.operators.payloads import Payload
 from smeltery.sources.messages import MESSAGE_KEY, MessageFiles, MessageSource
 from smeltery.streaming.bronze import ENQUEUE_DAY, Ingestion, bronze_table, unparsed
@@ -45,6 +46,27 @@ def sensor_ingestion(
     return Ingestion(source, parse, bronze_table(home, "sensor_bronze", "Sensor messages"))
 
 
+def catch_up(home: Namespace, source: MessageSource) -> DataFrame:
+    """Run a consumer that archives the topic, and tell which offsets it has got so far."""
+    archive = sensor_ingestion(home, source, unparsed).run()
+    return offset_ranges(archive).select(F.lit(source.start).alias("start_position"), "*")
+
+
+def repair_days(ingestion: Ingestion, first_day: date, last_day: date, field: str) -> DataFrame:
+    """Parse some days again, and show for every day how well a number field is now filled."""
+    ingestion.backfill(first_day, last_day)
+    value = F.col("parsed_records")[field]
+    return (
+        ingestion.table.read()
+        .groupBy(ENQUEUE_DAY)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count(value).alias(f"{field}_rows"),
+            F.sum(value).alias(f"{field}_sum"),
+        )
+    )
+
+
 def sensor_stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every sensor message, and return the bronze table with its record flattened."""
     return (

@@ -1,10 +1,14 @@
 """Taxi trips: landing, filtering, conforming and checking a table."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.catalog import Namespace, check_row_count, preview_table
+from smeltery.errors import WriteRefused
 from smeltery.jobs.inputs import raw_path, read_raw, run_bundled_spec
 from smeltery.operators.conform import conform
+from smeltery.operators.reports import report
 from smeltery.plans.spec_files import read_schema_file
 
 REPORTING_SCHEMA = """
@@ -41,5 +45,22 @@ def trips_row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_row_count(spark, _trips_table(spark, data_dir), more_than=5)
 
 
+def write_in_turn(home: Namespace, writes: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """Write each set of rows to the table `trips` in its save mode, going on past refusals.
+
+    Tells whether each was `written`, `skipped` or `refused`, and how many rows the table then held.
+    """
+    lines = []
+    for number, (mode, rows) in enumerate(writes, start=1):
+        try:
+            outcome = "written" if home.save(rows, "trips", mode) else "skipped"
+        except WriteRefused:
+            outcome = "refused"
+        size = home.read("trips").count() if home.has("trips") else None
+        lines.append((number, mode, outcome, size))
+    columns = "write_number int, save_mode string, outcome string, row_count bigint"
+    return report(home.spark, lines, columns)
+
+
 def _trips_table(spark: SparkSession, data_dir: str) -> str:
     return Namespace.fresh(spark, "taxi").register_files("trips", raw_path(data_dir, "taxi_trips"))

@@ -1,5 +1,6 @@
 """Weather reports: the bronze table of their topic, and what is read from it."""
 
+import warnings
 from datetime import date
 
 import yaml
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.catalog import Namespace
+from smeltery.errors import LoadWarning, WriteRefused
 from smeltery.jobs.inputs import CONFIG_PATH, bundled_specs, raw_path
 from smeltery.operators.payloads import Payload
 from smeltery.plans.runner import run_named_spec
@@ -67,6 +69,24 @@ def expectation_report(ingestion: Ingestion) -> DataFrame:
     return ingestion.expectation_totals().withColumn("rows_written", rows_written)
 
 
+def rebuild_if_allowed(ingestion: Ingestion) -> DataFrame:
+    """Ask for a full refresh, and catch up whether or not the table allows it.
+
+    Returns the `table_name`, each enqueue day with its `row_count`, and `was_reset`.
+    """
+    try:
+        ingestion.full_refresh()
+        was_reset = True
+    except WriteRefused as refusal:
+        warnings.warn(str(refusal), LoadWarning, stacklevel=2)
+        was_reset = False
+    return (
+        ingestion.run()
+        .groupBy(F.lit(ingestion.table.name).alias("table_name"), ENQUEUE_DAY)
+        .agg(F.count("*").alias("row_count"), F.lit(was_reset).alias("was_reset"))
+    )
+
+
 def _ingested(spark: SparkSession, data_dir: str) -> Ingestion:
     home = Namespace.fresh(spark, "weather")
     ingestion = weather_ingestion(home, raw_path(data_dir, "weather_messages"))

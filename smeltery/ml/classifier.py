@@ -22,19 +22,21 @@ _MAX_CLASSES = 1_000
 class FitSettings:
     """Minimise the summed log loss plus the squared weights divided by 2 * `inverse_penalty`.
 
-    Features are not scaled and intercepts are not penalised. L-BFGS draws no random numbers;
-    `random_state` is only recorded with a run.
+    Features are not scaled and intercepts are not penalised. L-BFGS stops once the gradient is
+    within `tolerance` of zero. It draws no random numbers; `random_state` is only recorded.
     """
 
     inverse_penalty: float = 1.0
     max_iter: int = 100
+    tolerance: float = 1e-4
     random_state: int = 8888
 
     def parameters(self) -> dict[str, object]:
-        """The settings as they are logged. The penalty is named only if it is not the default."""
+        """The settings as they are logged; penalty and tolerance only if they were changed."""
         logged = {"solver": "lbfgs", "max_iter": self.max_iter, "random_state": self.random_state}
-        if self.inverse_penalty != FitSettings.inverse_penalty:
-            logged["inverse_penalty"] = self.inverse_penalty
+        for name in ("inverse_penalty", "tolerance"):
+            if getattr(self, name) != getattr(FitSettings, name):
+                logged[name] = getattr(self, name)
         return logged
 
 
@@ -74,6 +76,7 @@ class Classifier:
                 standardization=False,
                 regParam=1 / (settings.inverse_penalty * size),
                 maxIter=settings.max_iter,
+                tol=settings.tolerance,
                 weightCol="weight",
             ).fit(instances)
             intercepts = model.interceptVector.toArray().tolist()

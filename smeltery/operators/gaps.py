@@ -1,4 +1,4 @@
-"""Find the offsets that are missing from the partitions of a topic."""
+"""Which offsets of a topic's partitions a consumer has got, and which are missing."""
 
 from functools import reduce
 
@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 _BLOCK_BITS = (16, 40, None)
 
 
+def offset_ranges(messages: DataFrame) -> DataFrame:
+    """One row per `msg_partition`: its number of `messages`, `first_offset` and `last_offset`."""
+    return messages.groupBy("msg_partition").agg(
+        F.count("*").alias("messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """One row per run of absent offsets between two messages of a partition.
 

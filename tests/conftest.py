@@ -25,6 +25,10 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
+            # Tests run thousands of tiny plans, on which the JVM's slow compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "3g",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Far from UTC and off the full hour, to show that no result depends on it.
             "spark.sql.session.timeZone": "Australia/Eucla",
         }

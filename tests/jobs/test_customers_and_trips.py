@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from smeltery.jobs import customers, customers_sql, trips, trips_sql
-from tests.support import assert_matches_sql, bag, frame, sql_bag
+from tests.support import assert_matches_sql, assert_rows, bag, frame, sql_bag
 
 
 @pytest.mark.parametrize(
@@ -44,6 +44,17 @@ def test_trips_can_follow_a_schema_file(spark, data_dir, tmp_path):
     assert conformed.dtypes == [("PICKUP_ZIP", "bigint")]
 
 
+def test_a_refused_write_does_not_stop_the_later_ones(home):
+    writes = [(mode, home.spark.range(2)) for mode in ("replace", "append", "ignore", "error")]
+    assert_rows(
+        trips.write_in_turn(home, writes).select("outcome", "row_count"),
+        ("refused", None),
+        ("written", 2),
+        ("skipped", 2),
+        ("refused", 2),
+    )
+
+
 def test_preview_shows_five_rows_of_the_table(spark, data_dir, duck):
     shown = bag(trips.trips_table_preview(spark, data_dir))
     assert shown.total() == 5 and shown <= sql_bag(duck, "FROM taxi_trips")
