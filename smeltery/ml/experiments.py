@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -47,5 +46,5 @@ class Experiment:
 
     @property
     def _runs(self) -> Journal:
-        folder = self.namespace.location / "experiment-runs" / f"of-{quote(self.name, safe='')}"
+        folder = (self.namespace.location / "experiment-runs").named_for(self.name)
         return Journal(folder, _LOG_SCHEMA)

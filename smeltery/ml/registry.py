@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,7 +120,7 @@ class RegisteredModel:
 
     @property
     def _versions(self) -> Journal:
-        folder = self.namespace.location / "model-versions" / f"of-{quote(self.name, safe='')}"
+        folder = (self.namespace.location / "model-versions").named_for(self.name)
         return Journal(folder, _VERSION_SCHEMA)
 
 

@@ -27,13 +27,14 @@ def run_folder(specs: SpecFolder, catalog: str, schema: str, run_id: str) -> Dat
 
     The status is `loaded`, `skipped` (by mode `ignore`), `invalid` (the spec is at fault) or
     `failed` (its data or target is). Each outcome is stored as soon as it is known. Called again
-    with the same `run_id`, the run leaves finished specs alone and tries the others again.
+    with the same `run_id`, the run leaves finished specs alone and tries the others again. A spec
+    that was stopped between its write and its outcome runs again, which only `append` notices.
     """
     names = specs.names()
     if not names:
         raise SpecError(f"there is no spec in {specs.path}")
     location = Namespace(specs.spark, catalog, schema).location
-    outcomes = Journal(location / "spec-runs" / run_id, _OUTCOME_SCHEMA)
+    outcomes = Journal((location / "spec-runs").named_for(run_id), _OUTCOME_SCHEMA)
     earlier = [outcome for entry in outcomes.names() for outcome in outcomes.get(entry)]
     finished = {outcome["spec_name"] for outcome in earlier if outcome["status"] in FINISHED}
     for name in names:

@@ -4,6 +4,7 @@ import logging
 import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -17,7 +18,9 @@ from smeltery.operators.expectations import ExpectationCount, Tally
 from smeltery.plans.spec import FolderTarget, Spec, TableTarget
 from smeltery.plans.spec_files import SpecFolder
 from smeltery.plans.steps import KeepLatest, Step
-from smeltery.storage import materialize
+from smeltery.sources.files import FileSource
+from smeltery.sources.workbooks import UploadSource
+from smeltery.storage import StoragePath, materialize
 
 _log = logging.getLogger(__name__)
 
@@ -61,6 +64,8 @@ def run_spec(
     a pass over the few columns they need.
     """
     namespace, steps = Namespace(spark, catalog, schema), spec.all_steps
+    if _overwrites_its_source(spark, spec):
+        raise SpecError(f"overwriting {spec.target} would destroy files of the source")
     # Counts taken before a shuffle could double when a lost executor's work is redone.
     last_shuffle = max((n for n, step in enumerate(steps, 1) if not step.row_wise), default=0)
     stages, tallies = _stages(spark, spec, tally_from=last_shuffle if count_steps else None)
@@ -100,6 +105,16 @@ def apply_step(rows: DataFrame, step: Step, position: int) -> DataFrame:
         raise SpecError(f"step {position} ({step.name}): {error}") from error
 
 
+def _overwrites_its_source(spark: SparkSession, spec: Spec) -> bool:
+    """Spark refuses this for tables, but would empty a folder before reading it."""
+    source = spec.source.uploads if isinstance(spec.source, UploadSource) else spec.source
+    if not isinstance(source, FileSource) or not isinstance(spec.target, FolderTarget):
+        return False
+    folder = str(StoragePath(spark, spec.target.path)).split("/")
+    pattern = str(StoragePath(spark, source.path)).split("/")
+    return spec.target.mode.lower() == "overwrite" and all(map(fnmatchcase, folder, pattern))
+
+
 def _stages(
     spark: SparkSession, spec: Spec, tally_from: int | None
 ) -> tuple[list[DataFrame], dict[int, Tally]]:

@@ -13,6 +13,7 @@ from smeltery.catalog import read_table
 from smeltery.errors import SourceError
 from smeltery.functions.schemas import parse_schema, without_metadata
 from smeltery.sources.excel import ExcelFormat
+from smeltery.storage import StoragePath
 
 # Unless told otherwise, a stream of files takes this much into one batch for each core.
 _BATCH_BYTES_PER_CORE = 512 * 2**20
@@ -20,8 +21,9 @@ _BATCH_BYTES_PER_CORE = 512 * 2**20
 
 @dataclass(frozen=True)
 class FileSource:
-    """All files that match a path or pattern, in any format that Spark can read, or `excel`.
+    """All files that match a path or pattern, in any format that Spark can read.
 
+    The format `excel` takes one workbook or a folder, but no pattern.
     Without a `schema` (DDL text or a StructType) the columns are taken from the files.
     """
 
@@ -38,6 +40,9 @@ class FileSource:
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(self.format)
         if self.format == ExcelFormat.name():
+            # The format itself would look only when the job starts, too late to spare a target.
+            if not StoragePath(spark, self.path).has_entries():
+                raise SourceError(f"no workbook at {self.path}")
             ExcelFormat.register(spark)
             reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         reader = reader.options(**self.options)

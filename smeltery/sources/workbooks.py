@@ -34,10 +34,11 @@ class Workbooks:
     @classmethod
     def decode(cls, files: DataFrame, content: str = "content") -> Workbooks:
         """Decode the `content` of each row; its other columns identify the file."""
-        # Decoding costs far more than moving the bytes, so a few input files are spread out first.
+        # Decoding costs far more than moving the bytes, so an input that could not keep every core
+        # busy is evened out first.
         cores = files.sparkSession.sparkContext.defaultParallelism
-        if len(files.inputFiles()) < cores:
-            files = files.repartition(max(cores, files.rdd.getNumPartitions()))
+        if (partitions := files.rdd.getNumPartitions()) < 2 * cores:
+            files = files.repartition(max(cores, partitions))
         page = StructType.fromDDL(PAGE_SCHEMA)
         schema = StructType(list(files.drop(content).schema)).add("_page", page)
         return cls(files.mapInArrow(partial(decode_files, content, to_arrow_type(page)), schema))

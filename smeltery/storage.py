@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,10 @@ class StoragePath:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def named_for(self, text: str) -> StoragePath:
+        """The path in this folder that belongs to a text, whatever characters the text holds."""
+        return self / f"of-{quote(text, safe='')}"
+
     def unique_child(self, label: str) -> StoragePath:
         """A path in this folder that nothing has used before."""
         return self / f"{label}-{uuid.uuid4().hex}"

@@ -52,7 +52,7 @@ def test_load_reports_rows_and_expectations(run, raw, tmp_path):
 def test_load_all_fails_if_any_spec_does(run, raw, tmp_path):
     (tmp_path / "a.spec.yaml").write_text("name: [")
     (tmp_path / "b.spec.yaml").write_text(yaml.dump(SPEC))
-    status, printed = run("load-all", tmp_path, raw, "--run-id=1")
+    status, printed = run("load-all", tmp_path, raw, "--run-id=2025-03-01T02:00+00:00")
     assert status == 1 and printed.startswith("a: invalid\nb: loaded, 2 rows\n")
 
 

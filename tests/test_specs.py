@@ -181,6 +181,24 @@ def test_save_modes(load, tmp_path, in_catalog):
     assert write("overwrite") == (5, 5)
 
 
+@pytest.mark.parametrize("pattern", ["in/a", "in/a/*.parquet", "i*/*"])
+def test_a_folder_is_never_overwritten_by_its_own_files(spark, load, tmp_path, pattern):
+    spark.range(3).write.parquet(str(tmp_path / "in/a"))
+    source = FileSource(str(tmp_path / pattern))
+    for folder in ("in", "in/a"):
+        with pytest.raises(SpecError, match="would destroy"):
+            load(source=source, target=FolderTarget(f"file:{tmp_path}/{folder}", mode="overwrite"))
+    elsewhere = FolderTarget(str(tmp_path / "out"), mode="overwrite")
+    assert load(source=source, target=elsewhere).rows_written == 3
+
+
+def test_a_table_is_never_overwritten_by_its_own_rows(home, load):
+    load()
+    with pytest.raises(WriteRefused):
+        load(LARGE, source=TableSource(home.qualify("t")))
+    assert home.read("t").count() == 5
+
+
 def test_appending_other_columns_is_refused(home, load):
     load()
     with pytest.raises(WriteRefused):
