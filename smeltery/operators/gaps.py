@@ -1,7 +1,5 @@
 """Which offsets of a topic's partitions a consumer has got, and which are missing."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,33 +22,34 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
     Returns `msg_partition`, `first_missing`, `last_missing`, `missing_count` and `resumed_at`, the
     enqueue time of the message after the gap.
+
+    After each level of blocks, all that remains is the gaps found so far and one span per block.
     """
-    first, previous = F.col("first"), F.col("previous")
+    first, last, previous = F.col("first"), F.col("last"), F.col("previous")
     spans = messages.selectExpr(
-        "msg_partition", "msg_offset AS first", "msg_offset AS last", "msg_timestamp AS resumed_at"
+        "msg_partition",
+        "msg_offset AS first",
+        "msg_offset AS last",
+        "bigint(NULL) AS previous",
+        "msg_timestamp AS resumed_at",
     )
-    neighbours = []
+    # A gap has a `previous` of its own, and so passes through later windows alone.
+    in_order = Window.partitionBy("msg_partition", "block", previous).orderBy(first)
+    whole_block = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = {
+        "previous": F.coalesce(previous, F.lag(last).over(in_order)),
+        "last": F.max(last).over(whole_block),
+    }
     for bits in _BLOCK_BITS:
-        block = ["msg_partition", F.shiftright(first, bits)] if bits else ["msg_partition"]
-        in_order = Window.partitionBy(*block).orderBy(first)
-        neighbours.append(spans.withColumn("previous", F.lag("last").over(in_order)))
         spans = (
-            spans.groupBy(*block)
-            .agg(
-                F.min(first).alias("first"),
-                F.max("last").alias("last"),
-                F.min_by("resumed_at", first).alias("resumed_at"),
-            )
-            .select(spans.columns)
-        )
-    return (
-        reduce(DataFrame.unionByName, neighbours)
-        .where(F.try_subtract(first, F.lit(1)) > previous)
-        .select(
-            "msg_partition",
-            (previous + 1).alias("first_missing"),
-            (first - 1).alias("last_missing"),
-            (first - 1 - previous).alias("missing_count"),
-            "resumed_at",
+            spans.withColumn("block", F.shiftright(first, bits) if bits else F.lit(0))
+            .withColumns(compared)
+            .where(previous.isNull() | (F.try_subtract(first, F.lit(1)) > previous))
         )
+    return spans.where(previous.isNotNull()).select(
+        "msg_partition",
+        (previous + 1).alias("first_missing"),
+        (first - 1).alias("last_missing"),
+        (first - 1 - previous).alias("missing_count"),
+        "resumed_at",
     )

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.operators.dedupe import keep_latest, keep_one
+from smeltery.operators.gaps import offset_gaps
 from smeltery.operators.joins import join_dimension, unmatched_facts
 from smeltery.operators.limit import take_rows
 from smeltery.plans.runner import spec_rows
@@ -71,6 +72,14 @@ def test_a_filter_after_the_latest_row_step_reaches_only_the_wide_scan(spark, sk
     }
 
 
+def test_gaps_are_found_in_one_scan_and_never_gather_in_one_task(skewed):
+    columns = ["0 AS msg_partition", "id * 100 AS msg_offset", "time AS msg_timestamp"]
+    gaps = offset_gaps(skewed.selectExpr(*columns))
+    final_plan = executed_plan(gaps).partition("Initial Plan")[0]
+    assert (final_plan.count("FileScan"), final_plan.count("Exchange")) == (1, 3)
+    assert gaps.count() == ROWS - 1 and largest_task_share(gaps) < 0.1
+
+
 @pytest.mark.parametrize("count", [0, 1, ROWS // 16, 31_234, ROWS, ROWS + 1])
 def test_take_rows_is_exact_and_repeatable(skewed, count):
     taken = rows_of(take_rows(skewed, count).select("id"))
