@@ -45,7 +45,7 @@ class Payload:
         return replace(self, declared=narrowed, clock=self.clock if self.clock in names else None)
 
     def parse(self, messages: DataFrame) -> DataFrame:
-        """Add `parsed_records` and `body_kind` to messages. No body is an error.
+        """Add `parsed_records` and `body_kind` to messages, whatever their bodies hold.
 
         A body is `blank` (its record is null), `broken` unless it is one complete JSON object (all
         fields are null), `mistyped` if a field holds a value of another type (that field is null),
@@ -88,9 +88,12 @@ class Payload:
         It holds the members whose name is not declared or whose value has the wrong type.
         """
         text, kind, names = _body_text(), F.col("body_kind"), self.schema.names
-        has_undeclared = F.size(F.array_except(F.json_object_keys(text), F.lit(names))) > 0
-        loses_values = (kind == "mistyped") | ((kind == "sound") & has_undeclared)
         filled = F.array(*[F.when(F.col("parsed_records")[n].isNotNull(), n) for n in names])
+        # Every member has a colon, so counting them clears most bodies without a second reading.
+        colons = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":")))
+        undeclared = F.array_except(F.json_object_keys(text), F.lit(names))
+        has_undeclared = (colons > F.size(F.array_compact(filled))) & (F.size(undeclared) > 0)
+        loses_values = (kind == "mistyped") | ((kind == "sound") & has_undeclared)
 
         def is_lost(member: Column) -> Column:
             name = json_text.string_value(member["key"])
