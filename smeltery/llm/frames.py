@@ -11,6 +11,7 @@ from smeltery.storage import shared_folder
 
 # What tells rows apart, so that findings return to the right one even if a doc_id is repeated.
 ROW_KEY = ("doc_id", "text_key")
+_BITMAP_WORDS = 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -69,6 +70,19 @@ def join_on(
     return rows.join(other.withColumnsRenamed(names), equal, how).drop(*names.values())
 
 
+def look_up(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    """Join a few narrow rows to the many wide `rows` with their `doc_id`.
+
+    A bitmap of the hashed ids turns most other rows away before the join would shuffle them. Its
+    size is fixed, so it can be broadcast; with very many ids it merely lets more rows through.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64("doc_id"), 6), _BITMAP_WORDS)
+    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == bitmap["word"]) & (bitmap["bits"].bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "semi").join(wanted, "doc_id")
+
+
 def with_finding(docs: DataFrame, findings: DataFrame, finding: str) -> tuple[DataFrame, str]:
     """Add a column of `findings`, which has at most one row per `ROW_KEY`, to documents.
 

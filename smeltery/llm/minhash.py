@@ -64,10 +64,10 @@ class MinHash:
             )
 
     def shingle(self, batches: Batches) -> Batches:
-        """`doc_id` and its whole set of `shingles`."""
+        """The rows with their whole set of `shingles` in place of their `text`."""
         for batch in in_slices(batches):
             sets = list_column(*self._sets(batch["text"]))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": sets})
+            yield batch.drop_columns("text").append_column("shingles", sets)
 
     def roots(self, sets: Sequence[np.ndarray]) -> np.ndarray:
         """For each of some sets, the first one that it reaches over exactly verified links."""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.names import column, unused_name
 from smeltery.llm.arrays import Batches, batch_of, sorted_groups
 from smeltery.llm.components import connected_components
-from smeltery.llm.frames import join_on, settle, settle_and_count, text_key, texts_of
+from smeltery.llm.frames import join_on, look_up, settle, settle_and_count, text_key, texts_of
 from smeltery.llm.minhash import MinHash
 
 _LINKS = pa.schema({"doc_id": pa.int64(), "root": pa.int64()})
@@ -87,15 +87,11 @@ def _group(texts: DataFrame, minhash: MinHash, block: BlockSize) -> tuple[DataFr
 
     members = settle(_group_members(linkable), "members")
     members, crowded = settle_and_count(_deal(members, block), "blocks", "blocks > 1")
-    candidates = texts.join(members.select("doc_id"), "doc_id", "semi").distinct()
-    sets = settle(
-        candidates.mapInArrow(minhash.shingle, "doc_id bigint, shingles array<bigint>"), "sets"
-    )
     seats = members.select("hub", "tile", F.explode(F.array("doc_id", "centre")).alias("doc_id"))
-    components = connected_components(copies.union(_verify(seats.distinct(), sets, minhash)))
+    components = connected_components(copies.union(_verify(seats.distinct(), texts, minhash)))
     if crowded:
         undecided = _divided(_with_components(members.where("blocks > 1"), components), "hub")
-        components = _merge_across_blocks(components, undecided, sets, minhash, block)
+        components = _merge_across_blocks(components, undecided, texts, minhash, block)
     return sketches, components
 
 
@@ -133,12 +129,13 @@ def _block_among(blocks: str) -> Column:
     return F.pmod(F.xxhash64("hub", "doc_id"), blocks)
 
 
-def _verify(seats: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+def _verify(seats: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Links that connect whatever is connected within one `tile` of one `hub`."""
     return (
-        seats.join(sets, "doc_id")
-        .select("hub", "tile", "doc_id", "shingles")
+        look_up(seats, texts)
+        .select("hub", "tile", "doc_id", "text")
         .repartition("hub", "tile")
+        .distinct()
         .sortWithinPartitions("hub", "tile", "doc_id")
         .mapInArrow(partial(_link_tiles, minhash), "doc_id bigint, root bigint")
     )
@@ -147,7 +144,7 @@ def _verify(seats: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
 def _link_tiles(minhash: MinHash, batches: Batches) -> Batches:
     links = (
         (tile[at][0], tile[root][0])
-        for tile in sorted_groups(batches, 2)
+        for tile in sorted_groups(minhash.shingle(batches), 2)
         for at, root in enumerate(minhash.roots([shingles for _, shingles in tile]).tolist())
         if root != at
     )
@@ -169,11 +166,21 @@ def _divided(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _merge_across_blocks(
-    components: DataFrame, undecided: DataFrame, sets: DataFrame, minhash: MinHash, block: BlockSize
+    components: DataFrame,
+    undecided: DataFrame,
+    texts: DataFrame,
+    minhash: MinHash,
+    block: BlockSize,
 ) -> DataFrame:
     """Merge the components between which any two undecided documents have a link."""
-    undecided = sets.join(undecided.select("doc_id", "component_id").distinct(), "doc_id")
-    prefixes = settle(_prefixes(settle(undecided, "undecided"), minhash.min_percent), "prefixes")
+    undecided = look_up(undecided.select("doc_id", "component_id").distinct(), texts).distinct()
+    undecided, count = settle_and_count(undecided, "undecided")
+    if not count:
+        return components
+    sets = undecided.mapInArrow(
+        minhash.shingle, "doc_id bigint, component_id bigint, shingles array<bigint>"
+    )
+    prefixes = settle(_prefixes(sets, minhash.min_percent), "prefixes")
     smallest = prefixes.groupBy("shingle").agg(F.min("n_shingles").alias("smallest"))
     # If this is the first shingle that a pair shares, it shares `remaining` ones at most.
     needed = minhash.min_percent * (F.col("n_shingles") + F.col("smallest"))
@@ -186,7 +193,7 @@ def _merge_across_blocks(
     members, count = settle_and_count(members.distinct(), "suspects")
     if not count:
         return components
-    links = _verify(_cross_component_tiles(members, block), sets, minhash)
+    links = _verify(_cross_component_tiles(members, block), undecided, minhash)
     return connected_components(components.union(links))
 
 
