@@ -91,6 +91,7 @@ RULES = (
         rf"(?<!{_BASE64})(?={_BASE64}{{32}})(?={_BASE64}*?[a-z])(?={_BASE64}*?[A-Z])"
         rf"(?={_BASE64}*?[0-9])({_BASE64}++={{0,2}})",
         lengths=(32, 128),
+        marks="0123456789",
     ),
     Rule("url_login", IDENTIFIER, r"://([^\s:/@]++)(?=:[^\s/@]++@)", marks=["://"]),
     Rule("url_password", SECRET, r"://[^\s:/@]*+:([^\s/@]++)(?=@)", marks=["://"]),
