@@ -143,7 +143,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
 
 def _tokenize(definition: Broadcast, context: int, end_id: int, batches: Batches) -> Batches:
     encoder, end = encoder_for(definition.value), np.array(end_id, ID_TYPE).tobytes()
-    for batch in in_slices(batches, 2**22):
+    for batch in in_slices(batches, 2**20):
         ids = pc.binary_join_element_wise(encoder.encode(batch["text"]), end, b"")
         counts = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_TYPE.itemsize
         rows, place = unroll(-(-counts // context))

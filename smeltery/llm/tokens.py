@@ -1,7 +1,7 @@
 """Token ids of many texts from a `tokenizers` file, encoding each distinct word only once."""
 
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import batched, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,10 @@ from smeltery.llm.arrays import list_column, offsets_of
 from smeltery.llm.texts import utf8
 
 ID_TYPE = np.dtype("<u4")
-# About 100 MB in each Python worker.
-_REMEMBERED_WORDS = 600_000
+# About 40 MB in each Python worker.
+_REMEMBERED_WORDS = 300_000
+# The tokenizer needs over a kilobyte for each word of a call, and the process keeps that memory.
+_WORDS_PER_CALL = 1_000
 
 
 class Encoder:
@@ -51,7 +53,8 @@ class Encoder:
 
     def _ids_of(self, words: list[str]) -> pa.BinaryArray:
         ids = list(map(self._known.get, words))
-        if missing := [at for at, own in enumerate(ids) if own is None]:
+        unknown = [at for at, own in enumerate(ids) if own is None]
+        for missing in batched(unknown, _WORDS_PER_CALL):
             new = [words[at] for at in missing]
             encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             packed = np.array(encoding.ids, ID_TYPE).tobytes()
