@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.names import column
-from smeltery.llm.frames import ROW_KEY, keyed_texts, settle, with_finding
+from smeltery.llm.frames import settle, text_key, texts_of, whole_text
 from smeltery.llm.quality_signals import quality_signals
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -132,7 +132,8 @@ def score_quality(
     texts have no words, so every rule abstains and they fail the base. Copies of a text count once
     in the estimate, and each of their rows gets the same verdict, whatever its `doc_id`.
     """
-    return _verdicts(docs, rules, min_probability, base_failure).drop("text_key")
+    judged = _judge(texts_of(docs), ["doc_id"], rules, min_probability, base_failure)
+    return judged.select("row.doc_id", *judged.drop("row", "text_key").columns)
 
 
 def keep_good_documents(
@@ -141,20 +142,25 @@ def keep_good_documents(
     min_probability: float = 0.5,
     base_failure: str = BASE_FAILURE,
 ) -> DataFrame:
-    """The rows that `score_quality` keeps, unchanged."""
-    verdicts = _verdicts(docs, rules, min_probability, base_failure)
-    rejected = settle(verdicts.where("NOT kept").select(*ROW_KEY, "kept").distinct(), "rejected")
-    judged, name = with_finding(docs, rejected, "kept")
-    return judged.where(column(name).isNull()).drop(name)
+    """The rows that `score_quality` keeps, unchanged. They are stored once and never shuffled."""
+    judged = _judge(docs, docs.columns, rules, min_probability, base_failure)
+    return judged.where("kept").select("row.*")
 
 
-def _verdicts(
-    docs: DataFrame, rules: Sequence[Rule], min_probability: float, base_failure: str
+def _judge(
+    docs: DataFrame,
+    carried: Sequence[str],
+    rules: Sequence[Rule],
+    min_probability: float,
+    base_failure: str,
 ) -> DataFrame:
+    """Signals and verdicts, with the `carried` columns of each document in the struct `row`."""
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"the label model takes 1 to {MAX_RULES} rules, not {len(rules)}")
     signals = F.inline(F.array(quality_signals(F.col("text"))))
-    voted = settle(keyed_texts(docs).select(*ROW_KEY, signals), "signals").withColumn(
+    row = F.struct(*map(column, carried)).alias("row")
+    measured = docs.select(row, whole_text().alias("text"), text_key().alias("text_key"))
+    voted = settle(measured.select("row", "text_key", signals), "signals").withColumn(
         "votes", F.array(*[rule.vote() for rule in rules])
     )
     seen = sorted(voted.groupBy("votes").agg(F.count_distinct("text_key")).collect())
