@@ -180,14 +180,15 @@ def _merge_across_blocks(
     sets = undecided.mapInArrow(
         minhash.shingle, "doc_id bigint, component_id bigint, shingles array<bigint>"
     )
-    prefixes = settle(_prefixes(sets, minhash.min_percent), "prefixes")
+    # Near copies compress so well that their files would tempt Spark to broadcast their shingles.
+    prefixes = settle(_prefixes(sets.hint("merge"), minhash.min_percent), "prefixes").hint("merge")
     smallest = prefixes.groupBy("shingle").agg(F.min("n_shingles").alias("smallest"))
     # If this is the first shingle that a pair shares, it shares `remaining` ones at most.
     needed = minhash.min_percent * (F.col("n_shingles") + F.col("smallest"))
     feasible = join_on(prefixes, smallest, ["shingle"]).where(
         (100 + minhash.min_percent) * F.col("remaining") >= needed
     )
-    members = _divided(settle(feasible, "feasible"), "shingle").select(
+    members = _divided(settle(feasible, "feasible").hint("merge"), "shingle").select(
         F.col("first").alias("hub"), "doc_id", "n_shingles", "component_id"
     )
     members, count = settle_and_count(members.distinct(), "suspects")
