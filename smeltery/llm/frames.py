@@ -12,7 +12,13 @@ from smeltery.storage import shared_folder
 # What tells rows apart, so that findings return to the right one even if a doc_id is repeated.
 ROW_KEY = ("doc_id", "text_key")
 _BITMAP_WORDS = 2**20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a result is being settled. Neither changes any row.
+_WHILE_SETTLING = {
+    # Nothing needs the job's shuffle files afterwards, so they need not wait for garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, by the JVM and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def whole_text() -> Column:
@@ -35,17 +41,18 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into compressed Parquet in the shared folder, and read them from there.
 
-    This cuts lineage and survives lost executors. Nothing needs the job's shuffle files afterwards,
-    so Spark is told to free them at once and not at some later garbage collection.
+    This cuts lineage and survives lost executors.
     """
     spark = rows.sparkSession
     folder = str(shared_folder(spark).unique_child(label))
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    before = {name: spark.conf.get(name) for name in _WHILE_SETTLING}
     try:
+        for name, value in _WHILE_SETTLING.items():
+            spark.conf.set(name, value)
         rows.write.parquet(folder, compression="zstd")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
