@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,12 +14,16 @@ from pyspark.sql import functions as F
 
 from smeltery.errors import SourceError, WriteRefused
 from smeltery.functions.names import column, quote, sql_text
-from smeltery.functions.schemas import declared_type
-from smeltery.operators.reports import aggregate_to_rows
+from smeltery.functions.schemas import declared_lengths, declared_type
+from smeltery.operators.reports import aggregate_to_rows, no_rows
 from smeltery.storage import StoragePath, shared_folder
 
 # The save modes of Spark's DataFrameWriter.
 SAVE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
+# The formats that are nothing but files. Table formats make their own writes atomic.
+FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "text", "xml")
+# Marks the table that holds the new rows of an overwrite until it takes the old one's name.
+_SUCCESSOR = "__next_"
 # Where Spark keeps the files of a write until it commits them.
 _STAGING_FOLDERS = ("_temporary", ".spark-staging")
 
@@ -77,40 +82,82 @@ class Namespace:
 
         Raises `WriteRefused`, before any data is touched, if the mode is unknown, if it forbids
         an existing table, or if appended rows do not have the table's columns. A write that
-        failed or was killed can simply be tried again.
+        failed or was killed leaves the earlier rows, and can simply be tried again. Values longer
+        than a declared char(n) or varchar(n) are kept whole in every mode.
         """
-        mode, exists = mode.lower(), self.has(table)
+        mode = mode.lower()
         if mode not in SAVE_MODES:
             raise WriteRefused(f"unknown save mode {mode!r}; use one of {', '.join(SAVE_MODES)}")
-        # Only Spark's own catalog ties a new table to one fixed folder.
-        needs_folder = self.catalog == "spark_catalog" and (mode == "overwrite" or not exists)
+        is_plain = self.keeps_plain_files(format)
+        exists = self.has(table) or (is_plain and self._finish_overwrite(table))
+        layout = {"format": format, "partitionBy": list(partition_by) or None}
         try:
-            writer = rows.write.mode(mode)
-            if needs_folder and (folder := self._left_folder(table, exists)):
-                writer = writer.mode("overwrite").option("path", str(folder))
-            writer.saveAsTable(self.qualify(table), format, partitionBy=list(partition_by) or None)
+            if is_plain and exists and mode == "overwrite":
+                self._overwrite(rows, table, layout)
+            elif is_plain and exists and mode == "append" and self._declares_lengths(table):
+                self._append_unchecked(rows, table, layout)
+            else:
+                if is_plain and not exists:
+                    self._free_folder(table)
+                rows.write.saveAsTable(self.qualify(table), mode=mode, **layout)
         except AnalysisException as error:
             raise WriteRefused(f"cannot write {table}: {error.getMessage()}") from error
         return not (exists and mode == "ignore")
 
-    def _left_folder(self, table: str, exists: bool) -> StoragePath | None:
-        """The table's usual folder, if Spark would not create the table there unless told to.
-
-        That is so if it holds nothing but the staging files of a failed write, and from then on,
-        because naming its folder makes a table external. Other data there is never taken over.
-        """
+    def keeps_plain_files(self, format: str) -> bool:
+        """Whether a table of this format is here just a folder of files."""
+        return self.catalog == "spark_catalog" and format.lower() in FILE_FORMATS
+
+    def add_files(self, table: str, folder: StoragePath) -> None:
+        """Move finished files into a table of plain files. After a stop, call it again."""
+        details = self._details(table)
+        folder.move_files_into(StoragePath(self.spark, details["Location"]))
+        if "# Partition Information" in details:
+            self.spark.catalog.recoverPartitions(self.qualify(table))
+        self.spark.catalog.refreshTable(self.qualify(table))
+
+    def _overwrite(self, rows: DataFrame, table: str, layout: dict[str, object]) -> None:
+        """Spark would drop the table first. Here it goes only once its successor is complete."""
+        relation = f"relation {self.catalog}.{self.schema}.{table}["
+        if relation.lower() in rows._jdf.queryExecution().analyzed().toString().lower():
+            raise WriteRefused(f"cannot overwrite {table} with rows that are read from it")
+        successor = self.qualify(f"{table}{_SUCCESSOR}{time.time_ns()}")
+        rows.write.saveAsTable(successor, **layout)
+        self.spark.sql(f"DROP TABLE {self.qualify(table)}")
+        self._finish_overwrite(table)
+
+    def _finish_overwrite(self, table: str) -> bool:
+        """Give a missing table's name to its latest successor; False if it has none."""
+        pattern = sql_text(f"{table}{_SUCCESSOR}*")
+        listed = self.spark.sql(f"SHOW TABLES IN {self} LIKE {pattern}").collect()
+        if listed:
+            (self.location / table.lower()).set_aside()
+            successor = self.qualify(max(line.tableName for line in listed))
+            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {quote(self.schema)}.{quote(table)}")
+            if "# Partition Information" in self._details(table):
+                self.spark.sql(f"MSCK REPAIR TABLE {self.qualify(table)} SYNC PARTITIONS")
+        return bool(listed)
+
+    def _declares_lengths(self, table: str) -> bool:
+        return bool(declared_lengths(self.read(table).schema))
+
+    def _append_unchecked(self, rows: DataFrame, table: str, layout: dict[str, object]) -> None:
+        """Spark checks lengths only in appends. So it is left to check the columns, on no rows."""
+        nothing = no_rows(self.spark, rows.schema)
+        nothing.write.saveAsTable(self.qualify(table), mode="append", **layout)
+        with self.location.temporary_child("_append") as draft:
+            rows.to(self.read(table).schema).write.save(str(draft / "rows"), **layout)
+            self.add_files(table, draft / "rows")
+
+    def _free_folder(self, table: str) -> None:
+        """Set aside what a failed write left in a table's folder. Other data is never touched."""
         folder = self.location / table.lower()
-        if exists:
-            details = self._details(table)
-            is_left = details.get("Type") == "EXTERNAL" and details.get("Location") == str(folder)
-            return folder if is_left else None
-        names = folder.names()
-        if not all(name.startswith(_STAGING_FOLDERS) for name in names):
+        if not all(name.startswith(_STAGING_FOLDERS) for name in folder.names()):
             raise WriteRefused(
                 f"cannot create {table}: {folder} holds data unknown to the catalog, as happens "
                 "when the catalog does not outlive its session"
             )
-        return folder if names else None
+        folder.set_aside()
 
     def _details(self, table: str) -> dict[str, str]:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualify(table)}")

@@ -5,7 +5,7 @@ import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -55,14 +55,20 @@ def run_named_spec(specs: SpecFolder, catalog: str, schema: str, spec_name: str)
 
 def run_spec(
     spark: SparkSession, spec: Spec, catalog: str, schema: str, count_steps: bool = False
-) -> LoadResult:
+) -> LoadResult | Any:
     """Run a spec into `catalog.schema`.
 
     Every fault that can be seen without the data is raised before the target is touched. Rows,
     expectations and over-long values are counted during the write. With `count_steps` the result
     also accounts for the rows of each step, the first being the read; those before a shuffle cost
     a pass over the few columns they need.
+
+    With a user's own writer the result is whatever that returns, and nothing is counted.
     """
+    if callable(spec.target):
+        if spec.expectations or count_steps:
+            raise SpecError("only a built-in target can report expectations and step counts")
+        return spec.target(spec_rows(spark, spec), catalog, schema)
     namespace, steps = Namespace(spark, catalog, schema), spec.all_steps
     if _overwrites_its_source(spark, spec):
         raise SpecError(f"overwriting {spec.target} would destroy files of the source")
@@ -127,8 +133,9 @@ def _stages(
             rows = tally.rows
         stages.append(rows)
 
-    add_stage(spec.source.read(spark))
-    rereadable = spec.source.rereadable
+    is_custom = callable(spec.source)
+    add_stage(spec.source() if is_custom else spec.source.read(spark))
+    rereadable = not is_custom and spec.source.rereadable
     for position, step in enumerate(spec.all_steps, start=1):
         rows = stages[-1]
         # This step reads its input twice, which must be cheap and give the same rows.

@@ -14,6 +14,9 @@ from smeltery.sources.workbooks import UploadSource
 from smeltery.storage import StoragePath
 
 Source = FileSource | TableSource | UploadSource
+# A user's own reader takes nothing; their writer takes the rows, the catalog and the schema.
+Reader = Callable[[], DataFrame]
+Writer = Callable[[DataFrame, str, str], object]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -57,11 +60,20 @@ class FolderTarget(_Target):
         return self.path
 
     def write(self, rows: DataFrame, namespace: Namespace) -> bool:
-        mode, existed = self.mode.lower(), StoragePath(namespace.spark, self.path).exists()
+        """An overwrite switches folders once the new one is complete, and sets the old aside."""
+        folder = StoragePath(namespace.spark, self.path)
+        mode, existed = self.mode.lower(), folder.exists()
         if existed and mode.startswith("error"):
             raise WriteRefused(f"cannot write {self.path}: it already exists")
         writer = rows.write.options(**self.options)
-        writer.save(self.path, self.format, mode, list(self.partition_by) or None)
+        layout = {"format": self.format, "partitionBy": list(self.partition_by) or None}
+        if existed and mode == "overwrite":
+            with folder.parent.temporary_child("_next") as draft:
+                writer.save(str(draft / "_rows"), **layout)
+                folder.set_aside()
+                (draft / "_rows").move_to(folder)
+        else:
+            writer.save(self.path, mode=mode, **layout)
         return not (existed and mode == "ignore")
 
     def read(self, namespace: Namespace) -> DataFrame:
@@ -75,8 +87,8 @@ class Spec:
     `expectations` maps names to SQL conditions that are counted on the written rows.
     """
 
-    source: Source
-    target: TableTarget | FolderTarget
+    source: Source | Reader
+    target: TableTarget | FolderTarget | Writer
     steps: Sequence[Callable[[DataFrame], DataFrame]] = ()
     schema: str | StructType | None = None
     expectations: Mapping[str, str] = field(default_factory=dict)

@@ -37,6 +37,13 @@ class StoragePath:
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
+    @property
+    def parent(self) -> StoragePath:
+        return StoragePath(self.spark, self._path.getParent())
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -78,7 +85,7 @@ class StoragePath:
         """Create this file so that readers see all of it or nothing. False if it exists."""
         if self.exists():
             return False
-        draft = StoragePath(self.spark, self._path.getParent()).unique_child("_draft")
+        draft = self.parent.unique_child("_draft")
         draft.write_text(text)
         return draft.rename_to(self)
 
@@ -91,6 +98,26 @@ class StoragePath:
         with _RENAMING:
             return not target.exists() and self._fs.rename(self._path, target._path)
 
+    def move_to(self, target: StoragePath) -> None:
+        """Rename this path, or raise an error."""
+        target.parent.make_folder()
+        if not self.rename_to(target):
+            raise OSError(f"could not move {self} to {target}")
+
+    def set_aside(self) -> None:
+        """Free this name. What had it is kept in a folder beside it, which Spark's readers skip."""
+        if self.exists():
+            # Two hidden levels, because a pattern such as `*` matches the first.
+            self.move_to((self.parent / "_replaced").unique_child("_folder"))
+
+    def move_files_into(self, target: StoragePath) -> None:
+        """Move the data files below this folder to the same places below another. Resumable."""
+        for name in self.names():
+            if not (self / name).is_file():
+                (self / name).move_files_into(target / name)
+            elif not name.startswith(("_", ".")):
+                (self / name).move_to(target / name)
+
     @contextmanager
     def temporary_child(self, label: str) -> Iterator[StoragePath]:
         """Make a new folder in this one, and remove that new folder when the block ends."""

@@ -239,3 +239,60 @@ def test_a_folder_run_goes_on_past_faults_and_resumes(home, raw, tmp_path):
     assert home.read("c_bronze").count() == 3
     run("tuesday")
     assert home.read("c_bronze").count() == 6
+
+
+@pytest.mark.parametrize("partition_by", [[], ["time"]])
+@pytest.mark.parametrize("in_catalog", [True, False])
+def test_a_failed_overwrite_leaves_the_earlier_rows(home, load, tmp_path, in_catalog, partition_by):
+    target = TableTarget("t") if in_catalog else FolderTarget(str(tmp_path / "out"))
+    target = replace(target, mode="overwrite", partition_by=partition_by)
+    load(LARGE, target=target, schema="size int, time int")
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        load(target=target, schema="size decimal(1,0), time int")
+    assert_rows(target.read(home), (90, 1), (80, 1), (80, 1))
+    load(Filter("size < 50"), target=target, schema="size int, time int")
+    assert_rows(target.read(home), (10, 2))
+    assert len(home.spark.catalog.listTables(home.schema)) == in_catalog
+    assert in_catalog or home.spark.read.parquet(f"{tmp_path}/*").count() == 1
+
+
+def test_an_overwrite_stopped_at_the_switch_is_finished_by_the_next_write(home, load, monkeypatch):
+    load()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(type(home), "_finish_overwrite", lambda *arguments: 1 / 0)
+        load(LARGE)
+    assert load(target=TableTarget("t", mode="ignore")).read().count() == 3
+
+
+def test_every_append_keeps_over_long_values_whole(load):
+    appending = {"target": TableTarget("t", mode="append"), "schema": "key char(3)"}
+    for runs in (1, 2):
+        with pytest.warns(LoadWarning, match=r"key \(2\)"):
+            result = load(**appending)
+        assert_rows(result.read(), *[*[("a  ",), ("longer",)] * 2, (None,)] * runs)
+    with pytest.raises(WriteRefused):
+        load(target=appending["target"])
+
+
+def test_a_users_reader_and_writer_are_each_called_once(home, load):
+    calls = []
+
+    def reader():
+        calls.append("read")
+        return frame(home.spark, SCHEMA, *ROWS)
+
+    def writer(rows, catalog, schema):
+        calls.append("write")
+        return rows.count(), catalog, schema
+
+    assert load(LATEST, LARGE, source=reader, target=writer) == (2, home.catalog, home.schema)
+    assert calls == ["read", "write"]
+    assert load(source=reader).rows_written == load(target=writer)[0] == 5
+
+
+def test_orc_moves_an_instant_in_the_last_second_of_1969(load, tmp_path):
+    def before_the_epoch(rows):
+        return rows.limit(1).select(F.timestamp_micros(F.lit(-1)).alias("at"))
+
+    stored = load(before_the_epoch, target=FolderTarget(str(tmp_path / "o"), format="orc")).read()
+    assert_rows(stored.select(F.unix_micros("at")), (999_999,))
