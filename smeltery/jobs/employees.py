@@ -9,8 +9,11 @@ from smeltery.catalog import Namespace, data_dictionary
 from smeltery.errors import LoadWarning
 from smeltery.functions.digests import bytes_digest
 from smeltery.jobs.inputs import read_raw, run_bundled_spec
-from smeltery.sources.excel import ERROR, FILE_PATH
+from smeltery.plans.runner import run_spec
+from smeltery.plans.spec import Spec, TableTarget
+from smeltery.sources.excel import FILE_PATH
 from smeltery.sources.files import FileSource
+from smeltery.sources.workbook_files import read_workbooks
 from smeltery.sources.workbooks import Workbooks
 from smeltery.storage import cached
 from smeltery.streaming.workbooks import WorkbookIngestion
@@ -24,26 +27,34 @@ EMPLOYEE_SCHEMA = """
 
 
 def load_workbook_files(home: Namespace, path: str, table: str = "xls_employee") -> DataFrame:
-    """Create a table from one workbook or a folder of them, and return it.
+    """Create a table from a workbook, a folder or a path pattern, and return it.
 
     Raises `WriteRefused`, and leaves the table alone, if it exists. Files that cannot be read do
     not stop the load: they are listed in `<table>_unreadable`, with a warning.
     """
-    schema = f"{EMPLOYEE_SCHEMA}, {FILE_PATH} string, {ERROR} string"
-    failed, failures = F.col(ERROR).isNotNull(), f"{table}_unreadable"
-    with cached(FileSource(path, "excel", schema=schema).read(home.spark)) as rows:
-        home.save(rows.where(~failed).drop(FILE_PATH, ERROR), table, "errorifexists")
-        unreadable = rows.where(failed).select(FILE_PATH, ERROR).toDF("file_path", "error")
+    failures = f"{table}_unreadable"
+    with cached(read_workbooks(home.spark, path).pages) as pages:
+        workbooks = Workbooks(pages)
+        home.save(workbooks.rows(EMPLOYEE_SCHEMA).drop(FILE_PATH, "sheet_row"), table)
+        outcomes = workbooks.outcomes().withColumnRenamed(FILE_PATH, "file_path")
+        unreadable = outcomes.select("file_path", "error").dropna()
         home.save(unreadable, failures, "overwrite")
     if count := home.read(failures).count():
         warnings.warn(f"{count} unreadable workbooks; see {failures}", LoadWarning, stacklevel=2)
     return home.read(table)
 
 
+def load_workbook_pattern(home: Namespace, path_pattern: str, table: str) -> DataFrame:
+    """Overwrite a table, by a spec, with the staff lists that a path pattern matches."""
+    source = FileSource(path_pattern, "excel", schema=EMPLOYEE_SCHEMA)
+    spec = Spec(source, TableTarget(table, mode="overwrite"))
+    return run_spec(home.spark, spec, home.catalog, home.schema).read()
+
+
 def describe_workbook_files(home: Namespace, path: str, table: str = "xls_untyped") -> DataFrame:
     """Create a table of text columns from workbooks without a declared schema, and describe it.
 
-    The columns are the cleaned headers of the first readable workbook.
+    Every cleaned header of any workbook is a column, and so is every repeat of one.
     """
     home.save(FileSource(path, "excel").read(home.spark), table, "errorifexists")
     return data_dictionary(home, table)

@@ -3,9 +3,13 @@
 Results do not depend on these settings: every function takes whatever session it is given.
 """
 
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
+
+from smeltery.storage import StoragePath
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -20,9 +24,24 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
+_REGISTERING = threading.Lock()
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; `settings` take precedence over the recommended ones."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("smeltery").config(map=merged).getOrCreate()
+
+
+def register_format(spark: SparkSession, source: type[DataSource]) -> None:
+    """Make a file format known to a session, telling it that session's `working_folder`."""
+    bound = type(source.__name__, (source,), {"working_folder": str(StoragePath(spark, "."))})
+    sessions = spark._jvm.org.apache.spark.sql.classic.SparkSession
+    # Spark looks the name up in the thread's active session, and refuses another session's format.
+    with _REGISTERING:
+        active = sessions.getActiveSession()
+        sessions.setActiveSession(spark._jsparkSession)
+        try:
+            spark.dataSource.register(bound)
+        finally:
+            sessions.setActiveSession(active.get() if active.isDefined() else None)

@@ -2,9 +2,9 @@
 
 from pyspark import cloudpickle
 
-from smeltery.functions import cells
-from smeltery.sources import excel, file_access, sheet_pages, xlsx
+from smeltery.functions import cells, names
+from smeltery.sources import excel, file_access, patterns, sheet_pages, xlsx
 
-# The only modules that run inside tasks travel with them, so executors need not have this package.
-for _module in (cells, excel, file_access, sheet_pages, xlsx):
+# The modules that sources run in tasks travel with them, so executors need not have this package.
+for _module in (cells, names, excel, file_access, patterns, sheet_pages, xlsx):
     cloudpickle.register_pickle_by_value(_module)

@@ -3,7 +3,9 @@
     ExcelFormat.register(spark)
     spark.read.format("excel").schema("EEID string, Age int").option("path", folder).load()
 
-Without a schema, the cleaned headers of the first readable workbook become string columns.
+Without a schema, every cleaned header of any workbook becomes a string column, and so does every
+repeat of one. Spark plans a format in one process, which lists the folder and reads those headers.
+`FileSource(path, "excel")` does both in tasks, and takes patterns: use it for large folders.
 
 Options:
     path               A workbook, or a folder that is searched to any depth for .xlsx files.
@@ -17,7 +19,11 @@ An unreadable file is logged and skipped. A schema may add the columns `_file_pa
 """
 
 import logging
+import posixpath
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from statistics import fmean
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,36 +33,51 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from smeltery.functions.cells import cell_reader
+from smeltery.session import register_format
 from smeltery.sources.file_access import open_storage, read_bytes
 from smeltery.sources.xlsx import Sheet, read_first_sheet
 
 FILE_PATH, SHEET_ROW, ERROR = "_file_path", "_sheet_row", "_error"
 
 # Workbooks are compressed and decoded in Python, so a task takes far less than for Parquet.
-_PARTITION_BYTES = 32 * 2**20
+PARTITION_BYTES = 32 * 2**20
 _OPEN_COST_BYTES = 4 * 2**10
 _PARTITIONS = 8
 
 
 class ExcelFormat(DataSource):
+    # What a path without a scheme is relative to: the working folder of the default file system.
+    working_folder = "file:/"
+
     @classmethod
     def name(cls) -> str:
         return "excel"
 
     @classmethod
     def register(cls, spark: SparkSession) -> None:
-        spark.dataSource.register(cls)
+        """Make the format known to a session. Safe from any thread, and to call again."""
+        register_format(spark, cls)
 
     def schema(self) -> StructType:
-        storage, files = _list_workbooks(self.options)
+        storage, files = _list_workbooks(self._qualified_options())
+        places, spellings = defaultdict(list), {}
         for file in files:
-            if headers := read_first_sheet(read_bytes(storage, file.path)).headers:
-                leftmost = sorted(_leftmost_columns(headers).values())
-                return StructType([StructField(headers[at], StringType()) for at in leftmost])
-        raise ValueError(f"no readable workbook with headers at {self.options['path']}")
+            for at, name in read_first_sheet(read_bytes(storage, file.path)).column_names.items():
+                places[name.lower()].append(at)
+                spellings[name.lower()] = min(name, spellings.get(name.lower(), name))
+        if not places:
+            raise ValueError(f"no readable workbook with headers at {self.options['path']}")
+        ordered = sorted((fmean(places[key]), name) for key, name in spellings.items())
+        return StructType([StructField(name, StringType()) for _, name in ordered])
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        return _WorkbookReader(schema, self.options)
+        return _WorkbookReader(schema, self._qualified_options())
+
+    def _qualified_options(self) -> Mapping[str, str]:
+        options, base = self.options.copy(), urlsplit(self.working_folder)
+        if (path := options.get("path")) and not urlsplit(path).scheme:
+            options["path"] = f"{base.scheme}://{base.netloc}{posixpath.join(base.path, path)}"
+        return options
 
 
 class _WorkbookReader(DataSourceReader):
@@ -74,7 +95,7 @@ class _WorkbookReader(DataSourceReader):
         _, files = _list_workbooks(self._options)
         total = sum(file.size + _OPEN_COST_BYTES for file in files)
         limit = min(
-            int(self._options.get("maxPartitionBytes", _PARTITION_BYTES)),
+            int(self._options.get("maxPartitionBytes", PARTITION_BYTES)),
             total / int(self._options.get("minPartitions", _PARTITIONS)),
         )
         groups, size = [], limit
@@ -100,7 +121,7 @@ class _WorkbookReader(DataSourceReader):
 
     def _typed_rows(self, path: str, sheet: Sheet) -> pa.RecordBatch:
         numbers, rows = zip(*sheet.rows, strict=True)
-        by_name = _leftmost_columns(sheet.headers)
+        by_name = {name.lower(): at for at, name in sheet.column_names.items()}
         columns = {FILE_PATH: [path] * len(rows), SHEET_ROW: numbers, ERROR: [None] * len(rows)}
         for position, (name, read) in enumerate(self._readers.items(), start=1):
             at = position if self._by_position else by_name.get(name.lower())
@@ -131,7 +152,3 @@ def _list_workbooks(options: Mapping[str, str]) -> tuple[fs.FileSystem, list[fs.
     if not files:
         raise FileNotFoundError(f"no workbook at {options['path']}")
     return storage, sorted(files, key=lambda file: file.path)
-
-
-def _leftmost_columns(headers: Mapping[int, str]) -> dict[str, int]:
-    return {name.lower(): at for at, name in sorted(headers.items(), reverse=True)}

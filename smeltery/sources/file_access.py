@@ -3,12 +3,13 @@
 import posixpath
 from collections import deque
 from collections.abc import Iterator
-from fnmatch import fnmatchcase
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 
+from smeltery.sources.patterns import FileChoice
+
 Batches = Iterator[pa.RecordBatch]
 
 # Hadoop's names for the file systems that Arrow calls otherwise.
@@ -33,12 +34,12 @@ def read_bytes(storage: fs.FileSystem, path: str) -> bytes:
         return file.read()
 
 
-def walk_folders(root: str, name_pattern: str, folders: Batches) -> Batches:
+def walk_folders(root: str, choice: FileChoice, folders: Batches) -> Batches:
     """The matching files below each `relative_path`, and without a size the folders not entered."""
     storage, base = open_storage(root)
     for batch in folders:
         for folder in batch["relative_path"].to_pylist():
-            sizes = _walk(storage, base, folder, name_pattern)
+            sizes = _walk(storage, base, folder, choice)
             columns = [pa.array(sizes.keys(), pa.string()), pa.array(sizes.values(), pa.int64())]
             yield pa.record_batch(columns, ["relative_path", "size_bytes"])
 
@@ -57,14 +58,16 @@ def read_contents(root: str, files: Batches) -> Batches:
                 paths, contents, held_bytes = [], [], 0
 
 
-def _walk(storage: fs.FileSystem, base: str, start: str, pattern: str) -> dict[str, int | None]:
+def _walk(
+    storage: fs.FileSystem, base: str, start: str, choice: FileChoice
+) -> dict[str, int | None]:
     sizes, folders, seen = {}, deque([start]), 0
     while folders and seen < _ENTRIES_PER_WALK:
         folder = folders.popleft()
         for entry in storage.get_file_info(fs.FileSelector(posixpath.join(base, folder))):
             path, seen = posixpath.join(folder, entry.base_name), seen + 1
-            if entry.type == fs.FileType.Directory:
+            if entry.type == fs.FileType.Directory and choice.enters(path):
                 folders.append(path)
-            elif entry.is_file and fnmatchcase(entry.base_name, pattern):
+            elif entry.is_file and choice.takes(path):
                 sizes[path] = entry.size
     return sizes | dict.fromkeys(folders)

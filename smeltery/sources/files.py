@@ -13,17 +13,19 @@ from smeltery.catalog import read_table
 from smeltery.errors import SourceError
 from smeltery.functions.schemas import parse_schema, without_metadata
 from smeltery.sources.excel import ExcelFormat
-from smeltery.storage import StoragePath
+from smeltery.sources.workbook_files import read_workbook_rows
 
 # Unless told otherwise, a stream of files takes this much into one batch for each core.
 _BATCH_BYTES_PER_CORE = 512 * 2**20
+# Spark would silently skip a new file that is dated a week before the newest one it has seen.
+_ANY_AGE = "365000d"
 
 
 @dataclass(frozen=True)
 class FileSource:
     """All files that match a path or pattern, in any format that Spark can read.
 
-    The format `excel` takes one workbook or a folder, but no pattern.
+    In the format `excel`, a folder stands for the workbooks at any depth below it.
     Without a `schema` (DDL text or a StructType) the columns are taken from the files.
     """
 
@@ -38,14 +40,9 @@ class FileSource:
         return self.format.lower() in ("parquet", "orc")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.format(self.format)
-        if self.format == ExcelFormat.name():
-            # The format itself would look only when the job starts, too late to spare a target.
-            if not StoragePath(spark, self.path).has_entries():
-                raise SourceError(f"no workbook at {self.path}")
-            ExcelFormat.register(spark)
-            reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
-        reader = reader.options(**self.options)
+        if self.format.lower() == ExcelFormat.name():
+            return read_workbook_rows(spark, self.path, self.schema, self.options)
+        reader = spark.read.format(self.format).options(**self.options)
         if self.schema:
             reader = reader.schema(self._column_types())
         try:
@@ -63,10 +60,7 @@ class FileSource:
         """The files at any depth below the path as they arrive, in batches of bounded size."""
         if not self.schema:
             raise SourceError("a stream of files needs a declared schema")
-        options = {"recursiveFileLookup": True, **self.options}
-        if not {"maxfilespertrigger", "maxbytespertrigger"} & set(map(str.lower, options)):
-            cores = spark.sparkContext.defaultParallelism
-            options["maxBytesPerTrigger"] = cores * _BATCH_BYTES_PER_CORE
+        options = _stream_options(spark, {"recursiveFileLookup": True, **self.options})
         try:
             return spark.readStream.load(self.path, self.format, self._column_types(), **options)
         except AnalysisException as error:
@@ -86,3 +80,20 @@ class TableSource:
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.name)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The table's rows as they are added. Rows of rewritten files come again."""
+        options = _stream_options(spark, {"ignoreMissingFiles": True})
+        try:
+            return spark.readStream.options(**options).table(self.name)
+        except AnalysisException as error:
+            raise SourceError(f"cannot stream table {self.name}: {error.getMessage()}") from error
+
+
+def _stream_options(spark: SparkSession, given: Mapping[str, object]) -> dict[str, object]:
+    """Files of any age in batches of bounded size, unless the given options say otherwise."""
+    options = {"maxfileage": _ANY_AGE, **{name.lower(): value for name, value in given.items()}}
+    if "maxfilespertrigger" not in options:
+        cores = spark.sparkContext.defaultParallelism
+        options.setdefault("maxbytespertrigger", cores * _BATCH_BYTES_PER_CORE)
+    return options

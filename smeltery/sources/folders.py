@@ -14,6 +14,7 @@ from smeltery.functions.text import utf8_text
 from smeltery.operators.expectations import Tally
 from smeltery.operators.reports import report
 from smeltery.sources.file_access import read_contents, walk_folders
+from smeltery.sources.patterns import FileChoice
 from smeltery.storage import StoragePath, materialize
 
 _BYTES_PER_TASK = 128 * 2**20
@@ -21,8 +22,10 @@ _BYTES_PER_TASK = 128 * 2**20
 _OPEN_COST_BYTES = 32 * 2**10
 
 
-def list_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
-    """`relative_path` and `size_bytes` of the files at any depth whose name matches the pattern.
+def list_files(
+    spark: SparkSession, root: str, name_pattern: str = "*", path_pattern: str = ""
+) -> DataFrame:
+    """`relative_path` and `size_bytes` of the files at any depth that a `FileChoice` takes.
 
     In each pass, tasks walk a little way down from the folders that are still open. What they do
     not reach is spread over the cluster for the next pass.
@@ -30,7 +33,7 @@ def list_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataF
     folder = StoragePath(spark, root)
     if not folder.exists():
         raise SourceError(f"there is no folder {root}")
-    walk = partial(walk_folders, str(folder), name_pattern)
+    walk = partial(walk_folders, str(folder), FileChoice(name_pattern, path_pattern))
     is_folder, cores = F.col("size_bytes").isNull(), spark.sparkContext.defaultParallelism
     open_folders, files = report(spark, [("",)], "relative_path string"), []
     while True:
@@ -44,15 +47,21 @@ def list_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataF
 
 
 def read_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
-    """`relative_path` and binary `content` of the matching files. Others are never opened.
+    """`relative_path` and binary `content` of the matching files. Others are never opened."""
+    return read_listed(list_files(spark, root, name_pattern), root)
+
+
+def read_listed(files: DataFrame, root: str, bytes_per_task: int = _BYTES_PER_TASK) -> DataFrame:
+    """`relative_path` and binary `content` of the files in a listing.
 
     Files are spread over tasks by their path, however unevenly the folders are filled.
     """
-    files = list_files(spark, root, name_pattern)
-    work = files.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
+    spark = files.sparkSession
+    count, work = files.agg(F.count("*"), F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(count, max(cores, work // bytes_per_task)) if count else 1
     read = partial(read_contents, str(StoragePath(spark, root)))
-    paths = files.select("relative_path").repartition(tasks, "relative_path")
+    paths = files.select("relative_path").repartitionByRange(tasks, F.xxhash64("relative_path"))
     return paths.mapInArrow(read, "relative_path string, content binary")
 
 

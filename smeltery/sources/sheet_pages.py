@@ -1,5 +1,6 @@
 """Hand decoded sheets from a task to Spark in pages, so that no Spark row grows with its file."""
 
+import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from smeltery.sources.xlsx import Sheet, read_first_sheet
 
 PAGE_SCHEMA = """
     is_first boolean, error string, data_rows bigint,
-    headers array<struct<sheet_column: int, name: string>>,
+    headers array<struct<sheet_column: int, name: string>>, column_names array<string>,
     rows array<struct<sheet_row: int, cells: map<int, string>>>
 """
 _PAGE_ROWS = 2_000
@@ -21,6 +22,9 @@ def decode_files(content: str, page_type: pa.DataType, files: Batches) -> Batche
         owners, pages, held_rows = [], [], 0
         for index, file in enumerate(batch[content]):
             sheet = read_first_sheet(file.as_py())
+            if sheet.error:
+                [which] = batch.drop_columns(content).slice(index, 1).to_pylist()
+                logging.getLogger(__name__).warning("cannot read %s: %s", which, sheet.error)
             for page in _pages(sheet):
                 owners.append(index)
                 pages.append(page)
@@ -39,5 +43,6 @@ def _pages(sheet: Sheet) -> Iterator[dict[str, object]]:
             "error": sheet.error,
             "data_rows": len(sheet.rows),
             "headers": list(sheet.headers.items()),
+            "column_names": list(map(sheet.column_names.get, sheet.headers)),
             "rows": sheet.rows[start : start + _PAGE_ROWS],
         }

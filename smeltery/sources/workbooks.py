@@ -9,21 +9,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import ClassVar
+from typing import TYPE_CHECKING, ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from smeltery.errors import SourceError
 from smeltery.functions.cells import cell_value
 from smeltery.functions.names import column
 from smeltery.functions.schemas import parse_schema
 from smeltery.operators.reports import record
 from smeltery.sources.excel import binds_by_position
-from smeltery.sources.files import FileSource, TableSource
 from smeltery.sources.sheet_pages import PAGE_SCHEMA, decode_files
 
+if TYPE_CHECKING:
+    from smeltery.sources.files import FileSource, TableSource
+
+# As many as a sheet can have.
+_MAX_COLUMNS = 16_384
+
 
 @dataclass(frozen=True)
 class Workbooks:
@@ -34,15 +40,31 @@ class Workbooks:
     @classmethod
     def decode(cls, files: DataFrame, content: str = "content") -> Workbooks:
         """Decode the `content` of each row; its other columns identify the file."""
-        # Decoding costs far more than moving the bytes, so an input that could not keep every core
-        # busy is evened out first.
+        # Decoding costs far more than moving the bytes, so they are first dealt to all cores.
         cores = files.sparkSession.sparkContext.defaultParallelism
-        if (partitions := files.rdd.getNumPartitions()) < 2 * cores:
-            files = files.repartition(max(cores, partitions))
+        return cls.decode_in_place(files.repartition(cores), content)
+
+    @classmethod
+    def decode_in_place(cls, files: DataFrame, content: str = "content") -> Workbooks:
+        """`decode` for files that are already spread evenly."""
         page = StructType.fromDDL(PAGE_SCHEMA)
         schema = StructType(list(files.drop(content).schema)).add("_page", page)
         return cls(files.mapInArrow(partial(decode_files, content, to_arrow_type(page)), schema))
 
+    def text_schema(self) -> StructType:
+        """A string column for every header of any file, and for every repeat of one in a file.
+
+        Columns are ordered by where they stand on average, whatever the files are called.
+        """
+        named = F.arrays_zip(F.col("_page.column_names"), F.col("_page.headers.sheet_column"))
+        headers = self._first_pages.select(F.inline(named).alias("name", "place"))
+        columns = headers.groupBy(F.lower("name")).agg(F.avg("place"), F.min("name"))
+        found = columns.take(_MAX_COLUMNS + 1)
+        if not 0 < len(found) <= _MAX_COLUMNS:
+            raise SourceError(f"without a schema, workbooks need 1 to {_MAX_COLUMNS} headers")
+        ordered = sorted((place, name) for _, place, name in found)
+        return StructType([StructField(name, StringType()) for _, name in ordered])
+
     def rows(self, declared: str | StructType, bind: str = "name") -> DataFrame:
         """`sheet_row` and the declared columns of every data row; empty and unfit cells are null.
 
@@ -134,7 +156,7 @@ class Workbooks:
                 lambda name: F.get(numbers, F.array_position(found, name).cast("int") - 1),
             )
         return (
-            self.pages.withColumn("_found", _lower_case_headers())
+            self.pages.withColumn("_found", F.transform("_page.column_names", F.lower))
             .select(*self._identity, places.alias("_places"), "_page.rows")
             .select(*self._identity, "_places", F.inline("rows"))
         )

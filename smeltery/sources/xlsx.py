@@ -16,6 +16,8 @@ from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import BadZipFile, ZipFile
 
+from smeltery.functions.names import unused_name
+
 _CHUNK_BYTES = 2**15
 # The built-in number formats of Office Open XML that show a date, East Asian ones included.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
@@ -41,6 +43,16 @@ class Sheet(NamedTuple):
     rows: list[tuple[int, dict[int, str]]]
     error: str | None = None
 
+    @property
+    def column_names(self) -> dict[int, str]:
+        """The headers made unique in any case: a repeat gets its number, as in `Age_2`."""
+        taken, seen, names = {name.lower() for name in self.headers.values()}, {}, {}
+        for at, header in sorted(self.headers.items()):
+            number = seen[header.lower()] = seen.get(header.lower(), 0) + 1
+            names[at] = header if number == 1 else unused_name(f"{header}_{number}", taken)
+            taken.add(names[at].lower())
+        return names
+
 
 def clean_header(header: str) -> str:
     """A header without spaces and % signs, so that `Bonus %` can fill the column `Bonus`."""

@@ -8,6 +8,8 @@ import pytest
 
 from smeltery.errors import LoadWarning, SourceError, WriteRefused
 from smeltery.jobs.employees import load_workbook_files
+from smeltery.parallel import in_parallel
+from smeltery.sources.excel import ExcelFormat
 from smeltery.sources.files import FileSource
 from smeltery.sources.workbooks import Workbooks
 from smeltery.sources.xlsx import read_first_sheet
@@ -139,7 +141,9 @@ def test_files_and_binary_columns_type_cells_alike(spark, tmp_path):
     (tmp_path / "one.xlsx").write_bytes(content)
     from_file = FileSource(str(tmp_path / "one.xlsx"), "excel", {"bind": "position"}, declared)
     from_column = decoded(spark, content).rows(declared, "position").drop("id", "sheet_row")
-    for rows in (from_file.read(spark), from_column):
+    ExcelFormat.register(spark)
+    by_format = spark.read.load(from_file.path, "excel", declared, bind="position")
+    for rows in (from_file.read(spark), from_column, by_format):
         assert_rows(rows, *cases.values(), *[(None,) * 5] * len(unfit))
 
 
@@ -148,9 +152,9 @@ def test_a_folder_is_read_in_parallel_under_its_cleaned_headers(spark, tmp_path)
     for name in ("1.xlsx", "a b/2.XLSX", "a b/_3.xlsx", "~$1.xlsx", "4.txt"):
         (tmp_path / name).write_bytes(MESSY)
     rows = FileSource(f"file:{tmp_path}", "excel", {"maxPartitionBytes": 1}).read(spark)
-    assert rows.dtypes == [("age", "string"), ("FullName", "string"), ("Bonus", "string")]
+    assert rows.dtypes == [(name, "string") for name in ("age", "FullName", "AGE_2", "Bonus")]
     assert rows.rdd.getNumPartitions() == 3
-    assert_rows(rows, *[("30", " Ann ", "0.5"), ("n/a", None, None)] * 3)
+    assert_rows(rows, *[("30", " Ann ", "99", "0.5"), ("n/a", None, None, None)] * 3)
     with pytest.raises(SourceError, match="no workbook"):
         FileSource(str(tmp_path / "absent"), "excel").read(spark)
 
@@ -176,3 +180,32 @@ def test_a_watched_folder_of_workbooks_is_loaded_once(home, tmp_path):
     assert_rows(ingestion.rows.read().select("Age"), *[(30,), (None,)] * 2)
     outcomes = ingestion.files.read().select("status", "data_rows")
     assert_rows(outcomes, ("loaded", 2), ("unreadable", 0), ("loaded", 2))
+
+
+def test_every_header_of_every_file_is_a_column_in_any_session_and_thread(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(workbook(["n"], [1]))
+    (tmp_path / "b.xlsx").write_bytes(workbook(["N", "a.b", "n"], [2, 3, 4]))
+    ExcelFormat.register(spark)
+
+    def by_format(session):
+        ExcelFormat.register(session)
+        return session.read.format("excel").load(str(tmp_path))
+
+    reads = in_parallel(spark, by_format, [spark, spark.newSession(), spark])
+    for rows in (*reads, FileSource(str(tmp_path), "excel").read(spark.newSession())):
+        assert rows.columns == ["N", "a.b", "n_2"]
+        assert_rows(rows, ("1", None, None), ("2", "3", "4"))
+
+
+def test_a_pattern_picks_workbooks_and_folders_of_them(spark, tmp_path):
+    for number, name in enumerate(["m1/a.xlsx", "m2/b.xlsx", "m2/deep/c.xlsx", "top.xlsx"]):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(workbook(["n"], [number]))
+
+    def read(pattern):
+        source = FileSource(f"{tmp_path}/{pattern}", "excel", schema="n int")
+        return sorted(row.n for row in source.read(spark).collect())
+
+    assert [read("*/*.xlsx"), read("m[^1]"), read("{m1,m?/deep}")] == [[0, 1], [1, 2], [0, 2]]
+    with pytest.raises(SourceError, match="no workbook"):
+        read("m3*")
