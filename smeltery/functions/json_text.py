@@ -11,11 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Reader options that accept standard JSON only, but numbers of any length.
+# Reader options that accept standard JSON only, but numbers of any length and any nesting.
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
 }
 
 _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
@@ -108,6 +109,17 @@ def json_type(tagged: Column) -> Column:
     )
 
 
+def may_be_respelled(text: Column) -> Column:
+    """Whether what `from_json` gave for a string field may have been a number, array or object."""
+    return text.rlike(r'\A(?:[\[{"]|-?[0-9]++(?:\.[0-9]++)?+(?:E-?[0-9]++)?+\z)')
+
+
+def text_value(tagged: Column) -> Column:
+    """A tagged string's text, or any other value but null as its JSON text."""
+    is_string = tagged.startswith(_TAG)
+    return F.when(is_string, string_value(tagged)).when(~is_string, compact_json(tagged))
+
+
 def json_string(text: Column) -> Column:
     """Text as a JSON string, escaped only where JSON requires it."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

@@ -10,6 +10,8 @@ from smeltery.errors import SchemaError
 
 # The field metadata in which Spark keeps the char(n) or varchar(n) type of a string column.
 _LENGTH_TYPE_KEY = "__CHAR_VARCHAR_TYPE_STRING"
+# The field metadata, a SQL literal, that Spark reads from a file which lacks the column.
+IF_ABSENT = "EXISTS_DEFAULT"
 
 
 def parse_schema(declared: str | StructType) -> StructType:
@@ -41,8 +43,12 @@ def _length_in_metadata(field: StructField) -> StructField:
 
 
 def without_metadata(schema: StructType) -> StructType:
-    """Only the names and types of the columns."""
-    return StructType([StructField(field.name, field.dataType) for field in schema])
+    """Only the names and types of the columns, and what they read as if they are absent."""
+    plain = StructType()
+    for field in schema:
+        kept = {key: value for key, value in field.metadata.items() if key == IF_ABSENT}
+        plain.add(field.name, field.dataType, metadata=kept)
+    return plain
 
 
 def declared_type(field: StructField) -> str:

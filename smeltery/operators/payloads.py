@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, NumericType, StringType, StructField, St
 from smeltery.errors import SchemaError
 from smeltery.functions import json_text
 from smeltery.functions.schemas import parse_schema
+from smeltery.functions.text import utf8_text
 from smeltery.functions.times import event_time, utc_day
 from smeltery.operators.reports import record
 
@@ -24,10 +25,12 @@ class Payload:
     """The declared fields of a topic's JSON bodies. All methods work on streams and in batch.
 
     `clock` names the field that holds the sender's time in epoch milliseconds, if there is one.
+    A body that is not valid UTF-8 is broken, or with `replace_invalid_bytes` is read with U+FFFD.
     """
 
     declared: str | StructType
     clock: str | None = None
+    replace_invalid_bytes: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -87,7 +90,7 @@ class Payload:
 
         It holds the members whose name is not declared or whose value has the wrong type.
         """
-        text, kind, names = _body_text(), F.col("body_kind"), self.schema.names
+        text, kind, names = self._body_text(), F.col("body_kind"), self.schema.names
         filled = F.array(*[F.when(F.col("parsed_records")[n].isNotNull(), n) for n in names])
         # Every member has a colon, so counting them clears most bodies without a second reading.
         colons = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":")))
@@ -127,7 +130,7 @@ class Payload:
     def unquote_numbers(self, messages: DataFrame) -> DataFrame:
         """Repair bodies in which a sender has put the value of a number field in quotes."""
         numbers = [field.name for field in self.schema if isinstance(field.dataType, NumericType)]
-        text = _body_text()
+        text = self._body_text()
         repaired = F.when(F.is_valid_utf8(text), json_text.unquote_numbers(text, numbers))
         return messages.withColumn("msg_value", repaired.otherwise(text).cast("binary"))
 
@@ -136,7 +139,7 @@ class Payload:
 
         Messages are first counted by the outline of their body, and only outlines are parsed.
         """
-        text, outline = _body_text(), F.col("outline")
+        text, outline = self._body_text(), F.col("outline")
         totals = [
             F.sum("messages").alias("messages"),
             F.min("first_seen").alias("first_seen"),
@@ -164,6 +167,14 @@ class Payload:
             .agg(*totals)
         )
 
+    def _body_text(self) -> Column:
+        body = F.col("msg_value")
+        return utf8_text(body) if self.replace_invalid_bytes else body.cast("string")
+
+    @property
+    def _text_fields(self) -> list[str]:
+        return [field.name for field in self.schema if isinstance(field.dataType, StringType)]
+
     @cached_property
     def _parsing(self) -> tuple[dict[str, Column], Column]:
         """Helper columns, each built on those before it, and the outcome that they lead to."""
@@ -175,13 +186,17 @@ class Payload:
         is_candidate = text.endswith("}") & F.is_valid_utf8(text)
         is_plain = accepted & _ends_at_first_brace(text)
         second_reading = json_text.tagged_fields(text, self.schema.names)
+        respelled = [json_text.may_be_respelled(first[name]) for name in self._text_fields]
+        tagged = F.col("_tagged")
+        texts = F.array(*[tagged[name] for name in self._text_fields]).cast("array<string>")
         readings = {
-            "_text": _without_trailing_space(_body_text()),
+            "_text": _without_trailing_space(self._body_text()),
             "_first": F.when(is_candidate, F.from_json(text, lenient, options)),
             "_complete": first.isNotNull() & (is_plain | json_text.is_one_object(text)),
-            "_tagged": F.when(complete & ~accepted, second_reading),
+            "_tagged": F.when(complete & reduce(or_, respelled, ~accepted), second_reading),
+            "_texts": F.when(tagged.isNotNull(), F.transform(texts, json_text.text_value)),
         }
-        rechecked, is_mistyped = self._recheck(first, F.col("_tagged"))
+        rechecked, is_mistyped = self._recheck(first, tagged, F.col("_texts"))
         nulls = record({field.name: F.lit(None).cast(field.dataType) for field in self.schema})
 
         def outcome(parsed: Column, kind: str | Column) -> Column:
@@ -190,12 +205,12 @@ class Payload:
         return readings, (
             F.when(text.isNull() | (text == ""), outcome(F.lit(None), "blank"))
             .when(~complete, outcome(nulls, "broken"))
-            .when(accepted, outcome(first.dropFields(_COMPLAINT), "sound"))
+            .when(tagged.isNull(), outcome(first.dropFields(_COMPLAINT), "sound"))
             .otherwise(outcome(rechecked, F.when(is_mistyped, "mistyped").otherwise("sound")))
         )
 
-    def _recheck(self, first: Column, tagged: Column) -> tuple[Column, Column]:
-        """The record of a complete body that the first reading faulted, and if the fault counts."""
+    def _recheck(self, first: Column, tagged: Column, texts: Column) -> tuple[Column, Column]:
+        """The record of a complete body that needed a second reading, and if it is mistyped."""
         values = {
             field.name: (
                 json_text.number_literal(tagged[field.name]).try_cast(field.dataType)
@@ -204,6 +219,7 @@ class Payload:
             )
             for field in self.schema
         }
+        values |= {name: texts[at] for at, name in enumerate(self._text_fields)}
         unread = [
             tagged[field.name].isNotNull() & values[field.name].isNull()
             for field in self.schema
@@ -216,10 +232,6 @@ def without_raw_bytes(messages: DataFrame) -> DataFrame:
     return messages.drop("msg_key", "msg_value")
 
 
-def _body_text() -> Column:
-    return F.col("msg_value").cast("string")
-
-
 def _without_trailing_space(text: Column) -> Column:
     return F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(" \t\r\n")))
 

@@ -3,11 +3,17 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from smeltery.errors import SourceError
+from smeltery.functions.names import sql_text
+from smeltery.functions.schemas import IF_ABSENT
 from smeltery.sources.files import FileSource
 
 MESSAGE_SCHEMA = """
@@ -29,6 +35,7 @@ _BROKER_COLUMNS = {
 }
 MESSAGE_COLUMNS = tuple(_BROKER_COLUMNS.values())
 
+_NO_BODY_COLUMN = "no body column 6f1d0c52b7a94e38"
 _LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 
@@ -50,10 +57,15 @@ class _Topic:
 
 @dataclass(frozen=True)
 class MessageFiles(_Topic):
-    """Parquet files with the columns of `MESSAGE_SCHEMA`. Files that expire unread are skipped."""
+    """Parquet files with the columns of `MESSAGE_SCHEMA`, or with `broker_names` for them.
+
+    A file without a body column, or with a message that has no partition, offset or timestamp,
+    fails the job that reads it. Files that expire unread are skipped.
+    """
 
     path: str
     files_per_batch: int | None = None
+    broker_names: bool = False
 
     @property
     def backlog_needs_skipping(self) -> bool:
@@ -61,15 +73,34 @@ class MessageFiles(_Topic):
         return self.start == "latest"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._files({}).read(spark)
+        return self._checked(self._files({}).read(spark))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return self._files({"ignoreMissingFiles": True, **limit}).stream(spark)
+        return self._checked(self._files({"ignoreMissingFiles": True, **limit}).stream(spark))
 
     def _files(self, options: Mapping[str, object]) -> FileSource:
         options = {"recursiveFileLookup": True, **options}
-        return FileSource(self.path, "parquet", options, MESSAGE_SCHEMA)
+        schema = StructType()
+        for name, own in zip(self._names, StructType.fromDDL(MESSAGE_SCHEMA), strict=True):
+            if own.name == "msg_value":
+                # Null is a valid body, so an absent column has to read as something else.
+                schema.add(name, "string", metadata={IF_ABSENT: sql_text(_NO_BODY_COLUMN)})
+            else:
+                schema.add(name, own.dataType)
+        return FileSource(self.path, "parquet", options, schema)
+
+    @property
+    def _names(self) -> tuple[str, ...]:
+        return tuple(_BROKER_COLUMNS) if self.broker_names else MESSAGE_COLUMNS
+
+    def _checked(self, files: DataFrame) -> DataFrame:
+        _, body, _, *envelope, _ = self._names
+        lacking = F.raise_error(f"a file in {self.path} lacks one of {body}, {', '.join(envelope)}")
+        is_whole = reduce(and_, [F.col(name).isNotNull() for name in envelope])
+        value = F.when(F.col(body) == _NO_BODY_COLUMN, lacking).otherwise(F.col(body))
+        whole = files.where(F.when(is_whole, True).otherwise(lacking))
+        return whole.withColumn(body, value.cast("binary")).toDF(*MESSAGE_COLUMNS)
 
 
 @dataclass(frozen=True)

@@ -33,6 +33,7 @@ ODD_BODIES = [
     b'{"s":{"a": [1, "b"]},"x y":12345678901234567890}',
     b'{"z": { "k" : [1.50, -0, 1E+2, "\\u00e9\\ud83d\\ude42\\/\\"\\\\\\n", "[1]", {}] } }',
     b'{"s":"\xff"}',
+    *[b'{"s":%s}' % s for s in (b"1.50", b"-0", b"1e999", b'{"a":1e2}', b'"1.50"', b'"[a"')],
     b'{"z":"' + b'long \\" ' * 20_000 + b'","n":1}',
 ]
 
@@ -168,3 +169,11 @@ def test_julian_days_far_out_of_range_give_null(spark):
     days = frame(spark, "day int, second int", *rows)
     instants = days.select(F.unix_seconds(julian_instant(F.col("day"), F.col("second"))))
     assert_rows(instants, (1_735_689_661,), *[(None,)] * 3)
+
+
+def test_deep_nesting_is_sound_and_stray_bytes_can_be_read(spark):
+    deep = b'{"n":1,"z":' + b"[" * 50_000 + b"]" * 50_000 + b"}"
+    bodies = frame(spark, "msg_value binary", (deep,), (b'{"s":"a\xffb"}',))
+    parsed = Payload("n bigint, s string", replace_invalid_bytes=True).parse(bodies)
+    expected = [("sound", 1, None), ("sound", None, "a\ufffdb")]
+    assert_rows(parsed.select("body_kind", "parsed_records.*"), *expected)
