@@ -88,9 +88,6 @@ def load_exports(home: Namespace, folders_by_format: Mapping[str, str]) -> DataF
 
 
 def newest_customers(home: Namespace) -> MergeTarget:
-    """The table of each customer's newest record, into which exports are merged in any order.
-
-    An export touches customers all over the table, so nothing would be gained by slicing it.
-    """
+    """The table of each customer's newest record, into which exports are merged in any order."""
     newest = partial(keep_newest, keys=["c_custkey"], order=["exported_at"])
     return MergeTarget(home, "customer_newest", newest)

@@ -27,23 +27,25 @@ LATE_AFTER_MS = 3_600_000
 
 
 def track_distinct_readings(home: Namespace, messages: DataFrame) -> DataFrame:
-    """Store each reading once. A retry has the same body, byte for byte, under a new offset."""
-    measures = ["battery_level", "c02_level", "humidity", "temp", "lcd"]
+    """Store each reading once, with all its fields, and return the main ones.
+
+    A retry has the same body, byte for byte, under a new offset.
+    """
     day = utc_day(event_time(F.col("timestamp")))
     readings = (
-        SENSOR.fields(messages, "device_id", "timestamp", *measures)
+        SENSOR.fields(messages, *SENSOR.schema.names)
         .dropna(subset=["device_id", "timestamp"])
         .select(
-            "device_id",
-            F.col("timestamp").alias("event_ms"),
-            *measures,
+            *SENSOR.schema.names,
             bytes_digest(F.col("msg_value")).alias("body_digest"),
             # Retries share their clock, and so their partition. Wild clocks all share one.
             F.when(F.year(day).between(2000, 2099), day).alias("event_date"),
         )
+        .withColumnRenamed("timestamp", "event_ms")
     )
     table = StreamTable(home, "sensor_readings", key=["body_digest"], partition_by="event_date")
-    return append_distinct(readings, table).drop("body_digest", "event_date")
+    measures = ["battery_level", "c02_level", "humidity", "temp", "lcd"]
+    return append_distinct(readings, table).select("device_id", "event_ms", *measures)
 
 
 def track_devices(home: Namespace, messages: DataFrame) -> DataFrame:
@@ -88,8 +90,7 @@ def track_hours(home: Namespace, messages: DataFrame) -> DataFrame:
         .select(utc_hour(event_time(F.col("timestamp"))).alias("hour_start"), *values)
         .dropna(subset="hour_start")
     )
-    week = F.floor(F.unix_date(utc_day(F.col("hour_start"))) / 7)
-    hours = MergeTarget(home, "sensor_hours", combine, slice_by=week)
+    hours = MergeTarget(home, "sensor_hours", combine)
     return merge_stream(readings, summarize, hours).select(
         "hour_start",
         "cca3",

@@ -1,9 +1,11 @@
 """Order lines: extracting them, loading each item's last lines of a day, and checking the feed."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from smeltery.catalog import Namespace, data_dictionary
 from smeltery.functions.times import julian_instant
@@ -21,7 +23,7 @@ from smeltery.plans.spec import FolderTarget, Spec, TableTarget
 from smeltery.plans.steps import Custom, Filter, KeepLatest, Select
 from smeltery.sources.files import FileSource
 from smeltery.storage import materialize
-from smeltery.streaming.specs import stream_spec
+from smeltery.streaming.specs import stream_counts, stream_spec
 
 # The three steps of the sales load.
 LAST_LINES_OF_DAY = KeepLatest(["i_item_id", "cs_sold_date_sk"], order=["cs_sold_time_sk"])
@@ -42,6 +44,21 @@ EXPECTATIONS = {
     "positive_quantity": "cs_quantity > 0",
     "ships_after_sale": "cs_ship_date_sk >= cs_sold_date_sk",
 }
+STREAM_EXPECTATIONS = {
+    "has item": "i_item_id IS NOT NULL",
+    "ships_after_sale": "cs_ship_date_sk >= cs_sold_date_sk",
+    "no_loss": "cs_net_profit >= 0",
+}
+CHANNEL_COLUMNS = (
+    "cs_order_number",
+    "cs_item_sk",
+    "cs_bill_customer_sk",
+    "cs_sold_date_sk",
+    "cs_sold_time_sk",
+    "cs_quantity",
+    "cs_net_paid",
+    "channel",
+)
 EXTRACT_LIMIT = 100_000_000
 
 
@@ -88,6 +105,24 @@ def spec_custom_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_spec(spark, spec, home.catalog, home.schema).read()
 
 
+def spec_custom_reader_writer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The large order lines of both sales channels, by a spec with its own reader and writer."""
+
+    def both_channels() -> DataFrame:
+        catalog = read_raw(spark, data_dir, "catalog_sales")
+        feed = read_raw(spark, data_dir, "sales_feed").select(*catalog.columns, F.lit("feed"))
+        return catalog.withColumn("channel", F.lit("catalog")).union(feed)
+
+    def by_channel(lines: DataFrame, catalog: str, schema: str) -> str:
+        target = Namespace(spark, catalog, schema)
+        target.save(lines, "sales_channels", "overwrite", partition_by=["channel"])
+        return target.qualify("sales_channels")
+
+    spec = Spec(both_channels, by_channel, [LARGE_QUANTITIES, Select(CHANNEL_COLUMNS)])
+    home = Namespace.fresh(spark, "sales")
+    return spark.read.table(run_spec(spark, spec, home.catalog, home.schema))
+
+
 def sales_dedupe_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines without those that were sent again: one row per order and item."""
     return run_bundled_spec(spark, "order_lines", raw=data_dir)
@@ -259,6 +294,45 @@ def stream_sales_files(home: Namespace, folder: str) -> DataFrame:
     return stream_spec(home.spark, spec, home.catalog, home.schema)
 
 
+def stream_checked_sales(
+    home: Namespace,
+    folder: str,
+    files_per_batch: int | None = None,
+    after_batch: Callable[[int], None] | None = None,
+) -> DataFrame:
+    """Append the large lines of new files, counting violations of `STREAM_EXPECTATIONS`.
+
+    Returns each `expectation` with its totals over all runs so far, and the `table_rows`.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    spec = Spec(
+        source=FileSource(folder, "parquet", options, bundled_specs(home.spark).schema("sales_r")),
+        steps=[LARGE_QUANTITIES],
+        target=TableTarget("checked_sales", layer="bronze", mode="append"),
+        expectations=STREAM_EXPECTATIONS,
+    )
+    rows = stream_spec(home.spark, spec, home.catalog, home.schema, after_batch=after_batch).count()
+    totals = stream_counts(home, str(spec.target)).totals(STREAM_EXPECTATIONS)
+    return report(
+        home.spark,
+        [(*line, rows) for line in totals.collect()],
+        "expectation string, passed_rows bigint, failed_rows bigint, table_rows bigint",
+    )
+
+
+def reload_sales(
+    home: Namespace,
+    data_dir: str,
+    target: TableTarget | FolderTarget,
+    declared: StructType,
+    condition: str = "true",
+) -> None:
+    """Overwrite a target with lines of the feed. A failure is raised, and leaves the old rows."""
+    source, target = FileSource(raw_path(data_dir, "sales_feed")), replace(target, mode="overwrite")
+    spec = Spec(source, target, [Filter(condition)], declared)
+    run_spec(home.spark, spec, home.catalog, home.schema)
+
+
 def merge_sales_delivery(home: Namespace, lines: DataFrame, delivery: str) -> bool:
     """Bring the stored last lines up to date with one delivery; False if it was merged before."""
     return _last_lines(home).merge(DROP_UNUSED(lines), delivery)
@@ -271,8 +345,7 @@ def merged_sales(home: Namespace) -> DataFrame:
 
 def _last_lines(home: Namespace) -> MergeTarget:
     """Small lines are stored too: they must still hide an earlier large one that arrives late."""
-    week = F.expr("cs_sold_date_sk div 7")
-    return MergeTarget(home, "sales_last_lines", LAST_LINES_OF_DAY, slice_by=week)
+    return MergeTarget(home, "sales_last_lines", LAST_LINES_OF_DAY)
 
 
 def _with_source_tables(spark: SparkSession, data_dir: str) -> Namespace:

@@ -130,3 +130,13 @@ LENGTH_VIOLATIONS = " UNION ALL ".join(
     """
     for name, (kind, length) in _LENGTHS.items()
 )
+
+LARGE_LINES_BY_CHANNEL = """
+    SELECT cs_order_number, cs_item_sk, cs_bill_customer_sk, cs_sold_date_sk, cs_sold_time_sk,
+        cs_quantity, cs_net_paid, channel
+    FROM (
+        SELECT *, 'catalog' AS channel FROM catalog_sales
+        UNION ALL BY NAME SELECT *, 'feed' AS channel FROM sales_feed
+    )
+    WHERE cs_quantity > 50
+"""

@@ -1,6 +1,7 @@
 """Sensor messages: ingesting their topic, and checking what arrives on it."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,10 @@ from smeltery.operators.conform import conform
 from smeltery.operators.gaps import offset_gaps, offset_ranges
 from smeltery.operators.payloads import Payload
 from smeltery.sources.messages import MESSAGE_KEY, MessageFiles, MessageSource
-from smeltery.streaming.bronze import ENQUEUE_DAY, Ingestion, bronze_table, unparsed
+from smeltery.streaming.bronze import ENQUEUE_DAY, Ingestion, bronze_table
 from smeltery.streaming.preview import preview_stream
 from smeltery.streaming.quarantine import Screening
+from smeltery.streaming.tables import StreamTable
 
 TOPIC = "sensor-readings"
 # The fields of a sensor reading; `timestamp` is the device's clock.
@@ -47,9 +49,9 @@ def sensor_ingestion(
 
 
 def catch_up(home: Namespace, source: MessageSource) -> DataFrame:
-    """Run a consumer that archives the topic, and tell which offsets it has got so far."""
-    archive = sensor_ingestion(home, source, unparsed).run()
-    return offset_ranges(archive).select(F.lit(source.start).alias("start_position"), "*")
+    """Run a consumer that ingests the topic, and tell which offsets it has got so far."""
+    bronze = sensor_ingestion(home, source).run()
+    return offset_ranges(bronze).select(F.lit(source.start).alias("start_position"), "*")
 
 
 def repair_days(ingestion: Ingestion, first_day: date, last_day: date, field: str) -> DataFrame:
@@ -67,22 +69,28 @@ def repair_days(ingestion: Ingestion, first_day: date, last_day: date, field: st
     )
 
 
+def restore_dump(home: Namespace, folder: str) -> DataFrame:
+    """Ingest the new files of a broker's dump, however old, and return the table flattened.
+
+    The gateways behind that broker put stray bytes into strings, which are read as U+FFFD.
+    """
+    parse = replace(SENSOR, replace_invalid_bytes=True).to_bronze
+    return _flattened(sensor_ingestion(home, MessageFiles(folder, broker_names=True), parse).run())
+
+
+def daily_storage(table: StreamTable) -> DataFrame:
+    """For each day of a bronze table its rows, messages and humidities, `files` and bytes."""
+    days = table.read().groupBy(ENQUEUE_DAY)
+    return days.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(*MESSAGE_KEY).alias("distinct_messages"),
+        F.count("parsed_records.humidity").alias("humidity_rows"),
+    ).join(table.file_sizes(), ENQUEUE_DAY)
+
+
 def sensor_stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every sensor message, and return the bronze table with its record flattened."""
-    return (
-        _ingested(spark, data_dir)
-        .select(
-            "topic",
-            *MESSAGE_KEY,
-            "timestamp_type",
-            F.col("parsed_records").isNotNull().alias("has_record"),
-            "parsed_records.*",
-            "iot_event_timestamp",
-            "eh_enqueued_timestamp",
-            ENQUEUE_DAY,
-        )
-        .withColumnRenamed("timestamp", "event_ms")
-    )
+    return _flattened(_ingested(spark, data_dir))
 
 
 def sensor_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +105,8 @@ def sensor_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_stream_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every message that is there, and report the ranges of offsets that are not."""
-    return offset_gaps(_ingested(spark, data_dir, unparsed))
+    """Ingest every message that is there, and report the ranges of offsets that are not."""
+    return offset_gaps(_ingested(spark, data_dir))
 
 
 def sensor_rescued_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +177,19 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return census("sensor", SENSOR).unionByName(census("weather", WEATHER))
 
 
+def _flattened(bronze: DataFrame) -> DataFrame:
+    return bronze.select(
+        "topic",
+        *MESSAGE_KEY,
+        "timestamp_type",
+        F.col("parsed_records").isNotNull().alias("has_record"),
+        "parsed_records.*",
+        "iot_event_timestamp",
+        "eh_enqueued_timestamp",
+        ENQUEUE_DAY,
+    ).withColumnRenamed("timestamp", "event_ms")
+
+
 def _ingested(
     spark: SparkSession, data_dir: str, parse: Callable[[DataFrame], DataFrame] = SENSOR.to_bronze
 ) -> DataFrame:

@@ -12,9 +12,12 @@ from smeltery.errors import LoadWarning, WriteRefused
 from smeltery.jobs.inputs import CONFIG_PATH, bundled_specs, raw_path
 from smeltery.operators.payloads import Payload
 from smeltery.plans.runner import run_named_spec
+from smeltery.sources.files import TableSource
 from smeltery.sources.messages import MESSAGE_KEY
 from smeltery.streaming.bronze import ENQUEUE_DAY, Ingestion, read_days
+from smeltery.streaming.dedupe import append_distinct
 from smeltery.streaming.ingestion_files import load_ingestion
+from smeltery.streaming.tables import StreamTable
 
 _INGESTION_FILE = CONFIG_PATH / "weather.ingest.yaml"
 
@@ -63,6 +66,23 @@ def weather_latest_per_city_day(spark: SparkSession, data_dir: str) -> DataFrame
     return run_named_spec(specs, home.catalog, home.schema, "city_weather").read()
 
 
+def refine_to_silver(home: Namespace, bronze_table: str, every: str | None = None) -> DataFrame:
+    """Stream the new rows of a bronze table, by its qualified name, into `weather_silver`.
+
+    Silver has the flat reports with a country, a city and a temperature. It takes each message
+    once, also if a compaction or backfill of bronze brings it again.
+    """
+    fields = ["Country", "City", "Date", "Temperature", "Humidity", "Wind Speed", "Conditions"]
+    reports = (
+        TableSource(bronze_table)
+        .stream(home.spark)
+        .select(*MESSAGE_KEY, *map(_flat_field, fields), ENQUEUE_DAY, "etl_rec_uuid")
+        .dropna(subset=["country", "city", "temperature"])
+    )
+    silver = StreamTable(home, "weather_silver", MESSAGE_KEY, ENQUEUE_DAY)
+    return append_distinct(reports, silver, every).select(reports.columns)
+
+
 def expectation_report(ingestion: Ingestion) -> DataFrame:
     """The totals of each expectation, beside the number of rows that the table holds."""
     rows_written = F.lit(ingestion.table.read().count()).cast("bigint")

@@ -1,12 +1,18 @@
 """Joins of a large fact table with a dimension that has one row per key.
 
-Nothing is broadcast by hint, since dimensions grow too. Spark broadcasts one that it measures to be
+No dimension is broadcast by hint, since they grow too. Spark broadcasts one that it measures to be
 under its threshold; otherwise both sides are shuffled and adaptive execution splits hot keys.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.names import column, unused_name
+
+_BITMAP_WORDS = 2**20
+
 
 def join_dimension(
     facts: DataFrame, dimension: DataFrame, fact_key: str, dimension_key: str, how: str = "inner"
@@ -23,3 +29,18 @@ def unmatched_facts(
     # With plain equality, a later grouping by the key would reuse the join's partitions, and Spark
     # would then leave a hot one whole. Null-safe equality matches the same rows and avoids that.
     return facts.join(known, facts[fact_key].eqNullSafe(known["known_key"]), "left_anti")
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys are wanted and a few others, found without shuffling `rows`.
+
+    The wanted keys, which must have the same types, are hashed into a bitmap. Its size is fixed,
+    so it can be broadcast; with very many keys it merely lets more rows through.
+    """
+    hashed = F.xxhash64(*map(column, keys))
+    word = F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    place, bits = (unused_name(name, rows.columns) for name in ("_word", "_bits"))
+    bitmap = wanted.groupBy(word.alias(place)).agg(F.bit_or(bit).alias(bits))
+    is_set = (word == F.col(place)) & (F.col(bits).bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -1,10 +1,9 @@
 """Keep a stored table current, delivery by delivery, on plain Parquet files."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from smeltery.catalog import Namespace
 from smeltery.errors import SourceError, WriteRefused
@@ -13,102 +12,90 @@ from smeltery.functions.schemas import parse_schema
 from smeltery.journal import Journal, Record
 from smeltery.storage import StoragePath
 
-_SLICE = "merge_slice"
-# Slice numbers wrap around here, which bounds the folders of a merge whatever the data holds.
-_MAX_SLICES = 4_096
-
 
 @dataclass(frozen=True)
 class MergeTarget:
-    """A table whose next state is `combine` of its stored rows and a delivery's rows.
+    """A table whose rows are `combine` of the rows of all deliveries.
 
-    Parquet tables have no MERGE, and overwriting one in place loses rows if the job stops halfway.
-    So each merge writes to a new folder and then stores a receipt that names the current folders.
-    A merge without a receipt never happened, and a delivery with one is not applied again. Readers
-    use the catalog view `name`, which moves to the new folders in one step.
+    A merge stores only its own delivery, reduced by `combine`, as a delta, so it costs what the
+    delivery costs however large the table is. Reading combines the deltas, and `compact` folds them
+    into one. So `combine` must give the same result however its input was combined before.
 
-    `slice_by` is a whole number that depends on the key only, such as the week of a sale. A merge
-    then reads and rewrites only the slices that its delivery touches.
+    Each change writes a new folder and then stores a receipt that names the current ones. A change
+    without a receipt never happened, and a delivery with one is not applied again.
     """
 
     namespace: Namespace
     name: str
     combine: Callable[[DataFrame], DataFrame]
-    slice_by: Column | None = None
 
     @property
     def folder(self) -> StoragePath:
         return self.namespace.location / self.name
 
+    def exists(self) -> bool:
+        return self._receipts.last_number() > 0
+
     def merge(self, rows: DataFrame, delivery: str, part: int = 0) -> bool:
         """Apply a delivery; False if it was applied before.
 
         A delivery may come in parts with rising numbers, as a stream comes in batches.
         """
-        number, receipt = self._last_receipt()
-        is_new = part > receipt["applied"].get(delivery, -1)
-        if is_new:
-            receipt = {
-                **self._write(rows, receipt),
-                "applied": {**receipt["applied"], delivery: part},
-            }
-            if not self._receipts.add(number + 1, [receipt]):
-                raise WriteRefused(f"another merge into {self.name} finished first")
-        self._publish(receipt)
-        return is_new
+        number = self._receipts.last_number()
+        receipt = self._receipts.get(number)[0] if number else {"deltas": [], "applied": {}}
+        if part <= receipt["applied"].get(delivery, -1):
+            return False
+        reduced = self.combine(rows)
+        schema = parse_schema(receipt["schema"]) if number else reduced.schema.toNullable()
+        if sorted(reduced.columns) != sorted(schema.names):
+            raise WriteRefused(f"{delivery} does not have the columns of {self.name}")
+        deltas = [*receipt["deltas"], self._write(reduced.to(schema))]
+        applied = {**receipt["applied"], delivery: part}
+        self._commit(number + 1, {"schema": schema.json(), "deltas": deltas, "applied": applied})
+        return True
 
     def read(self) -> DataFrame:
-        """The current rows. Later merges do not disturb the returned DataFrame."""
+        """The current rows. Later changes do not disturb the returned DataFrame."""
+        return self._read(self._last_receipt()[1])
+
+    def compact(self) -> None:
+        """Fold all deltas into one, and show it to SQL users as the catalog view `name`."""
         number, receipt = self._last_receipt()
-        if not number:
-            raise SourceError(f"nothing has been merged into {self.name} yet")
-        return self._read(receipt, receipt["slices"].values())
+        if len(receipt["deltas"]) > 1:
+            receipt = {**receipt, "deltas": [self._write(self._read(receipt))]}
+            self._commit(number + 1, receipt)
+        files = quote(str(self.folder / receipt["deltas"][0]))
+        view = self.namespace.qualify(self.name)
+        self.namespace.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
 
     def superseded_folders(self) -> list[str]:
-        """The folders that earlier merges wrote and the table no longer needs, for housekeeping."""
+        """The folders that compactions have made unnecessary, for housekeeping."""
         number, current = self._last_receipt()
-        earlier = (self._receipts.get(past)[0]["slices"].values() for past in range(1, number))
-        unused = set().union(*earlier) - set(current["slices"].values())
-        return [f"{self.folder}/{path}" for path in sorted(unused)]
+        earlier = (self._receipts.get(past)[0]["deltas"] for past in range(1, number))
+        unused = set().union(*earlier) - set(current["deltas"])
+        return [f"{self.folder}/{name}" for name in sorted(unused)]
 
     @property
     def _receipts(self) -> Journal:
-        schema = "schema string, slices map<string, string>, applied map<string, bigint>"
+        schema = "schema string, deltas array<string>, applied map<string, bigint>"
         return Journal(self.folder / "receipts", schema)
 
     def _last_receipt(self) -> tuple[int, Record]:
-        number = self._receipts.last_number()
-        return number, self._receipts.get(number)[0] if number else {"slices": {}, "applied": {}}
-
-    def _write(self, rows: DataFrame, receipt: Record) -> Record:
-        """Write the combined rows of the touched slices, and return where all slices now are."""
-        slices = dict(receipt["slices"])
-        slice_by = F.lit(0) if self.slice_by is None else self.slice_by
-        slice_number = F.pmod(F.coalesce(slice_by, F.lit(0)), F.lit(_MAX_SLICES))
-        touched = list(slices)
-        if slices and self.slice_by is not None:
-            numbers = rows.agg(F.collect_set(slice_number)).first()[0]
-            touched = [f"{_SLICE}={number}" for number in numbers]
-        if stored := [slices.pop(name) for name in touched if name in slices]:
-            rows = self._read(receipt, stored).unionByName(rows)
-
-        combined, output = self.combine(rows), self.folder.unique_child("merge")
-        combined.withColumn(_SLICE, slice_number).write.partitionBy(_SLICE).parquet(str(output))
-        for name in output.names():
-            if name.startswith(_SLICE):
-                slices[name] = f"{output.name}/{name}"
-        return {"schema": combined.schema.json(), "slices": slices}
-
-    def _read(self, receipt: Record, paths: Iterable[str]) -> DataFrame:
-        reader, folder = self.namespace.spark.read, str(self.folder)
-        schema = parse_schema(receipt["schema"])
-        return reader.schema(schema).parquet(*[f"{folder}/{path}" for path in paths])
-
-    def _publish(self, receipt: Record) -> None:
-        if paths := ",".join(receipt["slices"].values()):
-            rows = "SELECT * FROM parquet." + quote(f"{self.folder}/{{{paths}}}")
-        else:
-            schema = parse_schema(receipt["schema"]).toNullable().toDDL()
-            rows = f"SELECT inline(CAST(array() AS array<struct<{schema}>>))"
-        view = self.namespace.qualify(self.name)
-        self.namespace.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+        if not (number := self._receipts.last_number()):
+            raise SourceError(f"nothing has been merged into {self.name} yet")
+        return number, self._receipts.get(number)[0]
+
+    def _commit(self, number: int, receipt: Record) -> None:
+        if not self._receipts.add(number, [receipt]):
+            raise WriteRefused(f"another change of {self.name} finished first")
+
+    def _write(self, rows: DataFrame) -> str:
+        delta = self.folder.unique_child("delta")
+        rows.write.parquet(str(delta))
+        return delta.name
+
+    def _read(self, receipt: Record) -> DataFrame:
+        schema, folder = parse_schema(receipt["schema"]), str(self.folder)
+        paths = [f"{folder}/{name}" for name in receipt["deltas"]]
+        rows = self.namespace.spark.read.schema(schema).parquet(*paths)
+        return rows if len(paths) == 1 else self.combine(rows).to(schema)

@@ -10,18 +10,15 @@ from pyspark.sql import functions as F
 
 from smeltery.catalog import Namespace
 from smeltery.errors import SpecError, WriteRefused
-from smeltery.functions.times import utc_day, utc_midnight
-from smeltery.journal import Journal
+from smeltery.functions.times import utc_midnight
 from smeltery.operators.expectations import Tally, count_expectations
-from smeltery.operators.reports import report
 from smeltery.sources.messages import MESSAGE_KEY, MessageSource
+from smeltery.streaming.counts import BatchCounts
 from smeltery.streaming.runs import Batch, consume
 from smeltery.streaming.tables import RESET_ALLOWED, StreamTable
 
 ENQUEUE_DAY = "eh_enqueued_date"
 
-_COUNTS_SCHEMA = "batch_id bigint, expectation string, passed_rows bigint, failed_rows bigint"
-
 
 def bronze_table(
     namespace: Namespace, name: str, comment: str | None = None, reset_allowed: bool = False
@@ -31,11 +28,6 @@ def bronze_table(
     return StreamTable(namespace, name, MESSAGE_KEY, ENQUEUE_DAY, comment, properties)
 
 
-def unparsed(messages: DataFrame) -> DataFrame:
-    """The rows of an archive: messages as they came, byte for byte, with their enqueue day."""
-    return messages.withColumn(ENQUEUE_DAY, utc_day(F.col("msg_timestamp")))
-
-
 def read_days(table: StreamTable, first_day: date, last_day: date) -> DataFrame:
     """The messages enqueued on these days, inclusive. Files of other days are not opened."""
     return table.read().where(F.col(ENQUEUE_DAY).between(first_day, last_day))
@@ -83,13 +75,7 @@ class Ingestion:
 
     def expectation_totals(self) -> DataFrame:
         """`passed_rows` and `failed_rows` of each `expectation` over all batches so far."""
-        zeros = [(None, name, 0, 0) for name in self.expectations]
-        return (
-            self.batch_counts()
-            .unionByName(report(self.table.namespace.spark, zeros, _COUNTS_SCHEMA))
-            .groupBy("expectation")
-            .agg(*[F.sum(name).alias(name) for name in ("passed_rows", "failed_rows")])
-        )
+        return self._counts.totals(self.expectations)
 
     def backfill(self, first_day: date, last_day: date) -> None:
         """Parse the messages of these days again, in batch, and replace exactly those days.
@@ -120,8 +106,8 @@ class Ingestion:
         return stream
 
     @property
-    def _counts(self) -> Journal:
-        return Journal(self.table.folder / "expectations", _COUNTS_SCHEMA)
+    def _counts(self) -> BatchCounts:
+        return BatchCounts(self.table.folder / "expectations")
 
     def _store(self, batch: Batch) -> None:
         if not self.expectations:
@@ -134,7 +120,7 @@ class Ingestion:
             tally = Tally(batch.rows, self.expectations)
             self.table.append(tally.rows, is_replay=False)
             counts = tally.counts
-        self._counts.add(batch.id, [{"batch_id": batch.id, **count._asdict()} for count in counts])
+        self._counts.add(batch.id, counts)
 
 
 def _fingerprint(messages: DataFrame) -> tuple[int, int | None]:

@@ -1,32 +1,46 @@
 """Apply a spec to files as they arrive."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.catalog import Namespace
 from smeltery.errors import SpecError
+from smeltery.operators.expectations import Tally
+from smeltery.operators.reports import no_rows
 from smeltery.plans.runner import apply_step
 from smeltery.plans.spec import Spec, TableTarget
 from smeltery.sources.files import FileSource
-from smeltery.streaming.runs import append_stream
+from smeltery.storage import StoragePath
+from smeltery.streaming.counts import BatchCounts
+from smeltery.streaming.runs import Batch, append_stream, consume
 
 
 def stream_spec(
-    spark: SparkSession, spec: Spec, catalog: str, schema: str, every: str | None = None
+    spark: SparkSession,
+    spec: Spec,
+    catalog: str,
+    schema: str,
+    every: str | None = None,
+    after_batch: Callable[[int], None] | None = None,
 ) -> DataFrame:
     """Load each new file of the spec's source exactly once, and return the target table.
 
     Files are read with the source's schema, or else with the spec's. Steps that compare rows with
     each other cannot be decided file by file, and are rejected before the stream starts.
+    Expectations only count; `stream_counts` has the result. `after_batch` is called with the id of
+    each batch whose rows have been stored.
     """
-    source, target = spec.source, spec.target
+    source, target, namespace = spec.source, spec.target, Namespace(spark, catalog, schema)
     if not isinstance(source, FileSource):
         raise SpecError("a streamed spec needs a file source")
     if not isinstance(target, TableTarget) or target.mode.lower() != "append":
         raise SpecError("a streamed spec needs a table target in mode append")
-    if spec.expectations:
-        raise SpecError("a streamed spec cannot count expectations")
+    is_plain = namespace.keeps_plain_files(target.format)
+    if not is_plain and (spec.expectations or after_batch):
+        raise SpecError("only a stream into a table of plain files can be followed batch by batch")
     for position, step in enumerate(spec.all_steps, start=1):
         if not step.row_wise:
             raise SpecError(f"step {position} ({step.name}) cannot run on a stream")
@@ -34,7 +48,40 @@ def stream_spec(
     rows = replace(source, schema=source.schema or spec.schema).stream(spark)
     for position, step in enumerate(spec.all_steps, start=1):
         rows = apply_step(rows, step, position)
-    namespace = Namespace(spark, catalog, schema)
+    try:
+        rows.selectExpr(*spec.expectations.values())
+    except AnalysisException as error:
+        raise SpecError(f"expectations: {error.getMessage()}") from error
+    table = str(target)
     layout = {"format": target.format, "partitionBy": list(target.partition_by) or None}
-    append_stream(rows, namespace, str(target), every, **layout)
+    if not is_plain:
+        append_stream(rows, namespace, table, every, **layout)
+        return target.read(namespace)
+
+    target.write(no_rows(spark, rows.schema).to(rows.schema.toNullable()), namespace)
+    progress, columns = _progress(namespace, table), target.read(namespace).schema
+
+    def handle(batch: Batch) -> None:
+        """Rows need no key: a batch is written beside the table once, and its files moved in."""
+        written = progress / "batches" / str(batch.id)
+        if not written.exists():
+            tally, draft = Tally(batch.rows, spec.expectations), progress.unique_child("draft")
+            tally.rows.to(columns).write.save(str(draft), **layout)
+            stream_counts(namespace, table).add(batch.id, tally.counts)
+            draft.move_to(written)
+        namespace.add_files(table, written)
+        if after_batch:
+            after_batch(batch.id)
+
+    consume(rows, progress, handle, every)
+    spark.catalog.refreshTable(namespace.qualify(table))
     return target.read(namespace)
+
+
+def stream_counts(namespace: Namespace, table: str) -> BatchCounts:
+    """What the expectations of the spec that streams into a table have counted."""
+    return BatchCounts(_progress(namespace, table) / "expectations")
+
+
+def _progress(namespace: Namespace, table: str) -> StoragePath:
+    return namespace.location / "stream-progress" / table

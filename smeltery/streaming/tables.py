@@ -11,11 +11,14 @@ from smeltery.catalog import Namespace
 from smeltery.errors import WriteRefused
 from smeltery.functions.names import quote, sql_text
 from smeltery.functions.schemas import widen
-from smeltery.storage import StoragePath, cached
+from smeltery.journal import Journal
+from smeltery.operators.joins import probably_among
+from smeltery.storage import StoragePath, cached, materialize
 
 RESET_ALLOWED = "pipelines.reset.allowed"
 
 _GENERATION = "generation-"
+_COMPACTED = "compacted"
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,7 @@ class StreamTable:
         return self.folder / "progress"
 
     def read(self) -> DataFrame:
+        self._finish_compaction()
         self.namespace.spark.catalog.refreshTable(self._qualified)
         return self.namespace.read(self.name)
 
@@ -55,7 +59,9 @@ class StreamTable:
         Old rows are not rewritten; they read as null in what was added.
         """
         if not self.namespace.has(self.name):
-            self._register(schema, self.properties)
+            saved = self._saved_properties.get(self._saved_properties.last_number())
+            self._register(schema, saved[0]["properties"] if saved else self.properties)
+            self._finish_compaction()
             return
         self._check_ownership()
         stored = self.read().schema
@@ -71,18 +77,40 @@ class StreamTable:
             self._insert(rows)
 
     def append_missing(self, rows: DataFrame, is_replay: bool) -> None:
-        """Append the rows whose key is not stored yet, reading only the partitions they fall in."""
-        if not self._rows_folder.has_entries():
-            self._insert(rows)
-            return
+        """Append the rows whose key is not stored yet, in about one file per task and partition.
+
+        Only the partitions that they fall in are read, and only keys like theirs are shuffled.
+        """
         if is_replay:
             self._recover_partitions()
         rows.sparkSession.catalog.refreshTable(self._qualified)
         stored = rows.sparkSession.table(self._qualified)
-        with cached(rows):
+        with cached(rows.to(stored.schema)) as missing:
+            if self._rows_folder.has_entries():
+                if self.partition_by:
+                    stored = stored.where(_has_value_of(missing, self.partition_by))
+                similar = probably_among(stored, missing, self.key)
+                missing = missing.join(similar, list(self.key), "left_anti")
             if self.partition_by:
-                stored = stored.where(_has_value_of(rows, self.partition_by))
-            self._insert(rows.join(stored, list(self.key), "left_anti"))
+                missing = missing.repartitionByRange(self.partition_by, *self.key)
+            self._insert(missing)
+
+    def file_sizes(self, partitions: Column | str = "true") -> DataFrame:
+        """The number of `files` and the `stored_bytes` of each partition that meets a condition."""
+        rows = self.read().where(partitions)
+        files = rows.select(self.partition_by, "_metadata.file_path", "_metadata.file_size")
+        sizes = [F.count("*").alias("files"), F.sum("file_size").alias("stored_bytes")]
+        return files.distinct().groupBy(self.partition_by).agg(*sizes)
+
+    def compact(self, partitions: Column | str, file_bytes: int = 256 * 2**20) -> None:
+        """Merge the small files of the partitions that meet a condition. Call it between runs.
+
+        No row changes, nor does the stream's progress. The new files are complete before any old
+        one is set aside, and a switch that was stopped is finished by the next read or run.
+        """
+        # Small files shrink when merged, so their size overstates how many will be needed.
+        while self._compact_once(partitions, file_bytes):
+            self._finish_compaction()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` fall, and no others."""
@@ -103,6 +131,35 @@ class StreamTable:
         self._generation(1).make_folder()
         self._register(schema, properties)
 
+    def _compact_once(self, partitions: Column | str, file_bytes: int) -> bool:
+        needed = F.ceil(F.col("stored_bytes") / file_bytes)
+        sizes = self.file_sizes(partitions).where(F.col("files") >= 2 * needed)
+        plan = materialize(sizes.select(self.partition_by, needed).toDF("_of", "_n"), "plan")
+        if not (files := plan.agg(F.sum("_n")).first()[0]):
+            return False
+        rows, draft = self.read().where(partitions), self.folder.unique_child("compacting")
+        planned = rows.join(plan, F.col(self.partition_by).eqNullSafe(F.col("_of")))
+        dealt = planned.repartition(files, self.partition_by, F.pmod(F.xxhash64(*self.key), "_n"))
+        dealt.drop(*plan.columns).write.parquet(str(draft), partitionBy=self.partition_by)
+        draft.move_to(self.folder / _COMPACTED)
+        return True
+
+    def _finish_compaction(self) -> None:
+        compacted = self.folder / _COMPACTED
+        if compacted.exists():
+            stored, replaced = self._rows_folder, self.folder.unique_child("replaced")
+            for name in compacted.names():
+                if name.startswith(f"{self.partition_by}="):
+                    if (stored / name).exists():
+                        (stored / name).move_to(replaced / name)
+                    (compacted / name).move_to(stored / name)
+            compacted.move_to(replaced / _COMPACTED)
+
+    @property
+    def _saved_properties(self) -> Journal:
+        folder = self.namespace.location / self.name / "properties"
+        return Journal(folder, "properties map<string, string>")
+
     @property
     def _qualified(self) -> str:
         return self.namespace.qualify(self.name)
@@ -138,8 +195,12 @@ class StreamTable:
             self._recover_partitions()
 
     def _unregister(self) -> dict[str, str]:
-        """Drop the catalog entry and return its properties. The table is external: files stay."""
+        """Drop the catalog entry and return its properties. The table is external: files stay.
+
+        The properties are saved first, so that a stop before the table is back loses no guard.
+        """
         properties = self.stored_properties()
+        self._saved_properties.add_next(lambda _: [{"properties": properties}])
         self.namespace.spark.sql(f"DROP TABLE {self._qualified}")
         return properties
 

@@ -1,13 +1,11 @@
 """Keep a table of per-key results up to date from a stream."""
 
 from collections.abc import Callable
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
 from smeltery.operators.merge import MergeTarget
 from smeltery.operators.reports import no_rows
-from smeltery.storage import cached
 from smeltery.streaming.runs import Batch, consume
 
 
@@ -21,16 +19,13 @@ def merge_stream(
 
     The target's `combine` must give the same result however rows are cut into batches, as sums,
     maxima and sketch unions do. The table is the only state, so no watermark is needed to bound
-    it, and no row is ever too late.
+    it, and no row is ever too late. Each batch adds a delta, so compact the target between runs.
     """
 
     def handle(batch: Batch) -> None:
-        summary = summarize(batch.rows)
-        # A sliced target looks at a delivery twice: first for the slices that it touches.
-        with nullcontext() if target.slice_by is None else cached(summary):
-            target.merge(summary, "stream", batch.id)
+        target.merge(summarize(batch.rows), "stream", batch.id)
 
     consume(stream, target.folder / "progress", handle, every)
-    if not target.namespace.has(target.name):
+    if not target.exists():
         target.merge(summarize(no_rows(stream.sparkSession, stream.schema)), "nothing")
     return target.read()

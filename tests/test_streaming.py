@@ -26,13 +26,13 @@ from smeltery.sources.messages import (
     from_broker_columns,
     message_source,
 )
-from smeltery.storage import shared_folder
+from smeltery.storage import StoragePath, shared_folder
 from smeltery.streaming.bronze import Ingestion, bronze_table, read_days
 from smeltery.streaming.preview import preview_stream
 from smeltery.streaming.quarantine import Screening
 from smeltery.streaming.specs import stream_spec
 from smeltery.streaming.tables import StreamTable
-from tests.support import assert_rows, bag, frame, rows_of
+from tests.support import assert_rows, bag, frame, rows_of, settings
 
 PAYLOAD = Payload("n bigint")
 
@@ -253,6 +253,7 @@ def test_retries_are_recognised_across_batches_and_restarts(home, topic, break_o
     topic.send(*bodies, {**bodies[0], "undeclared": 1}, day=28)
     stored = readings.track_distinct_readings(home, topic.stream())
     assert_rows(stored.select("event_ms"), *[(1_741_000_000_000,)] * 2, (-1,), (2**62,))
+    assert {"cn", "latitude", "scale"} < set(home.read("sensor_readings").columns)
 
 
 def test_a_late_reading_never_replaces_a_newer_one(home, topic, break_off):
@@ -260,7 +261,7 @@ def test_a_late_reading_never_replaces_a_newer_one(home, topic, break_off):
     break_off(lambda: readings.track_devices(home, topic.stream()), MergeTarget, "merge")
     topic.send({"device_id": 1, "timestamp": 8, "lcd": "red"}, {"device_id": 1, "timestamp": 2**62})
     assert_rows(readings.track_devices(home, topic.stream()), (1, 9, 0, 1, None, None, None, 3))
-    assert home.read("sensor_devices").count() == 1
+    assert home.spark.read.parquet(f"{home.location}/sensor_devices/delta-*").count() == 2
 
 
 def test_a_late_reading_corrects_its_hour(home, topic, break_off):
@@ -350,3 +351,48 @@ def test_a_broker_login_uses_tls_and_is_never_printed():
 def test_a_faulty_message_source_is_rejected(config):
     with pytest.raises(SourceError):
         message_source(config)
+
+
+def test_a_guard_survives_a_stop_while_the_table_is_widened(home, topic, ingestion, monkeypatch):
+    ingestion = replace(ingestion, table=bronze_table(home, "t", reset_allowed=True))
+    topic.send({"n": 1})
+    ingestion.run()
+    guard = "pipelines.reset.allowed = false"
+    home.spark.sql(f"ALTER TABLE {home.qualify('t')} SET TBLPROPERTIES ({guard})")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StreamTable, "_register", lambda *arguments: 1 / 0)
+        replace(ingestion, parse=Payload("n bigint, new string").to_bronze).run()
+    with pytest.raises(WriteRefused):
+        ingestion.full_refresh()
+
+
+@pytest.mark.parametrize("lacking", ["msg_value", "msg_offset"])
+def test_a_file_without_the_envelope_fails_and_stores_nothing(spark, topic, ingestion, lacking):
+    message = (None, b"{}", "t", 0, 0, datetime(2025, 3, 1, tzinfo=UTC), 0)
+    frame(spark, MESSAGE_SCHEMA, message).drop(lacking).write.parquet(str(topic.folder / "bad"))
+    with pytest.raises(StreamingQueryException, match="lacks one of"):
+        ingestion.run()
+    assert offsets(ingestion.table.read()) == []
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [0, 2])
+def test_a_stopped_compaction_changes_no_row(topic, ingestion, monkeypatch, moves_before_the_stop):
+    for day in (1, 1, 2, 2):
+        topic.send({"n": day}, day=day)
+    rows, files = rows_of(ingestion.run()), data_files(ingestion.table)
+    moves = iter([StoragePath.move_to] * moves_before_the_stop)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(StoragePath, "move_to", lambda *paths: next(moves)(*paths))
+        ingestion.table.compact("eh_enqueued_date < '2025-03-02'")
+    assert rows_of(ingestion.table.read()) == rows
+    ingestion.table.compact("eh_enqueued_date < '2025-03-02'")
+    assert rows_of(ingestion.run()) == rows and data_files(ingestion.table)[1:] == files[2:]
+
+
+def test_a_batch_of_many_days_writes_few_files(home):
+    table = StreamTable(home, "t", ["id"], "day")
+    rows = home.spark.range(5_000).withColumn("day", F.col("id") % 20).repartition("id")
+    table.prepare(rows.schema)
+    with settings(home.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.append_missing(rows, is_replay=False)
+    assert table.read().count() == 5_000 and len(data_files(table)) <= 20 + 8
