@@ -13,6 +13,7 @@ from tests.support import assert_matches_sql, bag, sql_bag
         (sales.sales_coded_spec_load, sales_sql.PLAIN_SALES),
         (sales.spec_filter_before_rank, sales_sql.LAST_LARGE_SALES),
         (sales.spec_custom_step, sales_sql.LAST_ORDERS_OF_CUSTOMERS),
+        (sales.spec_custom_reader_writer, sales_sql.LARGE_LINES_BY_CHANNEL),
         (sales.item_current_version, sales_sql.CURRENT_ITEMS),
         (sales.sales_extract_to_folder, sales_sql.LINES_WITH_ITEMS),
         (sales.sales_extract_to_bronze, sales_sql.BRONZE_EXTRACT),
@@ -49,7 +50,10 @@ def test_each_kept_line_carries_one_row_of_its_customer(spark, data_dir, duck):
     assert customers <= set(exported)
 
 
-def test_limited_extract_takes_half_the_lines_before_joining(spark, data_dir, duck):
+def test_limited_extract_takes_half_the_lines_before_joining(
+    spark, data_dir, duck, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(sales, "_extract_folder", lambda home: str(tmp_path / "extract"))
     every_line = sql_bag(
         duck,
         """
@@ -61,6 +65,9 @@ def test_limited_extract_takes_half_the_lines_before_joining(spark, data_dir, du
     taken = bag(sales.sales_limited_extract(spark, data_dir))
     assert taken.total() == every_line.total() // 2
     assert taken <= every_line
+    extract = spark.read.parquet(str(tmp_path / "extract"))
+    assert len(extract.columns) == 56 and bag(extract) <= sql_bag(duck, sales_sql.LINES_WITH_ITEMS)
+    assert extract.count() == sum(copies for line, copies in taken.items() if line[-1])
 
 
 def test_column_profile_is_exact_on_nulls_and_close_on_distinct_values(spark, data_dir, duck):

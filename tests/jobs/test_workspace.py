@@ -59,12 +59,16 @@ def test_search_equals_a_scan_of_every_line(spark, data_dir, objects):
 
 
 def test_table_usage_equals_a_count_of_every_word(spark, data_dir, objects):
-    users = defaultdict(list)
+    users, times = defaultdict(list), defaultdict(list)
     for entry in objects:
         if entry["object_type"] == "NOTEBOOK":
             for word in re.findall(rb"\w+", (entry["content"] or b"").lower()):
                 if word[1:].endswith(b"_bronze"):
                     users[word.decode()].append(entry["object_id"])
-    expected = Counter((table, len(set(ids)), len(ids)) for table, ids in users.items())
-    usage = workspace.notebook_table_usage(spark, data_dir).drop("last_modified")
-    assert expected and rows_of(usage) == expected
+                    times[word.decode()].append(entry["modified_at"])
+    expected = Counter(
+        (table, len(set(ids)), len(ids), max(filter(None, times[table]), default=None))
+        for table, ids in users.items()
+    )
+    usage = workspace.notebook_table_usage(spark, data_dir).toArrow().to_pylist()
+    assert expected and Counter(tuple(row.values()) for row in usage) == expected

@@ -104,6 +104,7 @@ RAW_TABLES = {
     "customer_feed": _anything,
     "taxi_trips": _anything,
     "sensor_messages": _sensor_message,
+    "gateway_messages": _sensor_message,
     "weather_messages": _weather_message,
     "employee_workbooks": _upload,
     "workspace_objects": _workspace_object,
