@@ -5,5 +5,6 @@ A null text counts as empty. Other columns are ignored whatever they are called:
 scores documents leaves them out, and one that filters or rewrites documents passes them on.
 
 Texts are always processed whole, so a task needs memory in proportion to its longest text.
+Executors need this package installed.
 Intermediate results are Parquet in `spark.checkpoint.dir`, and survive the loss of executors.
 """

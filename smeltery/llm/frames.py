@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.names import column, unused_name
 from smeltery.operators.expectations import Tally
+from smeltery.operators.joins import probably_among
 from smeltery.storage import shared_folder
 
 # What tells rows apart, so that findings return to the right one even if a doc_id is repeated.
 ROW_KEY = ("doc_id", "text_key")
-_BITMAP_WORDS = 2**20
 # In force while a result is being settled. Neither changes any row.
 _WHILE_SETTLING = {
-    # Nothing needs the job's shuffle files afterwards, so they need not wait for garbage collection.
+    # Nothing needs the job's shuffle files afterwards, so they are freed at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch of texts is held several times over, by the JVM and by Python.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -78,16 +78,8 @@ def join_on(
 
 
 def look_up(wanted: DataFrame, rows: DataFrame) -> DataFrame:
-    """Join a few narrow rows to the many wide `rows` with their `doc_id`.
-
-    A bitmap of the hashed ids turns most other rows away before the join would shuffle them. Its
-    size is fixed, so it can be broadcast; with very many ids it merely lets more rows through.
-    """
-    word = F.pmod(F.shiftright(F.xxhash64("doc_id"), 6), _BITMAP_WORDS)
-    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_set = (word == bitmap["word"]) & (bitmap["bits"].bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "semi").join(wanted, "doc_id")
+    """Join narrow rows to the wide `rows` with their `doc_id`, shuffling few of the others."""
+    return probably_among(rows, wanted, ["doc_id"]).join(wanted, "doc_id")
 
 
 def with_finding(docs: DataFrame, findings: DataFrame, finding: str) -> tuple[DataFrame, str]:
@@ -104,6 +96,6 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Documents with a new `text`. An integer column `n_chars` follows where the length changes."""
     rewritten = {"text": text}
     if (kind := dict(docs.dtypes).get("n_chars")) in ("int", "bigint"):
-        changed = F.length(text) != F.length("text")
-        rewritten["n_chars"] = F.when(changed, F.length(text).cast(kind)).otherwise(F.col("n_chars"))
+        changed = F.when(F.length(text) != F.length("text"), F.length(text).cast(kind))
+        rewritten["n_chars"] = F.coalesce(changed, F.col("n_chars"))
     return docs.withColumns(rewritten)

@@ -32,9 +32,9 @@ _CONTAINERS = frozenset(
 )
 _BLOCKS = _TEXT_BLOCKS | _CONTAINERS
 _RAW_TEXT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
-_WIDGETS = "audio|button|canvas|object|select|svg|template|video"
+_WIDGET_TAGS = frozenset("audio button canvas object select svg template video".split())
 # The open elements that a start tag ends. Every block also ends a paragraph.
-_ENDED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+_ENDED_BY = dict(li="li", dd="dd dt", dt="dd dt", td="td th", th="td th", tr="td th tr")
 _IMPLIED_ENDS = {tag: {"p", *_ENDED_BY.get(tag, "").split()} for tag in _BLOCKS}
 _TAG_ROLES = {
     "article": Role.ARTICLE,
@@ -61,7 +61,6 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_WIDGET_TAGS = frozenset(_WIDGETS.split("|"))
 
 
 class PageBlocks:

@@ -54,7 +54,9 @@ RULES = (
     Rule("exclamations", "n_exclamations < 0.05 * n_words", "n_exclamations > 0.3 * n_words + 1"),
     Rule("stutter", "n_stutters < 0.05 * n_words", "n_stutters > 0.2 * n_words + 1"),
     Rule(
-        "vocabulary", "n_distinct_words > pow(n_words, 0.8)", "n_distinct_words < pow(n_words, 0.75)"
+        "vocabulary",
+        "n_distinct_words > pow(n_words, 0.8)",
+        "n_distinct_words < pow(n_words, 0.75)",
     ),
     Rule("repeats", "n_repeat_words < 0.05 * n_words", "n_repeat_words > 0.3 * n_words"),
     Rule("repeated_lines", "n_dup_lines < 0.1 * (n_lines - 2)", "n_dup_lines > 0.3 * n_lines + 1"),
@@ -68,7 +70,7 @@ RULES = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each rule is right when it votes on either kind."""
+    """The share of good documents, and how often each rule's votes are right on either kind."""
 
     good_share: float
     accuracy_on_good: Sequence[float]
@@ -95,7 +97,9 @@ class LabelModel:
         return 1 / (1 + F.exp(-sum(evidence, F.lit(self.prior_log_odds()))))
 
 
-def fit_label_model(votes: Sequence[Sequence[int]], counts: Sequence[int], rules: int) -> LabelModel:
+def fit_label_model(
+    votes: Sequence[Sequence[int]], counts: Sequence[int], rules: int
+) -> LabelModel:
     """Expectation-maximisation on combinations of votes and how often each occurs."""
     votes, counts = np.array(votes).reshape(len(counts), rules), np.array(counts, float)
     says_good, says_bad = (votes == GOOD).astype(float), (votes == BAD).astype(float)

@@ -136,12 +136,10 @@ def _findings(docs: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:
         .agg((F.min("start") - reach).alias("low"), (F.max("start") + reach).alias("high"))
         .withColumn("bin", F.explode(F.sequence(F.col("bin") - 1, F.col("bin") + 1)))
     )
-    complements = reduce(
-        or_,
-        [(F.col("role") == own) & F.col("partner").isin(*rest) for own, rest in _COMPLEMENTS.items()],
-    )
+    role, partner = F.col("role"), F.col("partner")
+    pairings = [(role == own) & partner.isin(*others) for own, others in _COMPLEMENTS.items()]
     linked = join_on(parts.where("NOT is_strong"), intervals, [*ROW_KEY, "scope", "bin"]).where(
-        F.col("start").between(F.col("low"), F.col("high")) & complements
+        F.col("start").between(F.col("low"), F.col("high")) & reduce(or_, pairings)
     )
     strong = parts.where("is_strong")
     added = join_on(linked, strong, [*ROW_KEY, "start", "end"], "anti").select(parts.columns)

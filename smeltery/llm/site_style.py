@@ -23,7 +23,9 @@ from smeltery.llm.html_blocks import PageBlocks
 from smeltery.llm.page_pruning import Variety, main_text
 from smeltery.llm.texts import decoded, slices
 
-_NODE = pa.struct({"path": pa.int64(), "parent": pa.int32(), "style": pa.int64(), "role": pa.int8()})
+_NODE = pa.struct(
+    {"path": pa.int64(), "parent": pa.int32(), "style": pa.int64(), "role": pa.int8()}
+)
 _BLOCK = pa.struct({"node": pa.int32(), "text": pa.string(), "link_chars": pa.int32()})
 _PARSED = """
     nodes array<struct<path: bigint, parent: int, style: bigint, role: tinyint>>,
@@ -55,7 +57,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     site = F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
     rows = pages.select("page_id", url, site.alias("site"), F.col("html").cast("string"))
-    return settle(rows.mapInArrow(_parse, f"{rows.drop('html').schema.toDDL()}, {_PARSED}"), "pages")
+    carried = rows.drop("html").schema.toDDL()
+    return settle(rows.mapInArrow(_parse, f"{carried}, {_PARSED}"), "pages")
 
 
 def build_style_trees(parsed: DataFrame) -> DataFrame:
@@ -85,8 +88,8 @@ def build_style_trees(parsed: DataFrame) -> DataFrame:
     )
     nodes = settle(nodes, "style_nodes")
     roots = nodes.where((F.col("path") == _ROOT_PATH) & (F.col("pages") > 1))
-    base = F.log("site_pages")
-    return join_on(nodes, roots.select("site", F.col("pages").alias("site_pages")), ["site"]).select(
+    sizes, base = roots.select("site", F.col("pages").alias("site_pages")), F.log("site_pages")
+    return join_on(nodes, sizes, ["site"]).select(
         "site",
         "path",
         "site_pages",

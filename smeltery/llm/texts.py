@@ -122,7 +122,7 @@ class Letters:
 
 @cache
 def _folding() -> np.ndarray:
-    """Lower case for letters and marks, a space for the rest. Letters end with Unicode's plane 3."""
+    """Lower case for letters and marks, a space for the rest. Letters end with plane 3."""
     characters = map(chr, range(0x40000))
     return np.array(
         [ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else SPACE for c in characters],

@@ -121,7 +121,7 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`doc_id` and a `score` from 0 to 1 for each row, from its whole text alone, without a shuffle.
+    """`doc_id` and a `score` from 0 to 1 for each row, from its text alone and without a shuffle.
 
     A null or empty text scores like any text without a known word. Repeated rows repeat.
     """
@@ -207,8 +207,8 @@ def _examples(
     """Labelled texts, and the difference of each counterfactual pair under both labels.
 
     The two logistic losses of such a difference d add up to 2 log cosh(d / 2) and a constant: a
-    smooth |d|. A difference has no intercept, so a last feature marks the pairs and learns to cancel
-    it. Each pair comes in both directions, so that this feature can cancel nothing else.
+    smooth |d|. A difference has no intercept, so a last feature marks the pairs and learns to
+    cancel it. Each pair comes in both directions, so that this feature can cancel nothing else.
     """
     width = len(features.scales) + 1
     named = [terms.partition(" ")[2] for terms in identity_terms]

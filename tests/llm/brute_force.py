@@ -104,7 +104,7 @@ def strong_secrets(text):
 
 
 def base_quality(text):
-    """Words, their characters, symbols, repeated lines, words in repeats, and the base's verdict."""
+    """Words, their characters, symbols, repeated lines, words in repeats, and the verdict."""
     words = split(text)
     lines = [line for line in (text or "").split("\n") if split(line)]
     runs = windows(words, 8)

@@ -36,7 +36,8 @@ def test_a_job_equals_its_sql(spark, corpus_dir, job, sql):
 
 
 def test_languages_of_held_out_documents(spark, corpus_dir):
-    truth = {n: lang for n, lang, text in table(corpus_dir, "documents", "doc_id", "lang", "text") if text}
+    documents = table(corpus_dir, "documents", "doc_id", "lang", "text")
+    truth = {doc_id: lang for doc_id, lang, text in documents if text}
     rows = jobs.document_languages(spark, corpus_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     right = [r.lang_pred == truth[r.doc_id] for r in rows if r.held_out and truth.get(r.doc_id)]
@@ -91,7 +92,8 @@ def test_secrets_equal_a_plain_search(spark, corpus_dir, texts):
     rows = {row.doc_id: row for row in jobs.document_secrets(spark, corpus_dir).collect()}
     for doc_id, text in texts:
         secrets, row = brute_force.strong_secrets(text), rows[doc_id]
-        spelled, kinds = [":".join(map(str, own)) for own in secrets], Counter(s[0] for s in secrets)
+        spelled = [":".join(map(str, own)) for own in secrets]
+        kinds = Counter(kind for kind, _, _ in secrets)
         assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == sha256(",".join(spelled).encode()).hexdigest()
         assert set(spelled) <= set(row.spans.split(","))

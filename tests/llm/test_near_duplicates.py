@@ -29,7 +29,8 @@ def test_signatures_agree_like_independent_minhashes():
     minhash, pairs = MinHash(), 3_000
     pool = np.random.default_rng(1).integers(-(2**63), 2**63, (pairs, 80))
     one, other = (
-        minhash.signatures(np.full(pairs, 70), sets.flatten()) for sets in (pool[:, :70], pool[:, 10:])
+        minhash.signatures(np.full(pairs, 70), sets.flatten())
+        for sets in (pool[:, :70], pool[:, 10:])
     )
     agreeing = one == other
     assert agreeing.mean() == pytest.approx(0.75, abs=0.005)

@@ -4,7 +4,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from smeltery.llm.quality import BAD, RULES, Rule, fit_label_model, keep_good_documents, score_quality
+from smeltery.llm.quality import (
+    BAD,
+    RULES,
+    Rule,
+    fit_label_model,
+    keep_good_documents,
+    score_quality,
+)
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, assert_keeps_extra_columns, documents, numbered, prose
 from tests.support import assert_rows, rows_of

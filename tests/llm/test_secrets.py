@@ -16,7 +16,8 @@ HEX = "0123456789abcdef" * 2
 def reported(spark, *texts, **options):
     found = dict(find_secrets(documents(spark, *numbered(texts)), **options).collect())
     return [
-        [(own.kind, text[own.start : own.end]) for own in found[at]] for at, text in enumerate(texts)
+        [(own.kind, text[own.start : own.end]) for own in found[at]]
+        for at, text in enumerate(texts)
     ]
 
 
