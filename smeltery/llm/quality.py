@@ -48,7 +48,7 @@ class Rule:
 RULES = (
     Rule("symbols", "n_symbols < 0.03 * n_words", "n_symbols > 0.1 * n_words"),
     Rule("symbol_density", "n_symbols < 0.01 * word_chars", "n_symbols > 0.04 * word_chars"),
-    Rule("letters", "n_letters > 0.9 * word_chars", "n_letters < 0.75 * word_chars"),
+    Rule("letters", "n_letters > 0.9 * word_chars", "n_letters + n_digits < 0.75 * word_chars"),
     Rule("digits", "n_digits < 0.05 * word_chars", "n_digits > 0.4 * word_chars"),
     Rule("capitals", "n_capitals < 0.15 * n_letters", "n_capitals > 0.4 * n_letters + 5"),
     Rule("exclamations", "n_exclamations < 0.05 * n_words", "n_exclamations > 0.3 * n_words + 1"),

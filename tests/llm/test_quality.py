@@ -80,3 +80,9 @@ def test_a_corpus_of_one_kind_or_none(spark, rows, kept):
 def test_too_many_rules_are_refused(spark):
     with pytest.raises(ValueError):
         score_quality(documents(spark), RULES * 2)
+
+
+def test_a_long_number_does_not_spoil_a_short_text(spark):
+    with_number = (500, f"{prose(1, 21)} {'0123456789' * 5}")
+    scored = score_quality(documents(spark, *CLEAN, *JUNK, with_number)).where("doc_id = 500")
+    assert_rows(scored.selectExpr("kept", f"array_contains(votes, {BAD})"), (True, False))
