@@ -109,12 +109,14 @@ def pack_documents(
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
     # A row costs as much as a few more bytes, so that a pool of empty texts is bounded too.
     size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
+    pools = size // pool_bytes + 1
+    tasks = min(pools, int(spark.conf.get("spark.sql.shuffle.partitions")))
     definition = spark.sparkContext.broadcast(StoragePath(spark, tokenizer_path).read_text())
     return (
         texts.mapInArrow(partial(_tokenize, definition, layout.tiers[-1], end_id), _PIECE)
         .withColumn("lot", F.xxhash64("doc_id", "start", "ids"))
-        .withColumn("pool", F.pmod("lot", size // pool_bytes + 1))
-        .repartition("pool")
+        .withColumn("pool", F.pmod("lot", pools))
+        .repartitionById(tasks, F.col("pool").cast("int"))
         .sortWithinPartitions("pool", "lot")
         .mapInArrow(partial(_pack, layout, 4 * pool_bytes), f"{_PIECE}, {_PLACE}")
     )
