@@ -108,9 +108,9 @@ class StreamTable:
         No row changes, nor does the stream's progress. The new files are complete before any old
         one is set aside, and a switch that was stopped is finished by the next read or run.
         """
-        # Small files shrink when merged, so their size overstates how many will be needed.
-        while self._compact_once(partitions, file_bytes):
-            self._finish_compaction()
+        # Small files shrink when merged, so a second pass may get by with fewer still.
+        if self._compact_once(partitions, file_bytes):
+            self._compact_once(partitions, file_bytes)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` fall, and no others."""
@@ -142,6 +142,7 @@ class StreamTable:
         dealt = planned.repartition(files, self.partition_by, F.pmod(F.xxhash64(*self.key), "_n"))
         dealt.drop(*plan.columns).write.parquet(str(draft), partitionBy=self.partition_by)
         draft.move_to(self.folder / _COMPACTED)
+        self._finish_compaction()
         return True
 
     def _finish_compaction(self) -> None:
