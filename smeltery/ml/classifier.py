@@ -14,6 +14,7 @@ from pyspark.sql.types import NumericType
 from smeltery.errors import ModelError
 from smeltery.functions.names import column
 from smeltery.ml.samples import Task, all_finite
+from smeltery.storage import materialize
 
 _MAX_CLASSES = 1_000
 
@@ -57,13 +58,14 @@ class Classifier:
         """Fit on all usable samples. Each iteration is one pass over the distinct ones."""
         settings, label = settings or FitSettings(), column(task.label)
         _check_features(samples, task.features)
+        if not task.copies:
+            task, condensed = task.condense(samples)
+            samples = materialize(condensed, "samples")
         class_sizes = _class_sizes(samples, task)
         classes, size = sorted(class_sizes), sum(class_sizes.values())
 
         intercepts, weights = [0.0], [[0.0] * len(task.features)]
         if len(classes) > 1:
-            if not task.copies:
-                task, samples = task.condense(samples)
             values = F.array(*[column(name).cast("double") for name in task.features])
             instances = task.usable(samples).select(
                 array_to_vector(values).alias("features"),
