@@ -22,6 +22,7 @@ def reachable_folders(objects: DataFrame, start: str = "/") -> DataFrame:
 
     Each pass joins every unfinished folder to the farthest ancestor it knows, which doubles the
     known part of its path, so a tree of depth d takes about log2(d) passes over the folders alone.
+    A finished folder is stored once; later passes write only what they have extended.
     """
     start_names = [name for name in start.split("/") if name]
     folders = objects.where(F.col("object_type").isin(*FOLDER_TYPES))
@@ -34,18 +35,20 @@ def reachable_folders(objects: DataFrame, start: str = "/") -> DataFrame:
         F.array("object_id").alias("lineage"),
         F.array("object_name").alias("names"),
     )
-    at_top, finished = F.col("above").isNull(), 0
+    at_top, finished = F.col("above").isNull(), trails.limit(0)
+    trails = trails.where(at_top).unionByName(_extend_trails(trails.where(~at_top), trails))
     while True:
-        tally = Tally(_double_trails(trails), {"finished": at_top})
-        trails = materialize(tally.rows, "folder-trails")
+        tally = Tally(trails, {"finished": at_top})
+        stored = materialize(tally.rows, "folder-trails")
+        finished, unfinished = finished.unionByName(stored.where(at_top)), stored.where(~at_top)
         [progress] = tally.counts
         # A pass that finishes no folder leaves only those that never lead to the top.
-        if not progress.failed_rows or progress.passed_rows == finished:
+        if not progress.failed_rows or not progress.passed_rows:
             break
-        finished = progress.passed_rows
+        trails = _extend_trails(unfinished, finished.unionByName(unfinished))
     below_start = F.slice("names", 1, len(start_names)) == F.lit(start_names).cast("array<string>")
     path = F.concat(F.lit("/"), F.array_join("names", "/")).alias("folder_path")
-    return trails.where(at_top & below_start).select("folder_id", path, "lineage")
+    return finished.where(below_start).select("folder_id", path, "lineage")
 
 
 def list_objects(objects: DataFrame, start: str, object_type: str) -> DataFrame:
@@ -132,10 +135,10 @@ def matching_lines(files: DataFrame, literal: str, content: str = "content") ->
     )
 
 
-def _double_trails(trails: DataFrame) -> DataFrame:
+def _extend_trails(unfinished: DataFrame, trails: DataFrame) -> DataFrame:
     """Put each unfinished trail behind that of the folder above it; drop it if there is none."""
-    extended = (
-        trails.alias("lower")
+    return (
+        unfinished.alias("lower")
         .join(trails.alias("upper"), F.col("lower.above") == F.col("upper.folder_id"))
         .select(
             "lower.folder_id",
@@ -144,7 +147,6 @@ def _double_trails(trails: DataFrame) -> DataFrame:
             F.concat("upper.names", "lower.names").alias("names"),
         )
     )
-    return trails.where(F.col("above").isNull()).unionByName(extended)
 
 
 def _total(name: str) -> Column:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.errors import SourceError
+from smeltery.operators import tree
 from smeltery.operators.tree import (
     folder_totals,
     list_objects,
@@ -12,6 +13,7 @@ from smeltery.operators.tree import (
     unreachable_objects,
 )
 from smeltery.sources.folders import read_folder_tree
+from smeltery.storage import materialize
 from tests.support import assert_rows, frame
 
 SCHEMA = """
@@ -82,6 +84,20 @@ def test_depth_has_no_limit(spark):
     assert folders == [(n, "/d" * n, list(range(1, n + 1))) for n in range(1, 301)]
 
 
+def test_one_deep_branch_does_not_make_the_other_folders_be_stored_again(spark, monkeypatch):
+    stored = []
+
+    def recording(rows, label):
+        stored.append(materialize(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(tree, "materialize", recording)
+    chain = [(n, n - 1 or None, "d", "DIRECTORY", None, None) for n in range(1, 17)]
+    shallow = [(n, 1, "s", "DIRECTORY", None, None) for n in range(100, 600)]
+    assert reachable_folders(frame(spark, SCHEMA, *chain, *shallow)).count() == 516
+    assert [rows.count() for rows in stored] == [516, 14, 12, 8]
+
+
 def test_search_is_literal_and_folds_ascii_case_only(spark):
     # The invalid byte is there on purpose.
     content = "a.K\r\n\naxk\na.\u212a\nA.k a.k\r\r\n".encode() + b"\xffa.k"
