@@ -15,7 +15,7 @@ from smeltery.jobs.sensors import SENSOR, sensor_files
 from smeltery.jobs.weather import WEATHER
 from smeltery.operators.merge import MergeTarget
 from smeltery.operators.payloads import Payload
-from smeltery.operators.profile import distinct_sketch
+from smeltery.operators.profile import distinct_sketch, percentiles_by
 from smeltery.parallel import in_parallel
 from smeltery.sources.messages import MESSAGE_KEY, MessageFiles
 from smeltery.streaming.bronze import ENQUEUE_DAY
@@ -189,20 +189,17 @@ def sensor_lag_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFra
     """How long readings take from the device to the broker: daily counts and percentiles."""
     clock, lag = F.col("timestamp"), F.col("lag")
     shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-    # This accuracy puts each percentile within 0.05% of the day's messages from its true position.
-    percentiles = F.percentile_approx(lag, list(shares.values()), accuracy=2_000)
-    return (
+    counts = {
+        "messages": F.lit(True),
+        "late_messages": lag > LATE_AFTER_MS,
+        "ahead_messages": lag < 0,
+    }
+    lags = (
         SENSOR.fields(sensor_files(data_dir).read(spark), "timestamp")
         .where(is_valid_clock(clock))
         .select(_enqueue_day(), (F.unix_millis("msg_timestamp") - clock).alias("lag"))
-        .groupBy(ENQUEUE_DAY)
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(lag > LATE_AFTER_MS).alias("late_messages"),
-            F.count_if(lag < 0).alias("ahead_messages"),
-            *[percentiles[i].alias(name) for i, name in enumerate(shares)],
-        )
     )
+    return percentiles_by(lags, ENQUEUE_DAY, "lag", shares, counts)
 
 
 def _enqueue_day() -> Column:

@@ -5,6 +5,7 @@ in one sketch from every task of a very large scan.
 """
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ _MERGE_GROUPS = 512
 _DISTINCT_LOG_REGISTERS = 14
 # A frequent-items sketch of m counters misses a count by at most 3.5 / m of all rows.
 _COUNTERS_PER_INVERSE_ERROR = 8
+# A KLL sketch of this size misses a rank by less than 0.1% of its values, 99 times in 100.
+_RANK_SKETCH_SIZE = 4_096
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -91,6 +94,33 @@ def hot_keys(rows: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     )
 
 
+def percentiles_by(
+    rows: DataFrame,
+    key: str,
+    value: str,
+    shares: Mapping[str, float],
+    counts: Mapping[str, Column],
+) -> DataFrame:
+    """Per `key`, exact `counts` of the rows that meet conditions, and percentiles of an integer.
+
+    Each of the named `shares` gives a value that occurs. Rows without a `value` are left out.
+    """
+    partial = (
+        rows.where(column(value).isNotNull())
+        .groupBy(column(key).alias("key"), _merge_group())
+        .agg(
+            F.array(*map(F.count_if, counts.values())).alias("counts"),
+            F.kll_sketch_agg_bigint(column(value), _RANK_SKETCH_SIZE).alias("sketch"),
+        )
+    )
+    merged = F.kll_merge_agg_bigint("sketch", _RANK_SKETCH_SIZE)
+    percentiles = F.kll_sketch_get_quantile_bigint(merged, F.lit(list(map(float, shares.values()))))
+    return partial.groupBy(F.col("key").alias(key)).agg(
+        *[F.sum(F.col("counts")[i]).alias(name) for i, name in enumerate(counts)],
+        *[percentiles[i].alias(name) for i, name in enumerate(shares)],
+    )
+
+
 def _merge_group() -> Column:
     return F.spark_partition_id() % _MERGE_GROUPS
 

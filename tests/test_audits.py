@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.changes import compare_snapshots, take_snapshot
 from smeltery.operators.gaps import offset_gaps
-from smeltery.operators.profile import column_profile, hot_keys
+from smeltery.operators.profile import column_profile, hot_keys, percentiles_by
 from tests.support import assert_rows, frame
 
 
@@ -63,3 +63,19 @@ def test_snapshots_show_repeated_lost_and_altered_rows(spark):
     tables = [frame(spark, "id int, x string, y string", *rows) for rows in states]
     audit = compare_snapshots([take_snapshot(table, ["id"]) for table in tables], ["id"])
     assert_rows(audit, (1, 3, 3, 3, 0), (2, 1, 4, 3, 2), (3, -4, 0, 0, 4))
+
+
+def test_percentiles_hold_when_many_full_sketches_are_merged(spark):
+    size, shares = 1_000_000, {"least": 0, "median": 0.5, "p99": 0.99}
+    many = spark.range(0, size, 1, 24).selectExpr("'hot' AS day", "id - 10 AS lag")
+    odd = [(None, -(2**63)), (None, 2**63 - 1), (None, 5), ("one", 7), ("one", None), ("no", None)]
+    rows = many.union(frame(spark, "day string, lag bigint", *odd))
+    counts = {"rows": F.lit(True), "negative": F.col("lag") < 0}
+    summary = percentiles_by(rows, "day", "lag", shares, counts)
+    found = {row.day: row[1:] for row in summary.collect()}
+    hot = found.pop("hot")
+    assert found == {None: (3, 1, -(2**63), 5, 2**63 - 1), "one": (1, 0, 7, 7, 7)}
+    assert hot[:2] == (size, 10)
+    for share, lag in zip(shares.values(), hot[2:], strict=True):
+        assert abs(lag - share * size) < 0.002 * size
+    assert_rows(percentiles_by(rows.limit(0), "day", "lag", shares, counts))
