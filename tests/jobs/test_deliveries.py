@@ -9,9 +9,10 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from smeltery.jobs import customers, employees, sales, sales_sql, sensors, weather
+from smeltery.jobs import classifiers, customers, employees, sales, sales_sql, sensors, weather
 from smeltery.jobs.inputs import read_raw
 from smeltery.jobs.messages_sql import SENSOR_FIELDS, WEATHER_FIELDS
+from smeltery.sources.files import FileSource
 from smeltery.sources.messages import MessageFiles
 from smeltery.streaming.bronze import bronze_table
 from tests.jobs.test_employees import read_uploads
@@ -154,3 +155,14 @@ def test_workbook_files_lose_no_cell_under_any_header(home, duck, tmp_path):
     typed = employees.load_workbook_pattern(home, f"{tmp_path}/*[02468].xlsx", "even")
     even = [file.values(row) for file in files if file.id % 2 == 0 for row in file.rows]
     assert_rows(typed, *even)
+
+
+def test_unlabelled_samples_are_scored_once(home, data_dir, waves, duck):
+    samples = read_raw(home.spark, data_dir, "flower_samples")
+    job = classifiers.species_job(home.spark, "flowers", home.catalog, "species", home.schema)
+    job.run(samples)
+    for folder in waves("flower_samples", "sample_id"):
+        stream = FileSource(f"{folder}/*", schema=samples.schema).stream(home.spark)
+        scored = classifiers.score_unlabelled(home, job.registry.load(), stream)
+    unlabelled = "SELECT sample_id FROM flower_samples WHERE species IS NULL"
+    assert_matches_sql(scored.select("sample_id"), duck, unlabelled)
