@@ -1,8 +1,9 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.names import column, unused_name
@@ -45,14 +46,8 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = str(shared_folder(spark).unique_child(label))
-    before = {name: spark.conf.get(name) for name in _WHILE_SETTLING}
-    try:
-        for name, value in _WHILE_SETTLING.items():
-            spark.conf.set(name, value)
+    with _settings(spark, _WHILE_SETTLING):
         rows.write.parquet(folder, compression="zstd")
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -99,3 +94,16 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
         changed = F.when(F.length(text) != F.length("text"), F.length(text).cast(kind))
         rewritten["n_chars"] = F.coalesce(changed, F.col("n_chars"))
     return docs.withColumns(rewritten)
+
+
+@contextmanager
+def _settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Only what this call changes is put back, so threads that overlap leave nothing behind."""
+    before = {name: own for name in wanted if (own := spark.conf.get(name)) != wanted[name]}
+    try:
+        for name in before:
+            spark.conf.set(name, wanted[name])
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
