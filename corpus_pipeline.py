@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.jobs.inputs import read_raw
 from smeltery.llm.decontamination import decontaminate
 from smeltery.llm.frames import settle
-from smeltery.llm.jobs import packing_manifest
+from smeltery.llm.jobs import packed_pieces
 from smeltery.llm.near_duplicates import drop_near_duplicates
 from smeltery.llm.quality import keep_good_documents
 from smeltery.llm.secrets import redact_secrets
@@ -37,8 +37,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its place in a sequence of up to 1,024 tokens."""
-    return packing_manifest(docs)
+    """One row for each piece of a document: its token ids and its place in a sequence.
+
+    `smeltery.llm.packing.assemble_sequences` joins the pieces into padded rows for a trainer.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [

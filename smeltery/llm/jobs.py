@@ -83,11 +83,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of up to 1,024 tokens."""
-    return packing_manifest(read_raw(spark, data_dir, "documents"))
+    return packed_pieces(read_raw(spark, data_dir, "documents")).drop("ids")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of documents, with a checksum in place of their ids.
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of documents, with their token `ids` and a checksum of them.
 
     The tokenizer lies in a folder of this machine, by default the one that TOKENIZER_DIR names.
     """
@@ -104,6 +104,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
         "tier",
         "step_id",
         "rank",
+        "ids",
     )
 
 

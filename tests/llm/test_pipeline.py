@@ -1,8 +1,12 @@
+from collections import defaultdict
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from smeltery.llm.packing import assemble_sequences
 from tests.llm.support import ODD_TEXTS, assert_keeps_extra_columns, documents, numbered, prose
 from tests.support import frame
 
@@ -55,8 +59,14 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, folder, tmp_
 def test_a_run_packs_what_is_left(spark, folder, tokenizer_path):
     left = {n: text.replace("madeUp123", "[REDACTED]") for n, text in [*ROWS[:43], ROWS[-1]]}
     encode = Tokenizer.from_file(tokenizer_path).encode
-    packed = corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length")
+    pieces, ids = corpus_pipeline.run(spark, folder), defaultdict(list)
+    packed = pieces.groupBy("doc_id").sum("length")
     assert dict(packed.collect()) == {n: len(encode(text).ids) + 1 for n, text in left.items()}
+    for piece in pieces.orderBy("start").collect():
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert ids == {n: [*encode(text).ids, 0] for n, text in left.items()}
+    sequences = assemble_sequences(pieces).collect()
+    assert sum(row.n_tokens for row in sequences) == sum(map(len, ids.values()))
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
