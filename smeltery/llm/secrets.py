@@ -7,7 +7,8 @@ line and at a `[section]` header.
 
 The link is an interval join on bins of that width. Its one side is first reduced to an interval per
 bin and role, so a text that is dense with credentials gives no more than a few rows for each part.
-Only built-in functions are used, and only places are shuffled, never the secrets themselves.
+Only built-in functions are used, and only places are joined, never the secrets themselves. A text
+whose parts cannot complement each other, such as one that merely has links, stays out of the join.
 """
 
 from collections.abc import Sequence
@@ -18,14 +19,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.names import column
+from smeltery.functions.names import column, unused_name
 from smeltery.llm.expressions import let, merge_spans, running
 from smeltery.llm.frames import (
     ROW_KEY,
     join_on,
-    keyed_texts,
     settle,
+    text_key,
     texts_of,
+    whole_text,
     with_finding,
     with_text,
 )
@@ -115,22 +117,36 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = RE
     same span. Null and empty texts have none. Rows are judged by their own text, even if their
     `doc_id` is null or repeated.
     """
-    found, name = with_finding(texts_of(docs), _findings(docs, rules, reach), "secrets")
+    findings = _findings(texts_of(docs), _scoped_parts(F.col("text"), rules), reach)
+    found, name = with_finding(texts_of(docs), findings, "secrets")
     return found.select("doc_id", F.coalesce(name, F.array()).alias("secrets"))
 
 
 def redact_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = REACH, mask: str = "[REDACTED]"
 ) -> DataFrame:
-    """All rows, with one `mask` for each stretch that `find_secrets` covers. Null stays null."""
-    found, name = with_finding(docs, settle(_findings(docs, rules, reach), "secrets"), "secrets")
-    text, secrets = F.col("text"), column(name)
-    masked = F.when(secrets.isNull(), text).otherwise(_masked(text, merge_spans(secrets), mask))
-    return with_text(found.withColumn(name, masked), column(name)).drop(name)
+    """All rows, with one `mask` for each stretch that `find_secrets` covers. Null stays null.
 
-
-def _findings(docs: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:
-    parts = _scoped_parts(docs, rules).withColumn("bin", F.floor(F.col("start") / reach))
+    Rows are stored once with their parts. Only the few that have any are shuffled to meet their
+    findings, however many of those there are.
+    """
+    name = unused_name("parts", docs.columns)
+    searched = settle(docs.withColumn(name, _scoped_parts(whole_text(), rules)), "searched")
+    parts = column(name)
+    suspects = settle(searched.where(parts.isNotNull()), "suspects")
+    findings = _findings(suspects, parts, reach)
+    found, secrets = with_finding(suspects.drop(name), findings, "secrets")
+    text, spans = F.col("text"), column(secrets)
+    masked = F.when(spans.isNull(), text).otherwise(_masked(text, merge_spans(spans), mask))
+    redacted = with_text(found.withColumn(secrets, masked), column(secrets)).drop(secrets)
+    return searched.where(parts.isNull()).drop(name).union(redacted)
+
+
+def _findings(docs: DataFrame, scoped_parts: Column, reach: int) -> DataFrame:
+    """The `secrets` of each `ROW_KEY` that has any."""
+    key = F.col("doc_id").cast("bigint"), text_key().alias("text_key")
+    parts = settle(docs.select(*key, F.inline(scoped_parts)), "parts")
+    parts = parts.withColumn("bin", F.floor(F.col("start") / reach))
     intervals = (
         parts.groupBy(*ROW_KEY, "scope", "bin", F.col("role").alias("partner"))
         .agg((F.min("start") - reach).alias("low"), (F.max("start") + reach).alias("high"))
@@ -148,9 +164,8 @@ def _findings(docs: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:
     return strong.union(added).groupBy(*ROW_KEY).agg(secrets.alias("secrets"))
 
 
-def _scoped_parts(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row for each part, with the number of its `scope`. This is the only search of texts."""
-    text = F.col("text")
+def _scoped_parts(text: Column, rules: Sequence[Rule]) -> Column:
+    """The parts of a text with the numbers of their `scope`s; null if none could be reported."""
 
     def with_scopes(events: Column) -> Column:
         is_break = F.transform(events, lambda event: (event["rule"] == len(rules)).cast("int"))
@@ -160,10 +175,20 @@ def _scoped_parts(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     def in_scopes(parts: Column) -> Column:
         events = F.sort_array(F.concat(parts, _matches(text, _SCOPE_BREAK, len(rules))))
-        return F.when(F.size(parts) > 0, let(events, with_scopes))
+        return F.when(_may_be_reported(parts), let(events, with_scopes))
 
     parts = F.concat(*[_matches(text, rule, number) for number, rule in enumerate(rules)])
-    return settle(keyed_texts(docs).select(*ROW_KEY, F.inline(let(parts, in_scopes))), "parts")
+    return let(parts, in_scopes)
+
+
+def _may_be_reported(parts: Column) -> Column:
+    """Whether a part is strong, or two are complementary, wherever in the text they stand."""
+    roles = parts["role"]
+    pairings = [
+        F.array_contains(roles, own) & F.arrays_overlap(roles, F.lit(list(others)))
+        for own, others in _COMPLEMENTS.items()
+    ]
+    return reduce(or_, pairings, F.array_contains(parts["is_strong"], True))
 
 
 def _matches(text: Column, rule: Rule, number: int) -> Column:

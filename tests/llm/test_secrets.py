@@ -1,11 +1,12 @@
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from smeltery.llm.secrets import find_secrets, redact_secrets
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, assert_keeps_extra_columns, documents, numbered
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 # Made up for the test: none of these credentials, and none in the texts below, is real.
 ACCESS = "AKIA" + "MADEUP00" * 2
@@ -81,5 +82,18 @@ def test_redaction_masks_each_row_by_its_own_text(spark):
     assert_keeps_extra_columns(redacted, docs)
 
 
+def test_redaction_shuffles_only_the_documents_that_may_have_a_finding(spark, capsys):
+    clean = [f"see https://example.org/{number}" for number in range(500)]
+    docs = documents(spark, *numbered([*clean, "user: ann\n\npwd: abc", ACCESS]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        redacted = redact_secrets(docs, mask="#")
+        texts = [row.text for row in sorted(redacted.collect())]
+    assert texts == [*clean, "user: ann\n\npwd: abc", "#"]
+    redacted.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < max(map(float, shuffled)) < 20
+
+
 def test_no_documents(spark):
     assert find_secrets(documents(spark)).isEmpty()
+    assert redact_secrets(documents(spark)).isEmpty()
