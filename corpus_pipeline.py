@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.jobs.inputs import read_raw
 from smeltery.llm.decontamination import decontaminate
-from smeltery.llm.frames import settle
+from smeltery.llm.frames import settle_and_tidy
 from smeltery.llm.jobs import packed_pieces
 from smeltery.llm.near_duplicates import drop_near_duplicates
 from smeltery.llm.quality import keep_good_documents
@@ -54,8 +54,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to table `documents`, writing each result to the shared folder."""
-    docs = read_raw(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to table `documents`, writing each result to the shared folder.
+
+    Once a stage has written its result, its working files and the result before it are removed. So
+    the folder holds three copies of the corpus at most, and in the end only the packed pieces.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_raw(spark, sf_dir, "documents")
+        name, stage = STAGES[stages - 1]
+        return settle_and_tidy(spark, lambda: stage(spark, after(stages - 1), sf_dir), name)
+
+    return after(len(STAGES))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.frames import join_on, settle, settle_and_count
+from smeltery.llm.frames import join_on, settle, settle_and_count, settle_and_tidy
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,6 +13,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of the longest chain. Each is made of partial aggregates and joins that Spark can
     split, so that the neighbours of one id never have to meet in a task.
     """
+    return settle_and_tidy(links.sparkSession, lambda: _contract(links), "components")
+
+
+def _contract(links: DataFrame) -> DataFrame:
     edges = settle(_edges(links), "edges")
     while True:
         ends = edges.toDF("doc_id", "other").union(edges.select("low", "high"))

@@ -1,7 +1,8 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.names import column, unused_name
 from smeltery.operators.expectations import Tally
 from smeltery.operators.joins import probably_among
-from smeltery.storage import shared_folder
+from smeltery.storage import StoragePath, shared_folder
 
 # What tells rows apart, so that findings return to the right one even if a doc_id is repeated.
 ROW_KEY = ("doc_id", "text_key")
@@ -20,6 +21,8 @@ _WHILE_SETTLING = {
     # A batch of texts is held several times over, by the JVM and by Python.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+# The folder of the innermost `settle_and_tidy` that this thread is in.
+_SCRATCH: ContextVar[StoragePath | None] = ContextVar("scratch", default=None)
 
 
 def whole_text() -> Column:
@@ -45,7 +48,7 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
     This cuts lineage and survives lost executors.
     """
     spark = rows.sparkSession
-    folder = str(shared_folder(spark).unique_child(label))
+    folder = str((_SCRATCH.get() or shared_folder(spark)).unique_child(label))
     with _settings(spark, _WHILE_SETTLING):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
@@ -59,6 +62,21 @@ def settle_and_count(
     return settle(tally.rows, label), tally.counts[0].passed_rows
 
 
+def settle_and_tidy(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`settle` the rows that `compute` returns, and remove whatever it settled on its way there.
+
+    That goes into a new folder, which is removed after a failure too. No other DataFrame that
+    `compute` makes can be used afterwards. Calls may be nested.
+    """
+    with shared_folder(spark).temporary_child("scratch") as scratch:
+        outer = _SCRATCH.set(scratch)
+        try:
+            rows = compute()
+        finally:
+            _SCRATCH.reset(outer)
+        return settle(rows, label)
+
+
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 from smeltery.functions.names import column, unused_name
 from smeltery.llm.arrays import Batches, batch_of, sorted_groups
 from smeltery.llm.components import connected_components
-from smeltery.llm.frames import join_on, look_up, settle, settle_and_count, text_key, texts_of
+from smeltery.llm.frames import (
+    join_on,
+    look_up,
+    settle,
+    settle_and_count,
+    settle_and_tidy,
+    text_key,
+    texts_of,
+)
 from smeltery.llm.minhash import MinHash
 
 _LINKS = pa.schema({"doc_id": pa.int64(), "root": pa.int64()})
@@ -63,8 +71,12 @@ def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), block: BlockSize = BlockSize()
 ) -> DataFrame:
     """The rows that `find_near_duplicates` keeps; of those that share a `doc_id`, only one."""
-    _, components = _group(texts_of(docs), minhash, block)
-    copies = components.where("component_id < doc_id").select("doc_id")
+
+    def find_copies() -> DataFrame:
+        _, components = _group(texts_of(docs), minhash, block)
+        return components.where("component_id < doc_id").select("doc_id")
+
+    copies = settle_and_tidy(docs.sparkSession, find_copies, "copies")
     number = unused_name("number", docs.columns)
     return (
         docs.where("doc_id IS NOT NULL")

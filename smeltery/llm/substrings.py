@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import Batches, batch_of, nested_tuples, sorted_groups, unroll
 from smeltery.llm.expressions import SPANS, merge_spans, span_length
-from smeltery.llm.frames import ROW_KEY, join_on, keyed_texts, settle
+from smeltery.llm.frames import ROW_KEY, join_on, keyed_texts, settle, settle_and_tidy
 from smeltery.llm.texts import UNCHANGED, Words, in_slices, utf8
 
 _PLACE = "doc_id bigint, text_key bigint, start int, end int"
@@ -47,10 +47,8 @@ def remove_repeated_passages(
     take nothing from each other, and a row without one neither loses words nor makes others do so.
     """
     texts = keyed_texts(docs)
-    index = partial(_index, window, min(anchor_words, window))
-    blocks = settle(texts.where("doc_id IS NOT NULL").mapInArrow(index, _BLOCK), "blocks")
-    blocks = settle(join_on(blocks, _shared(blocks, "anchor"), ["anchor"], "semi"), "candidates")
-    blocks = settle(_mark_copies(blocks), "marked")
+    index = partial(_candidate_blocks, texts, window, min(anchor_words, window))
+    blocks = settle_and_tidy(docs.sparkSession, index, "marked")
 
     originals = blocks.where("NOT is_copy")
     contested = settle(join_on(originals, _shared(originals, "anchor"), ["anchor"]), "contested")
@@ -103,6 +101,14 @@ def duplicate_spans(block: str, reference: str, window: int) -> Iterator[tuple[i
                 yield found[0], found[-1] + window
 
 
+def _candidate_blocks(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
+    """The blocks whose anchor several documents have, with `is_copy`."""
+    index = partial(_index, window, anchor_words)
+    blocks = settle(texts.where("doc_id IS NOT NULL").mapInArrow(index, _BLOCK), "blocks")
+    blocks = settle(join_on(blocks, _shared(blocks, "anchor"), ["anchor"], "semi"), "candidates")
+    return _mark_copies(blocks)
+
+
 def _shared(blocks: DataFrame, *keys: str) -> DataFrame:
     """The keys that several documents have, with their number of `blocks` and their `first_doc`."""
     summary = blocks.groupBy(*keys).agg(

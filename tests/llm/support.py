@@ -5,6 +5,7 @@ import random
 from pyarrow import parquet
 from pyspark.sql import functions as F
 
+from smeltery.storage import shared_folder
 from tests.support import frame
 
 # Names that the operators use for their own columns.
@@ -48,3 +49,9 @@ def table(folder, name, *columns):
 def assert_keeps_extra_columns(result, source):
     assert result.columns == source.columns
     assert result.where(F.array(*CLASHING) != F.lit(["extra"] * len(CLASHING))).isEmpty()
+
+
+def labels_since(spark, names_before):
+    """The labels of the results that are new in the shared folder."""
+    new = set(shared_folder(spark).names()) - set(names_before)
+    return sorted(name.rpartition("-")[0] for name in new)

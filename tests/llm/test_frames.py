@@ -1,9 +1,14 @@
 from concurrent.futures import ThreadPoolExecutor
 from threading import Event
 
+import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import DataFrameWriter
 
-from smeltery.llm.frames import settle
+from smeltery.llm.frames import settle, settle_and_tidy
+from smeltery.storage import shared_folder
+from tests.llm.support import labels_since
+from tests.support import assert_rows
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -27,3 +32,29 @@ def test_writes_that_overlap_leave_the_session_as_it_was(spark, monkeypatch):
         assert started.wait(60)
         assert settle(spark.range(2), "second").count() == 2
     assert spark.conf.get(BATCH_BYTES) == before
+
+
+def test_only_the_outermost_result_and_what_was_there_before_stay(spark):
+    earlier = settle(spark.range(2), "earlier")
+    before = shared_folder(spark).names()
+
+    def outer():
+        inner = settle_and_tidy(spark, lambda: settle(earlier, "step"), "inner")
+        assert labels_since(spark, before) == ["scratch"]
+        return inner.union(settle(inner, "step"))
+
+    assert_rows(settle_and_tidy(spark, outer, "outer"), *[(0,), (1,)] * 2)
+    assert_rows(earlier, (0,), (1,))
+    assert labels_since(spark, before) == ["outer"]
+
+
+def test_a_failure_leaves_no_working_files(spark):
+    before = shared_folder(spark).names()
+
+    def failing():
+        return settle(settle(spark.range(2), "step").selectExpr("1 / id AS share"), "step")
+
+    with pytest.raises(ArithmeticException):
+        settle_and_tidy(spark, failing, "failed")
+    settle(spark.range(1), "later")
+    assert labels_since(spark, before) == ["later"]

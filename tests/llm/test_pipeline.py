@@ -2,12 +2,21 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from smeltery.llm.packing import assemble_sequences
-from tests.llm.support import ODD_TEXTS, assert_keeps_extra_columns, documents, numbered, prose
+from smeltery.storage import shared_folder
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_keeps_extra_columns,
+    documents,
+    labels_since,
+    numbered,
+    prose,
+)
 from tests.support import frame
 
 QUESTION = prose("question", 30)
@@ -56,7 +65,25 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, folder, tmp_
     assert masked.text.endswith("password = [REDACTED]") and masked.n_chars == len(masked.text)
 
 
-def test_a_run_packs_what_is_left(spark, folder, tokenizer_path):
+@pytest.fixture
+def lost_tasks(spark, monkeypatch):
+    """Every task that maps Arrow batches dies once after its work, as on a lost executor."""
+    frames = type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def dying_once(rows, work, schema):
+        def then_die(batches):
+            yield from work(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost for the test")
+
+        return map_in_arrow(rows, then_die, schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", dying_once)
+
+
+def test_a_run_packs_what_is_left_despite_lost_tasks(spark, folder, tokenizer_path, lost_tasks):
+    before = shared_folder(spark).names()
     left = {n: text.replace("madeUp123", "[REDACTED]") for n, text in [*ROWS[:43], ROWS[-1]]}
     encode = Tokenizer.from_file(tokenizer_path).encode
     pieces, ids = corpus_pipeline.run(spark, folder), defaultdict(list)
@@ -67,6 +94,7 @@ def test_a_run_packs_what_is_left(spark, folder, tokenizer_path):
     assert ids == {n: [*encode(text).ids, 0] for n, text in left.items()}
     sequences = assemble_sequences(pieces).collect()
     assert sum(row.n_tokens for row in sequences) == sum(map(len, ids.values()))
+    assert labels_since(spark, before) == ["packing"]
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
