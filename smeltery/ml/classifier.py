@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType
 from smeltery.errors import ModelError
 from smeltery.functions.names import column
 from smeltery.ml.samples import Task, all_finite
-from smeltery.storage import materialize
+from smeltery.storage import materialize, tidying
 
 _MAX_CLASSES = 1_000
 
@@ -54,6 +54,7 @@ class Classifier:
     train_rows: int
 
     @classmethod
+    @tidying()
     def fit(cls, samples: DataFrame, task: Task, settings: FitSettings | None = None) -> Classifier:
         """Fit on all usable samples. Each iteration is one pass over the distinct ones."""
         settings, label = settings or FitSettings(), column(task.label)

@@ -18,7 +18,7 @@ from smeltery.ml.metrics import Scores, overall_scores
 from smeltery.ml.registry import RegisteredModel
 from smeltery.ml.samples import Split, Task
 from smeltery.parallel import in_parallel
-from smeltery.storage import materialize
+from smeltery.storage import materialize, tidying
 
 
 class TrainingRun(NamedTuple):
@@ -69,6 +69,7 @@ class TrainingJob:
             for run_date, (train, _), fit in zip(dates, sides, fits)
         ]
 
+    @tidying()
     def search_penalty(
         self, samples: DataFrame, candidates: Sequence[float], fold_key: Column, folds: int = 3
     ) -> dict[float, Scores]:

@@ -20,7 +20,7 @@ from smeltery.plans.spec_files import SpecFolder
 from smeltery.plans.steps import KeepLatest, Step
 from smeltery.sources.files import FileSource
 from smeltery.sources.workbooks import UploadSource
-from smeltery.storage import StoragePath, materialize
+from smeltery.storage import StoragePath, materialize, tidying
 
 _log = logging.getLogger(__name__)
 
@@ -63,13 +63,19 @@ def run_spec(
     also accounts for the rows of each step, the first being the read; those before a shuffle cost
     a pass over the few columns they need.
 
-    With a user's own writer the result is whatever that returns, and nothing is counted.
+    Working files are removed when the load ends. With a user's own writer they stay, since the
+    result is whatever that returns, and nothing is counted.
     """
     if callable(spec.target):
         if spec.expectations or count_steps:
             raise SpecError("only a built-in target can report expectations and step counts")
         return spec.target(spec_rows(spark, spec), catalog, schema)
-    namespace, steps = Namespace(spark, catalog, schema), spec.all_steps
+    return _load(Namespace(spark, catalog, schema), spec, count_steps)
+
+
+@tidying()
+def _load(namespace: Namespace, spec: Spec, count_steps: bool) -> LoadResult:
+    spark, steps = namespace.spark, spec.all_steps
     if _overwrites_its_source(spark, spec):
         raise SpecError(f"overwriting {spec.target} would destroy files of the source")
     # Counts taken before a shuffle could double when a lost executor's work is redone.

@@ -6,7 +6,8 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from urllib.parse import quote
 
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.errors import SmelteryError
 
 _RENAMING = threading.Lock()
+# The working folders of the innermost `tidying` block that this thread is in.
+_MADE: ContextVar[ExitStack | None] = ContextVar("made", default=None)
 
 
 class StoragePath:
@@ -148,14 +151,37 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="smeltery-")
 
 
-def materialize(rows: DataFrame, label: str, parent: StoragePath | None = None) -> DataFrame:
-    """Compute `rows` once into a new folder of shared storage, and read them from there.
+@contextmanager
+def tidying() -> Iterator[None]:
+    """Remove the working folders that this thread makes in the block, after a failure too.
+
+    A DataFrame that reads one of them cannot be used afterwards. Blocks may be nested, and a
+    function that returns no such DataFrame may be decorated with `@tidying()`.
+    """
+    with ExitStack() as made:
+        outer = _MADE.set(made)
+        try:
+            yield
+        finally:
+            _MADE.reset(outer)
+
+
+def working_folder(spark: SparkSession, label: str) -> StoragePath:
+    """An unused path in shared storage, which lasts as long as the enclosing `tidying`, if any."""
+    shared, made = shared_folder(spark), _MADE.get()
+    if made is None:
+        return shared.unique_child(label)
+    return made.enter_context(shared.temporary_child(label)) / "rows"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once into a new working folder, and read them from there.
 
     This cuts lineage, fixes the outcome of steps that choose rows freely, and survives the loss
     of executors. Parquet keeps column pruning and a measured size for later joins.
     """
     spark = rows.sparkSession
-    folder = str((parent or shared_folder(spark)).unique_child(label))
+    folder = str(working_folder(spark, label))
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

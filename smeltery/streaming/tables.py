@@ -13,7 +13,7 @@ from smeltery.functions.names import quote, sql_text
 from smeltery.functions.schemas import widen
 from smeltery.journal import Journal
 from smeltery.operators.joins import probably_among
-from smeltery.storage import StoragePath, cached, materialize
+from smeltery.storage import StoragePath, cached, materialize, tidying
 
 RESET_ALLOWED = "pipelines.reset.allowed"
 
@@ -131,6 +131,7 @@ class StreamTable:
         self._generation(1).make_folder()
         self._register(schema, properties)
 
+    @tidying()
     def _compact_once(self, partitions: Column | str, file_bytes: int) -> bool:
         needed = F.ceil(F.col("stored_bytes") / file_bytes)
         sizes = self.file_sizes(partitions).where(F.col("files") >= 2 * needed)

@@ -13,6 +13,7 @@ from smeltery.ml.registry import ModelVersion, RegisteredModel
 from smeltery.ml.samples import Split, Task
 from smeltery.ml.training import TrainingJob, best_penalty
 from smeltery.sources.files import FileSource
+from smeltery.storage import shared_folder
 from tests.exact_fit import ExactFit
 from tests.support import assert_rows, frame, rows_of
 
@@ -164,3 +165,10 @@ def test_stream_scoring_equals_batch_scoring_across_restarts(home, samples, mode
         unlabelled.where(wave).write.parquet(str(tmp_path), "append")
         table = score_unlabelled(home, version, source.stream(home.spark))
     assert rows_of(table) == rows_of(version.score(unlabelled).select(table.columns))
+
+
+def test_training_leaves_no_working_files(spark, job, samples):
+    before = shared_folder(spark).names()
+    job.run(samples)
+    job.search_penalty(samples, [1.0], F.col("id"), folds=2)
+    assert shared_folder(spark).names() == before

@@ -12,6 +12,7 @@ from smeltery.plans.spec import FolderTarget, Spec, TableTarget
 from smeltery.plans.spec_files import SpecFolder, parse_spec
 from smeltery.plans.steps import Filter, KeepLatest, KeepOne, Select
 from smeltery.sources.files import FileSource, TableSource
+from smeltery.storage import shared_folder
 from tests.support import assert_rows, frame
 
 SCHEMA = "key string, time int, size int"
@@ -296,3 +297,15 @@ def test_orc_moves_an_instant_in_the_last_second_of_1969(load, tmp_path):
 
     stored = load(before_the_epoch, target=FolderTarget(str(tmp_path / "o"), format="orc")).read()
     assert_rows(stored.select(F.unix_micros("at")), (999_999,))
+
+
+def test_a_load_leaves_no_working_files(spark, load, raw):
+    before = shared_folder(spark).names()
+    result = load(LATEST, source=lambda: spark.read.parquet(raw), count_steps=True)
+    assert shared_folder(spark).names() == before
+    assert_rows(result.read(), *ROWS[1:])
+
+
+def test_the_rows_that_a_users_writer_returns_stay_readable(spark, load, raw):
+    rows = load(LATEST, source=lambda: spark.read.parquet(raw), target=lambda rows, *_: rows)
+    assert_rows(rows, *ROWS[1:])

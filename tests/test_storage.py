@@ -5,7 +5,7 @@ import pytest
 
 from smeltery.errors import SmelteryError, WriteRefused
 from smeltery.journal import Journal
-from smeltery.storage import materialize, shared_folder
+from smeltery.storage import materialize, shared_folder, tidying
 from tests.support import assert_rows
 
 
@@ -14,6 +14,21 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_tidying_removes_only_what_its_own_thread_made_in_it(spark):
+    earlier = materialize(spark.range(1), "earlier")
+    before = set(shared_folder(spark).names())
+    with pytest.raises(KeyError), tidying(), ThreadPoolExecutor(1) as pool:
+        outer = materialize(earlier, "outer")
+        beside = pool.submit(materialize, earlier, "beside").result()
+        with tidying():
+            materialize(outer, "inner")
+        assert_rows(outer, (0,))
+        raise KeyError
+    [left] = set(shared_folder(spark).names()) - before
+    assert left.startswith("beside")
+    assert_rows(earlier.union(beside), (0,), (0,))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SmelteryError, match="spark.checkpoint.dir"):
