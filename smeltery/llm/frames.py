@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.names import column, unused_name
 from smeltery.operators.expectations import Tally
 from smeltery.operators.joins import probably_among
-from smeltery.storage import StoragePath, shared_folder
+from smeltery.storage import StoragePath, tidying, working_folder
 
 # What tells rows apart, so that findings return to the right one even if a doc_id is repeated.
 ROW_KEY = ("doc_id", "text_key")
@@ -21,8 +20,6 @@ _WHILE_SETTLING = {
     # A batch of texts is held several times over, by the JVM and by Python.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
-# The folder of the innermost `settle_and_tidy` that this thread is in.
-_SCRATCH: ContextVar[StoragePath | None] = ContextVar("scratch", default=None)
 
 
 def whole_text() -> Column:
@@ -47,11 +44,7 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts lineage and survives lost executors.
     """
-    spark = rows.sparkSession
-    folder = str((_SCRATCH.get() or shared_folder(spark)).unique_child(label))
-    with _settings(spark, _WHILE_SETTLING):
-        rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, working_folder(rows.sparkSession, label))
 
 
 def settle_and_count(
@@ -65,16 +58,12 @@ def settle_and_count(
 def settle_and_tidy(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
     """`settle` the rows that `compute` returns, and remove whatever it settled on its way there.
 
-    That goes into a new folder, which is removed after a failure too. No other DataFrame that
-    `compute` makes can be used afterwards. Calls may be nested.
+    That is removed after a failure too. No other DataFrame that `compute` makes can be used
+    afterwards. Calls may be nested.
     """
-    with shared_folder(spark).temporary_child("scratch") as scratch:
-        outer = _SCRATCH.set(scratch)
-        try:
-            rows = compute()
-        finally:
-            _SCRATCH.reset(outer)
-        return settle(rows, label)
+    folder = working_folder(spark, label)
+    with tidying():
+        return _store(compute(), folder)
 
 
 def join_on(
@@ -114,6 +103,13 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumns(rewritten)
 
 
+def _store(rows: DataFrame, folder: StoragePath) -> DataFrame:
+    spark = rows.sparkSession
+    with _settings(spark, _WHILE_SETTLING):
+        rows.write.parquet(str(folder), compression="zstd")
+    return spark.read.schema(rows.schema).parquet(str(folder))
+
+
 @contextmanager
 def _settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
     """Only what this call changes is put back, so threads that overlap leave nothing behind."""

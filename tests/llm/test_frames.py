@@ -40,7 +40,7 @@ def test_only_the_outermost_result_and_what_was_there_before_stay(spark):
 
     def outer():
         inner = settle_and_tidy(spark, lambda: settle(earlier, "step"), "inner")
-        assert labels_since(spark, before) == ["scratch"]
+        assert labels_since(spark, before) == ["inner"]
         return inner.union(settle(inner, "step"))
 
     assert_rows(settle_and_tidy(spark, outer, "outer"), *[(0,), (1,)] * 2)
