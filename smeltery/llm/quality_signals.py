@@ -76,6 +76,9 @@ def _repeat_words(word_hashes: Column) -> Column:
         has_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(has_repeat, let(let(F.sort_array(placed), repeated_starts), covered))
 
-    starts = F.sequence(F.lit(1), F.size(word_hashes) - REPEAT_WINDOW + 1)
-    hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(word_hashes, at, REPEAT_WINDOW)))
+    # Inside a lambda, `slice` would copy the whole array for each window.
+    def window_hash(start: Column) -> Column:
+        return F.xxhash64(*[F.get(word_hashes, start + word) for word in range(REPEAT_WINDOW)])
+
+    hashes = F.transform(F.sequence(F.lit(0), F.size(word_hashes) - REPEAT_WINDOW), window_hash)
     return F.coalesce(F.when(F.size(word_hashes) > REPEAT_WINDOW, let(hashes, count)), F.lit(0))

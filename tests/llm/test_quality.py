@@ -44,6 +44,12 @@ def test_base_signals_equal_plain_counts(spark):
     assert actual == Counter((doc_id, *brute_force.base_quality(text)) for doc_id, text in rows)
 
 
+def test_a_text_of_a_million_words_is_measured_whole(spark):
+    words = [f"w{number}" for number in range(1_000_000)]
+    scored = score_quality(documents(spark, (1, " ".join(words + words[:20]))))
+    assert_rows(scored.select("n_words", "n_repeat_words"), (1_000_020, 40))
+
+
 def test_accuracies_are_recovered_from_votes_alone():
     draw, size = np.random.default_rng(1), (200_000, 5)
     on_good, on_bad = [0.99, 0.95, 0.9, 0.7, 0.98], [0.6, 0.8, 0.9, 0.6, 0.3]
