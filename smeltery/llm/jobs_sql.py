@@ -62,3 +62,30 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
     sha256(coalesce(text, '')) AS kept_sha256
 FROM split LEFT JOIN kept USING (doc_id)
 """
+
+NEAR_DUPLICATE_GROUPS = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[start:start + 4], ' ') AS shingle
+    FROM (SELECT doc_id, words, unnest(range(1, len(words) + 1)) AS start FROM split)
+    WHERE start = 1 OR start + 4 <= len(words)
+), sized AS (
+    SELECT doc_id, shingle, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS MATERIALIZED (
+    SELECT one.doc_id, other.doc_id AS neighbour
+    FROM sized one JOIN sized other USING (shingle)
+    GROUP BY one.doc_id, other.doc_id, one.size, other.size
+    HAVING 100 * count(*) >= 75 * (one.size + other.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS origin FROM split
+    UNION
+    SELECT neighbour, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY doc_id)
+LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
+"""

@@ -25,8 +25,9 @@ def texts(corpus_dir):
     [
         (jobs.benchmark_contamination, jobs_sql.CONTAMINATION),
         (jobs.repeated_passages, jobs_sql.REPEATED_PASSAGES),
+        (jobs.near_duplicate_groups, jobs_sql.NEAR_DUPLICATE_GROUPS),
     ],
-    ids=["contamination", "repeated passages"],
+    ids=["contamination", "repeated passages", "near duplicates"],
 )
 def test_a_job_equals_its_sql(spark, corpus_dir, job, sql):
     with duckdb.connect() as duck:
