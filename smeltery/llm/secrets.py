@@ -144,8 +144,9 @@ def redact_secrets(
 
 def _findings(docs: DataFrame, scoped_parts: Column, reach: int) -> DataFrame:
     """The `secrets` of each `ROW_KEY` that has any."""
-    key = F.col("doc_id").cast("bigint"), text_key().alias("text_key")
-    parts = settle(docs.select(*key, F.inline(scoped_parts)), "parts")
+    # Beside `inline`, the key would hash the whole text again for each of its parts.
+    keyed = docs.withColumns({"doc_id": F.col("doc_id").cast("bigint"), "text_key": text_key()})
+    parts = settle(keyed.select(*ROW_KEY, F.inline(scoped_parts)), "parts")
     parts = parts.withColumn("bin", F.floor(F.col("start") / reach))
     intervals = (
         parts.groupBy(*ROW_KEY, "scope", "bin", F.col("role").alias("partner"))

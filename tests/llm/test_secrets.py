@@ -97,3 +97,10 @@ def test_redaction_shuffles_only_the_documents_that_may_have_a_finding(spark, ca
 def test_no_documents(spark):
     assert find_secrets(documents(spark)).isEmpty()
     assert redact_secrets(documents(spark)).isEmpty()
+
+
+def test_a_text_that_is_dense_with_credentials_is_redacted_whole(spark):
+    # Made up for the test: none of these credentials is real.
+    lines = [f"user=u{number} password=madeUp{number} é" for number in range(50_000)]
+    [row] = redact_secrets(documents(spark, (1, "\n".join(lines)))).collect()
+    assert row.text.split("\n") == ["user=[REDACTED] password=[REDACTED] é"] * len(lines)
