@@ -20,6 +20,15 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
 
 
+def sorted_distinct(values: Column) -> Column:
+    """The different elements but null, in order. `array_distinct` compares all pairs of structs."""
+
+    def drop_repeats(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, at: ~own.eqNullSafe(F.get(ordered, at - 1)))
+
+    return let(F.sort_array(values), drop_repeats)
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, in passes that double their reach."""
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import Batches, nested_tuples
+from smeltery.llm.expressions import sorted_distinct
 from smeltery.llm.frames import join_on, settle
 from smeltery.llm.html_blocks import PageBlocks
 from smeltery.llm.page_pruning import Variety, main_text
@@ -75,7 +76,7 @@ def build_style_trees(parsed: DataFrame) -> DataFrame:
             F.col("nodes")[own["node"]]["path"], F.xxhash64(own["text"]), F.length(own["text"])
         ),
     )
-    features = F.concat(layouts, F.array_distinct(texts)).alias("features")
+    features = F.concat(layouts, sorted_distinct(texts)).alias("features")
     distinct_pages = parsed.where("site IS NOT NULL").select("site", features).distinct()
     counts = distinct_pages.select("site", F.inline("features"))
     counts = counts.groupBy(*counts.columns).agg(F.count("*").alias("n"))
