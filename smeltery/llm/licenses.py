@@ -3,7 +3,8 @@
 Text is normalised to its lower-case runs of letters and digits, so that case, punctuation, comment
 markers and line wrapping do not matter. A line is familiar if it has a bigram of some template, or
 fewer than two words. The passages that are compared are each run of familiar lines, its paragraphs,
-its lines and its sentences: a whole licence file, a header and a notice in prose are found alike.
+its lines and its sentences. Besides, `Stretches` searches the words of the whole text regardless of
+such breaks, for a licence amid prose or next to another one, and for a notice in mid-sentence.
 
 With p bigrams in a passage, t in a template and s in both, Dice is 2s / (p + t). Since s is at most
 t, and at most the number of the passage's bigrams that any template has, sizes alone rule out most
@@ -22,13 +23,17 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.expressions import let
 from smeltery.llm.frames import texts_of
+from smeltery.llm.license_stretches import Stretches, Wording
 from smeltery.llm.license_templates import TEMPLATES, Template
 
 _WORD = r"[\p{L}\p{N}]+"
+# A word as it is written, with what follows it. In lower case, İ ends in a mark that ends its word.
+_WORD_AND_GAP = r"(?:[\p{L}\p{N}&&[^İ]]++İ?|İ)[^\p{L}\p{N}]*+"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+"
 # Line ends are made uniform first, which frees this character to mark where a run ends.
 _RUN_BREAK = "\r"
+_MEASURES = ("license", "dice", "shared")
 
 
 def scan_licenses(
@@ -44,6 +49,7 @@ def scan_licenses(
     """
     catalog = _Catalog(templates, min_dice)
     matches = F.array_compact(F.transform(catalog.passages(F.col("text")), catalog.best_match))
+    matches = let(matches, lambda whole: catalog.with_stretches(F.col("text"), whole))
     found = texts_of(docs).select("doc_id", _strongest(matches).alias("findings"))
     main = F.get("findings", 0)
     return found.select(
@@ -55,12 +61,14 @@ class _Catalog:
     """The templates as constants of the query plan."""
 
     def __init__(self, templates: Sequence[Template], min_dice: float):
-        entries = [
-            {"license": name, "bigrams": sorted(set(map(" ".join, pairwise(words))))}
+        wordings = [
+            Wording(name, list(map(" ".join, pairwise(words))), _is_one_sentence(text))
             for name, text in templates
             if len(words := re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))) > 1
         ]
+        entries = [{"license": name, "bigrams": sorted(set(own))} for name, own, _ in wordings]
         self._min_dice = min_dice
+        self._stretches = Stretches(wordings, min_dice)
         self._known = [F.lit(own) for own in sorted({b for e in entries for b in e["bigrams"]})]
         self._templates = F.from_json(
             F.lit(json.dumps(entries)), "array<struct<license: string, bigrams: array<string>>>"
@@ -74,9 +82,8 @@ class _Catalog:
             cuts = (_PARAGRAPH_BREAK, "\n", _SENTENCE_BREAK)
             return F.concat(F.array(run), *[F.split(run, cut) for cut in cuts])
 
-        uniform = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
         lines = F.transform(
-            F.split(uniform, "\n"),
+            F.split(_uniform_line_ends(text), "\n"),
             lambda line: F.when(let(_bigrams(line), is_familiar), line).otherwise(_RUN_BREAK),
         )
         runs = F.split(F.array_join(lines, "\n"), _RUN_BREAK)
@@ -114,10 +121,40 @@ class _Catalog:
             lambda own: let(F.size(F.filter(own, self._is_known)), lambda n: compare(own, n)),
         )
 
+    def with_stretches(self, text: Column, matches: Column) -> Column:
+        """`matches` and the findings of a text's best stretches, unless a match is just as good."""
+
+        def is_new(own: Column) -> Column:
+            def measures(one: Column) -> Column:
+                return F.struct(*[one[name].alias(name) for name in _MEASURES])
+
+            return ~F.exists(matches, lambda other: measures(other) == measures(own))
+
+        def finding(own: Column) -> Column:
+            def passage(words: Column) -> Column:
+                leading = F.slice(words, own["start"] + 1, own["end"] - own["start"] - 1)
+                last = F.regexp_extract(F.get(words, own["end"] - 1), _WORD, 0)
+                return F.concat_ws("", leading, last)
+
+            words = F.regexp_extract_all(_uniform_line_ends(text), F.lit(_WORD_AND_GAP), 0)
+            measures = [own[name].alias(name) for name in _MEASURES]
+            return F.struct(*measures, let(words, passage).alias("passage"))
+
+        stretches = self._stretches.best(self._stretches.codes(_bigrams(text), self._is_known))
+        return F.concat(matches, F.transform(F.filter(stretches, is_new), finding))
+
     def _is_known(self, bigram: Column) -> Column:
         return bigram.isin(self._known)
 
 
+def _is_one_sentence(text: str) -> bool:
+    return not re.search(_SENTENCE_BREAK, text.strip())
+
+
+def _uniform_line_ends(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+
+
 def _bigrams(text: Column) -> Column:
     def of_words(words: Column) -> Column:
         followers = F.slice(words, 2, F.size(words))

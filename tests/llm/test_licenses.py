@@ -1,7 +1,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise, permutations
 
 import pytest
 
@@ -10,6 +10,12 @@ from smeltery.llm.licenses import scan_licenses
 from tests.llm.support import ODD_TEXTS, documents, numbered, prose, words
 from tests.support import assert_rows, executed_plan
 
+# Made up for the test: prose in which every line has a bigram of some template.
+ENGLISH = """The history of the mill goes back to the year when a flood swept through our valley.
+Farmers brought their grain in the autumn, and most of the flour went downstream by boat.
+When a railway came to the nearest town, trade moved away and the great wheel stood still.
+""" + "\n".join(f"Some of the people there say {prose(n, 20)}" for n in range(8))
+
 
 def licenses_of(spark, *texts, **options):
     rows = scan_licenses(documents(spark, *numbered(texts)), **options).orderBy("doc_id").collect()
@@ -21,6 +27,29 @@ def dice(one, other):
     return 2 * len(a & b) / (len(a) + len(b))
 
 
+def main_dice(text, notices, min_dice):
+    """The Dice of a line's main finding, from the line and its stretches, without pruning."""
+    own, whole, stretches = text.split(), [], []
+    for name, wording in notices:
+        wanted = set(pairwise(wording.split()))
+        whole.append((-dice(text, wording), -len(wanted & set(pairwise(own))), name))
+        hits = {at for at, bigram in enumerate(pairwise(own)) if bigram in wanted}
+        for start in (at for at in hits if at - 1 not in hits):
+            scored = []
+            for end in range(start + 2, len(own) + 1):
+                held = set(pairwise(own[start:end]))
+                shared, size = len(held & wanted), max(len(held), len(wanted))
+                scored.append((-2 * shared / (size + len(wanted)), -shared, name, start, end))
+            stretches.append(min(scored))
+    found, taken = [min(whole)], []
+    for score, shared, name, start, end in sorted(stretches):
+        if 2 * sum(start <= at < end for at in taken) <= end - start:
+            taken += range(start, end)
+            found.append((score, shared, name))
+    best = {name: (n, score) for score, n, name in sorted(found)[::-1] if -score >= min_dice}
+    return -min(best.values())[1] if best else 0
+
+
 def test_every_template_is_told_from_its_relatives(spark):
     found = licenses_of(spark, *[template.text for template in TEMPLATES])
     assert found == [[template.license] for template in TEMPLATES]
@@ -45,6 +74,53 @@ def test_notices_in_prose(spark):
     ) == [["MIT"], ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"], ["Apache-2.0"], []]
 
 
+def test_full_texts_are_found_amid_english_prose(spark):
+    texts = [f"İ {ENGLISH}\n\n{template.text}\n{ENGLISH}" for template in FULL_TEXTS]
+    rows = scan_licenses(documents(spark, *numbered(texts))).orderBy("doc_id").collect()
+    for row, (name, text) in zip(rows, FULL_TEXTS, strict=True):
+        (finding,) = row.findings
+        assert (finding.license, finding.dice) == (name, 1.0)
+        assert text.strip("\n./") in finding.passage
+        assert dice(finding.passage.lower(), text.lower()) == 1
+
+
+def test_two_licences_back_to_back_are_both_found_and_no_third(spark):
+    pairs = list(permutations(FULL_TEXTS, 2))
+    found = licenses_of(spark, *[one.text + other.text for one, other in pairs])
+    assert list(map(sorted, found)) == [sorted(own.license for own in pair) for pair in pairs]
+
+
+def test_a_notice_in_mid_sentence_counts_only_if_it_names_a_licence(spark):
+    assert licenses_of(
+        spark,
+        "Our tool, which was released under the MIT License last spring, has many happy users.",
+        "The photos belong to their makers, with all\nrights reserved until they say otherwise.",
+        "The water is released under the bridge, and bread is distributed under the old oak.",
+        "SPDX-License-Identifier: Zlib",
+    ) == [["MIT"], ["LicenseRef-All-Rights-Reserved"], [], []]
+
+
+def test_a_licence_is_found_after_thousands_of_notices(spark):
+    text = "it is released under the GPLv3 and " * 5_000 + f"{FULL_TEXTS[0].text} {ENGLISH}"
+    assert licenses_of(spark, text) == [["Apache-2.0", "GPL-3.0"]]
+
+
+def test_an_altered_text_scores_as_the_best_of_all_stretches(spark):
+    draw, pool = random.Random(2), words(2, 24)
+    template = Template("L", f"{' '.join(pool[:12])}. {' '.join(pool[12:])}")
+    texts, expected = [], {}
+    for n in range(150):
+        own = words(f"before {n}", 6) + pool[draw.randrange(8) :] + words(f"after {n}", 6)
+        for odd in words(f"odd {n}", draw.randrange(7)):
+            own.insert(draw.randrange(len(own)), draw.choice([odd, draw.choice(pool)]))
+        spans = combinations(range(len(own) + 1), 2)
+        best = max(dice(" ".join(own[start:end]), template.text) for start, end in spans)
+        texts.append(textwrap.fill(" ".join(own), 20))
+        expected[n] = pytest.approx(best) if best >= 0.8 else None
+    found = scan_licenses(documents(spark, *numbered(texts)), [template])
+    assert dict(found.select("doc_id", "dice").collect()) == expected
+
+
 def test_pruning_by_size_loses_no_match(spark):
     draw, pool = random.Random(1), words(1, 60)
     templates = [Template(f"L{size:02}", " ".join(pool[:size])) for size in range(3, 60, 7)]
@@ -53,7 +129,7 @@ def test_pruning_by_size_loses_no_match(spark):
         for _ in range(200)
     ]
     found = scan_licenses(documents(spark, *numbered(texts)), templates, min_dice=0.7)
-    best = [max(dice(text, template.text) for template in templates) for text in texts]
+    best = [main_dice(text, templates, 0.7) for text in texts]
     expected = {at: pytest.approx(score) if score >= 0.7 else None for at, score in enumerate(best)}
     assert dict(found.select("doc_id", "dice").collect()) == expected
 
