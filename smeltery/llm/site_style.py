@@ -7,10 +7,13 @@ of the branches that the tree finds unimportant. Markup that names an element's
 well: no entropy tells reader comments from the article, or anything on a site of one page.
 
 HTML is parsed once and never shuffled. The tree is built by partial aggregates, so a host with a
-third of all pages is no hot spot. Pages only look up the nodes that at least `min_share` of their
-site's pages have; these number at most a page's mean nodes / `min_share`, however large the site.
+third of all pages is no hot spot. A page looks up every node that it shares with another page. The
+common nodes of a site come in one list, whose length does not grow with the site. The rare ones are
+joined by path, once for all pages with the same paths, so that no row holds a whole tree.
 """
 
+from collections import ChainMap
+from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -35,10 +38,12 @@ _PARSED = """
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _ROOT_PATH = 0
 _PAGES_PER_BATCH = 256
+# The share of its site's pages from which a node is common. No result depends on it.
+_COMMON_SHARE = 0.01
 
 
 def extract_main_text(
-    pages: DataFrame, threshold: float = 0.5, min_share: float = 0.01, use_markup: bool = True
+    pages: DataFrame, threshold: float = 0.5, use_markup: bool = True
 ) -> DataFrame:
     """`page_id`, `url` and the main `text` of each row's `html`, as blocks between blank lines.
 
@@ -47,10 +52,14 @@ def extract_main_text(
     of its own. Pages with the same blocks count once in the tree, and each gets its own row.
     """
     parsed = parse_pages(pages)
-    trees = settle(_shared_nodes(build_style_trees(parsed), min_share), "style_trees")
+    trees = build_style_trees(parsed)
+    outlined = parsed.withColumn("outline", F.xxhash64("site", "nodes.path"))
+    common = settle(_common_nodes(trees), "style_trees")
+    rare = settle(_rare_nodes(trees, outlined), "rare_nodes")
     result = parsed.select("page_id", "url").schema.add("text", "string")
     prune = partial(_prune, threshold, use_markup)
-    return parsed.join(trees, "site", "left").mapInArrow(prune, result)
+    with_rare = join_on(outlined, rare, ["site", "outline"], "left")
+    return with_rare.join(common, "site", "left").mapInArrow(prune, result)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -105,18 +114,35 @@ def _feature(path: Column, value: Column, chars: Column) -> Column:
     return F.struct(path.alias("path"), value.alias("value"), chars.alias("chars"))
 
 
-def _shared_nodes(trees: DataFrame, min_share: float) -> DataFrame:
-    """Each site's `shared` nodes, and the importance of the node that carries most of its text."""
-    is_shared = F.col("pages") >= F.greatest(min_share * F.col("site_pages"), F.lit(2))
+def _is_common() -> Column:
+    return F.col("pages") >= F.greatest(_COMMON_SHARE * F.col("site_pages"), F.lit(2))
+
+
+def _measured_node() -> Column:
     # Rounded, so that the order in which sums were added up cannot tip a tie.
     content, presentation = (F.round(name, 6) for name in ("content", "presentation"))
-    node = F.struct("path", "pages", content.alias("content"), presentation.alias("presentation"))
+    return F.struct("path", "pages", content.alias("content"), presentation.alias("presentation"))
+
+
+def _common_nodes(trees: DataFrame) -> DataFrame:
+    """Each site's `common` nodes, and the importance of the node that carries most of its text."""
+    content = _measured_node()["content"]
     return trees.groupBy("site").agg(
-        F.collect_list(F.when(is_shared, node)).alias("shared"),
+        F.collect_list(F.when(_is_common(), _measured_node())).alias("common"),
         F.max_by(content, F.struct(content * F.col("chars"), -content)).alias("main_importance"),
     )
 
 
+def _rare_nodes(trees: DataFrame, outlined: DataFrame) -> DataFrame:
+    """For each `site` and `outline`, its `rare` nodes: those on several pages but not common."""
+    rare = trees.where((F.col("pages") > 1) & ~_is_common())
+    rare = rare.select("site", "path", _measured_node().alias("node"))
+    outlines = outlined.where("site IS NOT NULL").select("site", "outline", "nodes.path").distinct()
+    paths = outlines.withColumn("path", F.explode("path"))
+    found = join_on(paths, rare, ["site", "path"])
+    return found.groupBy("site", "outline").agg(F.collect_list("node").alias("rare"))
+
+
 def _parse(batches: Batches) -> Batches:
     for batch in (whole[rows] for whole in batches for rows in slices(whole["html"])):
         pages = [PageBlocks(html) for html in decoded(batch["html"])]
@@ -127,15 +153,20 @@ def _parse(batches: Batches) -> Batches:
         )
 
 
+def _varieties(nodes: Sequence[tuple]) -> dict[int, Variety]:
+    return {path: Variety(*measures) for path, *measures in nodes}
+
+
 def _prune(threshold: float, use_markup: bool, batches: Batches) -> Batches:
     for whole in batches:
         trees = {}
         for batch in pa.Table.from_batches([whole]).to_batches(_PAGES_PER_BATCH):
             texts, scales = [], batch["main_importance"].fill_null(1.0).to_numpy()
             pages = zip(nested_tuples(batch["nodes"]), nested_tuples(batch["blocks"]), strict=True)
+            rare = list(nested_tuples(batch["rare"]))
             for row, (site, page) in enumerate(zip(batch["site"].to_pylist(), pages, strict=True)):
                 if site not in trees:
-                    shared = next(nested_tuples(batch["shared"].slice(row, 1)))
-                    trees[site] = {path: Variety(*measures) for path, *measures in shared}
-                texts.append(main_text(*page, trees[site], threshold * scales[row], use_markup))
+                    trees[site] = _varieties(next(nested_tuples(batch["common"].slice(row, 1))))
+                tree = ChainMap(trees[site], _varieties(rare[row])) if rare[row] else trees[site]
+                texts.append(main_text(*page, tree, threshold * scales[row], use_markup))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.utf8()))
