@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.llm.arrays import Batches, HashSet, SpanHashes, list_column
+from smeltery.llm.arrays import Batches, HashSet, SpanHashes, list_column, offsets_of
 from smeltery.llm.frames import settle, texts_of
 from smeltery.llm.texts import Letters, decoded, in_slices
 
@@ -63,9 +63,38 @@ class Features:
         """
         owners, hashes = _occurrences(texts)
         found, columns = self.known.find(hashes)
-        cells, counts = np.unique(owners[found] << 32 | columns, return_counts=True)
+        return self._matrix(owners[found], columns, self._damping(texts))
+
+    def with_passages(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
+        """Where each text's rows begin, and a matrix like `of`: its own row, then its passages'.
+
+        A text of more than the usual length has passages of that length, which overlap by half.
+        """
+        lengths = np.array([len(text) for text in texts], np.int64)
+        step = math.ceil(self.usual_length / 2)
+        passages = np.where(lengths > self.usual_length, (lengths - 1) // step, 0)
+        first = offsets_of(passages + 1)
+        damping = np.ones(first[-1])
+        damping[first[:-1]] = self._damping(texts)
+        owners, hashes, starts = _placed_occurrences(texts)
+        found, columns = self.known.find(hashes)
+        owners = owners[found]
+        halves = (starts[found] - 1 - offsets_of(lengths + 1)[owners]) // step
+        # A half ends the passage of its own number and begins the next one.
+        ends, begins = (halves > 0) & (halves <= passages[owners]), halves < passages[owners]
+        ended = first[owners] + halves
+        rows = np.concatenate([first[owners], ended[ends], ended[begins] + 1])
+        columns = np.concatenate([columns, columns[ends], columns[begins]])
+        return first, *self._matrix(rows, columns, damping)
+
+    def _damping(self, texts: Sequence[str]) -> np.ndarray:
+        return np.maximum([len(text) / self.usual_length for text in texts], 1)
+
+    def _matrix(
+        self, rows: np.ndarray, columns: np.ndarray, damping: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        cells, counts = np.unique(rows << 32 | columns, return_counts=True)
         rows, columns = cells >> 32, cells & 0xFFFFFFFF
-        damping = np.maximum([len(text) / self.usual_length for text in texts], 1)
         return rows, columns, self.scales[columns] * counts / (counts + damping[rows])
 
 
@@ -76,8 +105,10 @@ class ToxicityModel:
     intercept: float
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
-        rows, columns, values = self.features.of(texts)
-        logits = self.intercept + np.bincount(rows, values * self.weights[columns], len(texts))
+        """The highest score of each text and its passages, so that no length hides abuse."""
+        first, rows, columns, values = self.features.with_passages(texts)
+        evidence = np.bincount(rows, values * self.weights[columns], first[-1])
+        logits = self.intercept + np.maximum.reduceat(evidence, first[:-1])
         return (1 + np.tanh(logits / 2)) / 2
 
 
@@ -181,12 +212,20 @@ def _occurrences(
     texts: Sequence[str], stem_lengths: Sequence[int] = _STEM_LENGTHS
 ) -> tuple[np.ndarray, np.ndarray]:
     """Text and hash of every word, with the space that ends it, and of every stem."""
+    return _placed_occurrences(texts, stem_lengths)[:2]
+
+
+def _placed_occurrences(
+    texts: Sequence[str], stem_lengths: Sequence[int] = _STEM_LENGTHS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`_occurrences`, and where each starts among the `Letters` of the texts."""
     letters = Letters(texts)
     starts, ends = letters.words()
     stems = {length: starts[ends - starts >= length] for length in stem_lengths}
     ends = np.concatenate([ends + 1, *[own + length for length, own in stems.items()]])
     starts = np.concatenate([starts, *stems.values()])
-    return letters.owners[starts].astype(np.int64), SpanHashes(letters.codes).of(starts, ends)
+    hashes = SpanHashes(letters.codes).of(starts, ends)
+    return letters.owners[starts].astype(np.int64), hashes, starts
 
 
 def _count(batches: Batches) -> Batches:
