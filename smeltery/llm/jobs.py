@@ -18,7 +18,7 @@ from smeltery.llm.licenses import scan_licenses
 from smeltery.llm.near_duplicates import find_near_duplicates
 from smeltery.llm.packing import pack_documents
 from smeltery.llm.quality import score_quality
-from smeltery.llm.secrets import find_secrets
+from smeltery.llm.secrets import RULES, find_secrets
 from smeltery.llm.site_style import extract_main_text
 from smeltery.llm.substrings import remove_repeated_passages
 from smeltery.llm.toxicity import fit_toxicity, score_toxicity
@@ -109,12 +109,23 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets of every document as kind:start:end, with counts and a digest of strong ones."""
+    """The secrets of every document as kind:start:end, with counts and a digest of strong ones.
+
+    A strong one spans its whole match, so an assignment starts at its keyword, not at its value.
+    They are listed by that start and then as the rules are.
+    """
+    kinds = F.lit([rule.kind for rule in RULES])
+
+    def entry(secret: Column) -> Column:
+        start = F.when(secret["is_strong"], secret["match_start"]).otherwise(secret["start"])
+        return F.struct(
+            start.alias("start"),
+            F.array_position(kinds, secret["kind"]).alias("rule"),
+            F.concat_ws(":", secret["kind"], start, secret["end"]).alias("spelled"),
+        )
 
     def listed(secrets: Column) -> Column:
-        fields = ("kind", "start", "end")
-        spelled = F.transform(secrets, lambda own: F.concat_ws(":", *[own[f] for f in fields]))
-        return F.array_join(spelled, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, entry))["spelled"], ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda own: own["kind"] == kind)).cast("bigint")

@@ -116,6 +116,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = RE
     are; those of different kinds may overlap, but a weak one is left out if a strong one has the
     same span. Null and empty texts have none. Rows are judged by their own text, even if their
     `doc_id` is null or repeated.
+
+    A span covers the value alone. The last field, `match_start`, is where its rule's whole match
+    begins, such as at the keyword of `password = ...`.
     """
     findings = _findings(texts_of(docs), _scoped_parts(F.col("text"), rules), reach)
     found, name = with_finding(texts_of(docs), findings, "secrets")
@@ -160,7 +163,8 @@ def _findings(docs: DataFrame, scoped_parts: Column, reach: int) -> DataFrame:
     )
     strong = parts.where("is_strong")
     added = join_on(linked, strong, [*ROW_KEY, "start", "end"], "anti").select(parts.columns)
-    ordered = F.sort_array(F.collect_set(F.struct("start", "rule", "end", "kind", "is_strong")))
+    finding = F.struct("start", "rule", "end", "kind", "is_strong", "match_start")
+    ordered = F.sort_array(F.collect_set(finding))
     secrets = F.transform(ordered, lambda part: part.dropFields("rule"))
     return strong.union(added).groupBy(*ROW_KEY).agg(secrets.alias("secrets"))
 
@@ -196,21 +200,26 @@ def _matches(text: Column, rule: Rule, number: int) -> Column:
     """The parts that a rule finds. Their places are the summed lengths of matches and gaps."""
     pattern = F.lit(rule.pattern)
 
-    def part(value: Column, end: Column) -> Column:
+    def part(value: Column, match: Column, end: Column) -> Column:
         return F.struct(
             (end - F.length(value)).alias("start"),
             end.alias("end"),
             F.lit(number).alias("rule"),
             *[F.lit(getattr(rule, name)).alias(name) for name in ("kind", "role", "is_strong")],
+            (end - F.length(match)).alias("match_start"),
         )
 
-    def placed(values: Column) -> Column:
+    def parts_of(values: Column, matches: Column) -> Column:
         strides = F.zip_with(
             F.slice(F.split(text, pattern), 1, F.size(values)),
-            F.regexp_extract_all(text, pattern, 0),
+            matches,
             lambda gap, match: F.length(gap) + F.length(match),
         )
-        parts = F.zip_with(values, running(strides, lambda before, own: before + own), part)
+        ends = running(strides, lambda before, own: before + own)
+        return F.transform(ends, lambda end, at: part(values[at], matches[at], end))
+
+    def placed(values: Column) -> Column:
+        parts = let(F.regexp_extract_all(text, pattern, 0), lambda whole: parts_of(values, whole))
         fitting = F.filter(parts, lambda own: (own["end"] - own["start"]).between(*rule.lengths))
         return F.when(F.size(values) > 0, fitting)
 

@@ -86,8 +86,8 @@ def near_duplicates(docs, percent=75):
         yield doc_id, len(own), component, component == doc_id
 
 
-def strong_secrets(text):
-    """kind, start and end, by start and then kind."""
+def strong_secrets(text, whole_matches=False):
+    """kind, start and end of the values, or of their whole matches, by start and then kind."""
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
     kinds = [
         ("assign", re.compile(assign, re.IGNORECASE | re.ASCII), 2, 6),
@@ -95,7 +95,7 @@ def strong_secrets(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in kinds
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest

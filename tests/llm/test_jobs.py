@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from smeltery.llm import jobs, jobs_sql
 from tests.llm import brute_force
-from tests.llm.support import table
+from tests.llm.support import documents, numbered, table
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -92,7 +92,7 @@ def test_every_token_is_packed_once_with_little_padding(spark, corpus_dir, texts
 def test_secrets_equal_a_plain_search(spark, corpus_dir, texts):
     rows = {row.doc_id: row for row in jobs.document_secrets(spark, corpus_dir).collect()}
     for doc_id, text in texts:
-        secrets, row = brute_force.strong_secrets(text), rows[doc_id]
+        secrets, row = brute_force.strong_secrets(text, whole_matches=True), rows[doc_id]
         spelled = [":".join(map(str, own)) for own in secrets]
         kinds = Counter(kind for kind, _, _ in secrets)
         assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
@@ -100,6 +100,27 @@ def test_secrets_equal_a_plain_search(spark, corpus_dir, texts):
         assert set(spelled) <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_listed_from_its_keyword(spark, tmp_path):
+    # Made up for the test: none of these credentials is real.
+    digits, access = "01234567" * 3, "AKIA" + "MADEUP00" * 2
+    cases = [
+        (f'é😀 Token = "{digits}" {access}', (1, 1, 1), "assign:3:36,hex:12:36,access:38:58"),
+        (f"{digits}api_key=madeUp", (1, 0, 1), "hex:0:25,assign:24:38"),
+        ("user=ann password=madeUp", (1, 0, 0), "login:5:8,assign:9:24"),
+        ("user=token=madeUp", (1, 0, 0), "assign:5:17,login:5:10"),
+        ("secret=madeUp! uid=ann", (1, 0, 0), "assign:0:13,password:7:14,login:19:22"),
+        ("token:token:madeUp", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, *numbered(text for text, _, _ in cases))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = []
+    for doc_id, (_, counts, spans) in numbered(cases):
+        strong = ",".join(re.findall(r"(?:assign|access|hex):\d+:\d+", spans))
+        expected.append((doc_id, *counts, sha256(strong.encode()).hexdigest(), spans))
+    assert rows_of(jobs.document_secrets(spark, str(tmp_path))) == Counter(expected)
+
+
 def test_quality_agrees_with_labels_that_it_never_saw(spark, corpus_dir, texts):
     rows = {row.doc_id: row for row in jobs.document_quality(spark, corpus_dir).collect()}
     assert all(rows[doc_id][1:7] == brute_force.base_quality(text) for doc_id, text in texts)
